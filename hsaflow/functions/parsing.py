@@ -19,8 +19,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted timestamp layouts: yyyy-MM-dd HH:mm:ss.SSS, yyyy-MM-dd HH:mm:ss and
-# yyyy-MM-dd (midnight), with exactly these digit counts.
-TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{3})?)?$"
+# yyyy-MM-dd (midnight), with exactly these digit counts and clock fields in range.
+TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]{3})?)?$"
 # Money: optional minus sign, digits, optionally a point and one to three digits.
 MONEY_PATTERN = r"^-?[0-9]+(\.[0-9]{1,3})?$"
 # Person ids: digits only.

@@ -16,7 +16,8 @@ import hashlib
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from hsaflow.functions.dates import age_at, as_of_value, month_key, tenure_months, year_third
+from hsaflow.functions import dates
+from hsaflow.functions.dates import age_at
 from hsaflow.functions.parsing import parse_timestamp
 from hsaflow.operators import aggregates, approx, cadence, dedup, joins, ranking
 from hsaflow.plans import keyed, reports, runs
@@ -90,10 +91,10 @@ def rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Column derivations -----------------------------------------------------------------------------
 
-def month_key_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def month_key(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = Feeds(spark, data_dir).raw("claims").where(F.col("claim_id").isNotNull())
     return raw.select("claim_id", F.col("service_start").alias("raw"),
-                      month_key(parse_timestamp("service_start")).alias("month"))
+                      dates.month_key(parse_timestamp("service_start")).alias("month"))
 
 
 def date_parts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,19 +109,19 @@ def ages(spark: SparkSession, data_dir: str) -> DataFrame:
     persons = feeds.dependents().select("member_id", "dependent_id", "birth_year").distinct()
     holders = (feeds.members().select("member_id", F.lit(None).cast("int").alias("dependent_id"), "birth_year")
                .distinct())
-    return (persons.unionByName(holders)
+    return (persons.unionByName(holders).distinct()
             .select("member_id", "dependent_id", "birth_year", age_at("birth_year", AS_OF).alias("age")))
 
 
-def tenure_months_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def tenure_months(spark: SparkSession, data_dir: str) -> DataFrame:
     members = Feeds(spark, data_dir).members().select("member_id", "effective_date").distinct()
     return members.select("member_id", "effective_date",
-                          tenure_months("effective_date", AS_OF).alias("tenure_months"))
+                          dates.tenure_months("effective_date", AS_OF).alias("tenure_months"))
 
 
-def year_third_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def year_third(spark: SparkSession, data_dir: str) -> DataFrame:
     tx = Feeds(spark, data_dir).transactions()
-    return tx.select("member_id", "amount", "category", "payment_date", year_third("payment_date").alias("third"))
+    return tx.select("member_id", "amount", "category", "payment_date", dates.year_third("payment_date").alias("third"))
 
 
 def claim_processing_days(spark: SparkSession, data_dir: str) -> DataFrame:

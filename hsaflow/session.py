@@ -32,6 +32,7 @@ def scaled_settings(cores: int) -> dict[str, str]:
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.files.maxPartitionBytes": "128m",
         "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
     }
 
 

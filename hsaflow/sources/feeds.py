@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, ShortType, StringType, StructField, StructType
 
 from hsaflow.functions.parsing import (clean_text, parse_int, parse_long, parse_money,
                                        parse_person_id, parse_timestamp)
@@ -68,23 +68,36 @@ def observe_headers(raw: DataFrame, feed: str, observation: Observation) -> Data
                        F.count(F.when(is_header, 1)).alias("header_rows"))
 
 
+def _long(raw: DataFrame, c: str) -> Column:
+    """An id column as BIGINT; an already integral column stays a plain column so filters on it reach the scan."""
+    if isinstance(raw.schema[c].dataType, (LongType, IntegerType, ShortType)):
+        return F.col(c).cast("bigint")
+    return parse_long(c)
+
+
+def _int(raw: DataFrame, c: str) -> Column:
+    if isinstance(raw.schema[c].dataType, (IntegerType, ShortType)):
+        return F.col(c)
+    return parse_int(c)
+
+
 def type_members(raw: DataFrame) -> DataFrame:
     return (raw.select(
-        parse_long("member_id").alias("member_id"),
+        _long(raw, "member_id").alias("member_id"),
         clean_text("state").alias("state"),
         clean_text("zip").alias("zip"),
         clean_text("gender").alias("gender"),
-        parse_int("birth_year").alias("birth_year"),
+        _int(raw, "birth_year").alias("birth_year"),
         parse_timestamp("effective_date").alias("effective_date"))
         .where(F.col("member_id").isNotNull()))
 
 
 def type_dependents(raw: DataFrame) -> DataFrame:
     return (raw.select(
-        parse_long("member_id").alias("member_id"),
+        _long(raw, "member_id").alias("member_id"),
         parse_person_id("dependent_id").alias("dependent_id"),
         clean_text("relationship").alias("relationship"),
-        parse_int("birth_year").alias("birth_year"),
+        _int(raw, "birth_year").alias("birth_year"),
         clean_text("gender").alias("gender"),
         clean_text("state").alias("state"),
         clean_text("zip").alias("zip"))
@@ -97,8 +110,8 @@ def _received_at(raw: DataFrame) -> Column:
 
 def type_claims(raw: DataFrame) -> DataFrame:
     return (raw.select(
-        parse_long("claim_id").alias("claim_id"),
-        parse_long("member_id").alias("member_id"),
+        _long(raw, "claim_id").alias("claim_id"),
+        _long(raw, "member_id").alias("member_id"),
         parse_person_id("dependent_id").alias("dependent_id"),
         clean_text("claim_type").alias("claim_type"),
         parse_timestamp("date_received").alias("date_received"),
@@ -112,14 +125,14 @@ def type_claims(raw: DataFrame) -> DataFrame:
 
 
 def type_claim_details(raw: DataFrame) -> DataFrame:
-    return (raw.select(parse_long("claim_id").alias("claim_id"),
+    return (raw.select(_long(raw, "claim_id").alias("claim_id"),
                        clean_text("cpt_code").alias("cpt_code"))
             .where(F.col("claim_id").isNotNull()))
 
 
 def type_transactions(raw: DataFrame) -> DataFrame:
     return (raw.select(
-        parse_long("member_id").alias("member_id"),
+        _long(raw, "member_id").alias("member_id"),
         parse_money("amount").alias("amount"),
         clean_text("category").alias("category"),
         parse_timestamp("payment_date").alias("payment_date"),
