@@ -460,3 +460,18 @@ DEPOSIT_CADENCE_ALL_YEARS_SQL = _cadence(
 WRITE_FEATURES_BY_MEMBER_SQL = (DEPOSIT_CADENCE_FEATURES_SQL.replace(_FEATURES, "")
                                 + "SELECT member_id, count(*) AS rows FROM g JOIN sd USING (member_id) "
                                   "JOIN p USING (member_id) GROUP BY member_id")
+
+# Streaming jobs: once every row has arrived they equal their batch counterparts -------------------
+
+STREAM_MONTHLY_NET_FLOW_SQL = MONTHLY_NET_FLOW_SQL
+STREAM_MEMBER_VISITS_SQL = MONTHLY_MEMBER_VISITS_SQL
+STREAM_CLAIMS_UPSERT_SQL = LATEST_CLAIM_VERSIONS_SQL
+STREAM_DEPOSIT_GAPS_SQL = DEPOSIT_GAPS_SQL
+STREAM_TRANSACTIONS_QUARANTINE_SQL = f"""SELECT member_id, raw_amount, raw_date, category, received_at,
+    CASE WHEN reason IS NULL THEN 'ok' ELSE 'quarantined' END AS status, reason FROM (
+    SELECT member_id, amount AS raw_amount, payment_date AS raw_date, {txt('category')} AS category,
+        CAST(received_at AS TIMESTAMP) AS received_at,
+        CASE WHEN member_id IS NULL THEN 'null_member' WHEN {money('amount')} IS NULL THEN 'bad_amount'
+             WHEN {ts('payment_date')} IS NULL THEN 'bad_date' WHEN {txt('category')} IS NULL THEN 'null_category'
+        END AS reason
+    FROM transactions)"""

@@ -50,6 +50,12 @@ def new_version(base: str) -> str:
     return f"{base.rstrip('/')}/{VERSION_PREFIX}{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def mark_committed(spark: SparkSession, path: str) -> None:
+    """Commit a version folder written by something other than a DataFrame writer."""
+    fs, _, jvm = _fs(spark, path)
+    fs.create(jvm.org.apache.hadoop.fs.Path(path, COMMIT_MARKER), False).close()
+
+
 def write_version(df: DataFrame, base: str, fmt: str, options: dict | None = None,
                   partition_by: list[str] | None = None, replace: bool = True) -> str:
     """Write ``df`` as the next version of ``base`` and return the version folder.
