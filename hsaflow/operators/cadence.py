@@ -117,6 +117,25 @@ def deposit_flag(transactions: DataFrame, year: int = 2013) -> DataFrame:
     return rows.select("member_id", "seq", "gap_days", "std_dev", deposit_label().alias("deposit"))
 
 
+HISTORY_PAGE_SIZE = 1000
+
+
+def deposit_history_pages(transactions: DataFrame, year: int = 2013, page_size: int = HISTORY_PAGE_SIZE) -> DataFrame:
+    """Each member's deposits of a year nested into ordered lists of at most ``page_size`` items.
+
+    Page ``p`` holds positions ``p * page_size + 1`` onwards; flattening all
+    pages gives back the deposit rows. A member with many deposits gets many
+    pages, so no list, task or row grows with the member's size.
+    """
+    rows = deposit_gaps(transactions, year)
+    item = F.struct("seq", "payment_date", "category", "amount", "gap_days")
+    page = F.floor((F.col("seq") - 1) / page_size).cast("int")
+    return (rows.groupBy("member_id", page.alias("page"))
+            .agg(F.sort_array(F.collect_list(item)).alias("deposits"))
+            .select("member_id", "page", F.col("deposits")[0]["seq"].alias("first_seq"),
+                    F.size("deposits").alias("count"), "deposits"))
+
+
 def dependent_count(dependents: DataFrame) -> DataFrame:
     """Dependents rows per member minus one for the holder (repeats count)."""
     return (dependents.groupBy("member_id")

@@ -393,6 +393,10 @@ def deposit_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     return cadence.deposit_flag(Feeds(spark, data_dir).transactions(), CADENCE_YEAR)
 
 
+def deposit_history_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cadence.deposit_history_pages(Feeds(spark, data_dir).transactions(), CADENCE_YEAR)
+
+
 def dependent_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return cadence.dependent_count(Feeds(spark, data_dir).dependents())
 

@@ -439,6 +439,11 @@ GAP_STD_DEV_SQL = _cadence("SELECT member_id, CAST(avg AS INTEGER) AS avg_gap_da
 DEPOSIT_FLAG_SQL = _cadence("""SELECT g.member_id, CAST(g.seq AS INTEGER) AS seq, CAST(g.gap AS INTEGER) AS gap_days,
     sd.std AS std_dev, CASE WHEN g.gap <= sd.std THEN 'Y' ELSE 'N' END AS deposit
 FROM g JOIN sd ON g.member_id = sd.member_id""")
+DEPOSIT_HISTORY_PAGES_SQL = _cadence("""SELECT member_id, CAST((seq - 1) // 1000 AS INTEGER) AS page,
+    CAST(min(seq) AS INTEGER) AS first_seq, CAST(count(*) AS INTEGER) AS count,
+    list(struct_pack(seq := CAST(seq AS INTEGER), payment_date := payment_date, category := category,
+        amount := amount, gap_days := CAST(gap AS INTEGER)) ORDER BY seq) AS deposits
+FROM g GROUP BY member_id, (seq - 1) // 1000""")
 DEPENDENT_COUNT_SQL = with_typed("""SELECT member_id, CAST(count(*) - 1 AS BIGINT) AS num_dependents
 FROM t_dependents GROUP BY member_id""", "t_dependents")
 _PROFILE = f"""SELECT m.member_id, {_age('m.birth_year')} AS age, m.gender, m.state,

@@ -46,10 +46,19 @@ def null_key(keys: list[str]) -> F.Column:
     return out
 
 
-def _collapse(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
-    """One row per key: the greatest ``order`` tuple, nulls lowest."""
-    best = rows.groupBy(*keys).agg(F.max(F.struct(*order)).alias("_best"))
-    return best.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in order])
+def _source_rows(weight: F.Column | None) -> list[F.Column]:
+    return [] if weight is None else [F.sum(weight).cast("bigint").alias("source_rows")]
+
+
+def _collapse(rows: DataFrame, keys: list[str], order: list[str], weight: F.Column | None = None) -> DataFrame:
+    """One row per key: the greatest ``order`` tuple, nulls lowest.
+
+    With ``weight``, a ``source_rows`` column counts the input rows the kept
+    row stands for, so load summaries can be counted from the stored table.
+    """
+    best = rows.groupBy(*keys).agg(F.max(F.struct(*order)).alias("_best"), *_source_rows(weight))
+    extra = ["source_rows"] if weight is not None else []
+    return best.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in order], *extra)
 
 
 def member_table_input(members: DataFrame, dependents: DataFrame) -> DataFrame:
@@ -58,8 +67,8 @@ def member_table_input(members: DataFrame, dependents: DataFrame) -> DataFrame:
     return households(members, dependents).withColumn("_rejected", null_key(MEMBER_KEY))
 
 
-def collapse_member(pairs: DataFrame) -> DataFrame:
-    return _collapse(pairs, MEMBER_KEY, MEMBER_VALUES)
+def collapse_member(pairs: DataFrame, weight: F.Column | None = None) -> DataFrame:
+    return _collapse(pairs, MEMBER_KEY, MEMBER_VALUES, weight)
 
 
 def load_member_table(members: DataFrame, dependents: DataFrame) -> DataFrame:
@@ -80,10 +89,11 @@ def claims_table_input(claims: DataFrame, details: DataFrame) -> DataFrame:
             .withColumn("_rejected", null_key(CLAIMS_KEY)))
 
 
-def collapse_claims(rows: DataFrame) -> DataFrame:
+def collapse_claims(rows: DataFrame, weight: F.Column | None = None) -> DataFrame:
     """Greatest code first, then the other columns in output order."""
     order = ["cpt_code", *[c for c in CLAIMS_VALUES if c != "cpt_code"]]
-    return _collapse(rows, CLAIMS_KEY, order).select(*CLAIMS_KEY, *CLAIMS_VALUES)
+    extra = ["source_rows"] if weight is not None else []
+    return _collapse(rows, CLAIMS_KEY, order, weight).select(*CLAIMS_KEY, *CLAIMS_VALUES, *extra)
 
 
 def load_claims_table(claims: DataFrame, details: DataFrame) -> DataFrame:
@@ -94,10 +104,11 @@ def transactions_table_input(transactions: DataFrame) -> DataFrame:
     return transactions.withColumn("_rejected", null_key(TRANSACTIONS_KEY))
 
 
-def collapse_transactions(rows: DataFrame) -> DataFrame:
+def collapse_transactions(rows: DataFrame, weight: F.Column | None = None) -> DataFrame:
     """One row per (member, category, payment time): the greatest amount and how many rows collapsed."""
     return (rows.groupBy(*TRANSACTIONS_KEY)
-            .agg(F.max("amount").alias("amount"), (F.count(F.lit(1)) - 1).cast("bigint").alias("collapsed")))
+            .agg(F.max("amount").alias("amount"), (F.count(F.lit(1)) - 1).cast("bigint").alias("collapsed"),
+                 *_source_rows(weight)))
 
 
 def load_transactions_table(transactions: DataFrame) -> DataFrame:
@@ -125,8 +136,9 @@ def _key_text(table: str) -> list[F.Column]:
 
 
 def with_row_key(table_df: DataFrame, table: str) -> DataFrame:
-    """A keyed table in stored form: ``row_key`` then the value columns."""
-    return table_df.select(build_row_key(*_key_text(table)).alias("row_key"), *VALUE_COLUMNS[table])
+    """A keyed table in stored form: ``row_key``, the value columns and ``source_rows`` when present."""
+    extra = ["source_rows"] if "source_rows" in table_df.columns else []
+    return table_df.select(build_row_key(*_key_text(table)).alias("row_key"), *VALUE_COLUMNS[table], *extra)
 
 
 def scan_table(stored: DataFrame, table: str) -> DataFrame:

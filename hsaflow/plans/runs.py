@@ -2,13 +2,13 @@
 
 Every output is a new version folder (see :mod:`hsaflow.sinks.snapshots`),
 so a rerun after a failure never sees half-written data and never deletes
-what it was given. Row counts that a job reports are collected with
-``Observation`` metrics during the write itself, not by extra passes.
+what it was given. Row counts that a job reports are counted from what was
+written, which stays exact when lost tasks or stages are recomputed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (DecimalType, DoubleType, IntegerType, LongType, StringType, StructField,
                                StructType)
@@ -19,19 +19,11 @@ from hsaflow.sinks.snapshots import current_version, read_current, write_version
 from hsaflow.sinks.text import read_csv, write_csv
 from hsaflow.sources.feeds import Feeds
 
-SUMMARY_SCHEMA = StructType([StructField("target", StringType()), StructField("rows_read", LongType()),
-                             StructField("rows_rejected", LongType()), StructField("rows_written", LongType()),
-                             StructField("rows_collapsed", LongType())])
-REPORT_RUN_SCHEMA = StructType([StructField("report", StringType()), StructField("rows", LongType())])
 
 
-def write_keyed_table(table_df: DataFrame, table: str, base: str,
-                      observation: Observation | None = None) -> str:
+def write_keyed_table(table_df: DataFrame, table: str, base: str) -> str:
     """Store a keyed table as Parquet with its row key, rows sorted by key within each file."""
-    stored = keyed.with_row_key(table_df, table)
-    if observation is not None:
-        stored = stored.observe(observation, F.count(F.lit(1)).alias("rows_written"))
-    return write_version(stored.sortWithinPartitions("row_key"), base, "parquet")
+    return write_version(keyed.with_row_key(table_df, table).sortWithinPartitions("row_key"), base, "parquet")
 
 
 def read_keyed_table(spark: SparkSession, base: str, table: str) -> DataFrame:
@@ -39,38 +31,39 @@ def read_keyed_table(spark: SparkSession, base: str, table: str) -> DataFrame:
     return keyed.scan_table(read_current(spark, base), table)
 
 
-def _observe_input(df: DataFrame, obs: Observation, weight: F.Column) -> DataFrame:
-    return df.observe(obs, F.sum(weight).alias("rows_read"),
-                      F.sum(F.when(F.col("_rejected"), weight).otherwise(F.lit(0))).alias("rows_rejected"))
-
-
 def load_warehouse(feeds: Feeds, out_base: str) -> DataFrame:
     """Read the five feeds, write the three keyed tables and their rejects, summarise the load.
 
     Tables go to ``<out_base>/member``, ``/claims`` and ``/transactions``;
-    rows with a null key part go to ``<out_base>/rejects/<table>``.
+    rows with a null key part go to ``<out_base>/rejects/<table>``. Both
+    carry ``source_rows``, the feed rows (joined rows for member and claims)
+    each stored row stands for, and the summary is counted from the stored
+    outputs, so it stays exact when tasks or stages are re-run.
     """
     spark = feeds.spark
     members, dependents = feeds.members(), feeds.dependents()
     claims, details, transactions = feeds.claims(), feeds.claim_details(), feeds.transactions()
-
     plans = {
         "member": (keyed.member_table_input(members, dependents), F.lit(1), keyed.collapse_member),
         "claims": (keyed.claims_table_input(claims, details), F.col("_lines"), keyed.collapse_claims),
         "transactions": (keyed.transactions_table_input(transactions), F.lit(1), keyed.collapse_transactions),
     }
-    summary = []
+    parts = []
     for target, (inp, weight, collapse) in plans.items():
-        read_obs, written_obs = Observation(f"{target}_input"), Observation(f"{target}_written")
-        observed = _observe_input(inp, read_obs, weight)
-        table = collapse(observed.where(~F.col("_rejected")))
-        write_keyed_table(table, target, f"{out_base}/{target}", written_obs)
-        write_version(inp.where(F.col("_rejected")).drop("_rejected"), f"{out_base}/rejects/{target}", "parquet")
-        got_in, got_out = read_obs.get, written_obs.get
-        rows_read, rejected = int(got_in["rows_read"] or 0), int(got_in["rows_rejected"] or 0)
-        written = int(got_out["rows_written"] or 0)
-        summary.append((target, rows_read, rejected, written, rows_read - rejected - written))
-    return spark.createDataFrame(summary, SUMMARY_SCHEMA)
+        table_base, rejects_base = f"{out_base}/{target}", f"{out_base}/rejects/{target}"
+        write_keyed_table(collapse(inp.where(~F.col("_rejected")), weight), target, table_base)
+        rejects = inp.where(F.col("_rejected")).withColumn("source_rows", weight.cast("bigint"))
+        write_version(rejects.drop(*[c for c in rejects.columns if c.startswith("_")]), rejects_base, "parquet")
+        stored = read_current(spark, table_base).select("source_rows", F.lit(1).alias("_stored"))
+        rejected = read_current(spark, rejects_base).select("source_rows", F.lit(0).alias("_stored"))
+        kept = F.coalesce(F.sum(F.when(F.col("_stored") == 1, F.col("source_rows"))), F.lit(0))
+        dropped = F.coalesce(F.sum(F.when(F.col("_stored") == 0, F.col("source_rows"))), F.lit(0))
+        written = F.coalesce(F.sum("_stored"), F.lit(0))
+        parts.append(stored.unionByName(rejected).agg(
+            F.lit(target).alias("target"), (kept + dropped).cast("bigint").alias("rows_read"),
+            dropped.cast("bigint").alias("rows_rejected"), written.cast("bigint").alias("rows_written"),
+            (kept - written).cast("bigint").alias("rows_collapsed")))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
 def incremental_load(spark: SparkSession, base: str, batch: DataFrame, table: str) -> str:
@@ -94,13 +87,20 @@ def _schema_of(df: DataFrame) -> StructType:
 
 
 def write_reports(spark: SparkSession, named: dict[str, DataFrame], out_base: str) -> DataFrame:
-    """Write each report as text into ``<out_base>/<name>``; one summary row per report."""
+    """Write each report as text into ``<out_base>/<name>``; one row per report with its written rows.
+
+    The counts are taken from the written text, so they are exact even when
+    tasks were re-run during a write.
+    """
     counts = []
     for name, df in named.items():
-        obs = Observation(f"{name}_rows")
-        write_csv(df, f"{out_base}/{name}", replace=True, observation=obs)
-        counts.append((name, int(obs.get["rows"])))
-    return spark.createDataFrame(counts, REPORT_RUN_SCHEMA)
+        write_csv(df, f"{out_base}/{name}", replace=True)
+        back = read_csv(spark, f"{out_base}/{name}", _schema_of(df))
+        counts.append(back.agg(F.lit(name).alias("report"), F.count(F.lit(1)).alias("rows")))
+    out = counts[0]
+    for more in counts[1:]:
+        out = out.unionByName(more)
+    return out
 
 
 def file_report_run(feeds: Feeds, out_base: str, as_of=None) -> DataFrame:

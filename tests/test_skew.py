@@ -98,3 +98,15 @@ def test_big_group_expansion_in_features(spark):
     feats = cadence.cadence_features(spark.createDataFrame(rows, TX_SCHEMA), members, dependents, 2013)
     got = feats.groupBy("gap_days", "deposit").agg(F.count(F.lit(1)).alias("n")).collect()
     assert {(r.gap_days, r.deposit): r.n for r in got} == {(0, "Y"): 70000, (6, "N"): 1}
+
+
+def test_history_pages_flatten_back(spark):
+    tx = spark.createDataFrame(_hot_rows(), TX_SCHEMA)
+    pages = cadence.deposit_history_pages(tx, 2013, page_size=7)
+    assert pages.agg(F.max("count")).first()[0] <= 7
+    flat = pages.select("member_id", F.inline("deposits")).select(
+        "member_id", "seq", "payment_date", "category", "amount", "gap_days")
+    assert Counter(tuple(r) for r in flat.collect()) == Counter(
+        tuple(r) for r in cadence.deposit_gaps(tx, 2013).collect())
+    first = {(r.member_id, r.page): r.first_seq for r in pages.collect()}
+    assert all(seq == page * 7 + 1 for (_, page), seq in first.items())
