@@ -249,37 +249,36 @@ def _transactions_table(feeds: Feeds) -> DataFrame:
     return keyed.load_transactions_table(feeds.transactions())
 
 
-def _written_table(spark: SparkSession, data_dir: str, job: str, table: str, table_df: DataFrame) -> DataFrame:
-    base = f"{output_dir(spark, job, data_dir)}/{table}"
-    runs.write_keyed_table(table_df, table, base)
-    return runs.read_keyed_table(spark, base, table)
+def _loaded(spark: SparkSession, data_dir: str, job: str, table: str, load) -> DataFrame:
+    """Write a keyed table and its rejects with ``load``, then read the stored table back."""
+    base = output_dir(spark, job, data_dir)
+    load(Feeds(spark, data_dir), base)
+    return runs.read_keyed_table(spark, f"{base}/{table}", table)
 
 
 def load_member_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keyed member table, written with its row key and read back."""
-    return _written_table(spark, data_dir, "load_member_table", "member", _member_table(Feeds(spark, data_dir)))
+    """The keyed member table, written with its row key and rejects, and read back."""
+    return _loaded(spark, data_dir, "load_member_table", "member", runs.load_member)
 
 
 def load_claims_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _written_table(spark, data_dir, "load_claims_table", "claims", _claims_table(Feeds(spark, data_dir)))
+    return _loaded(spark, data_dir, "load_claims_table", "claims", runs.load_claims)
 
 
 def load_transactions_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _written_table(spark, data_dir, "load_transactions_table", "transactions",
-                          _transactions_table(Feeds(spark, data_dir)))
+    return _loaded(spark, data_dir, "load_transactions_table", "transactions", runs.load_transactions)
 
 
 def scan_member_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _written_table(spark, data_dir, "scan_member_table", "member", _member_table(Feeds(spark, data_dir)))
+    return _loaded(spark, data_dir, "scan_member_table", "member", runs.load_member)
 
 
 def scan_claims_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _written_table(spark, data_dir, "scan_claims_table", "claims", _claims_table(Feeds(spark, data_dir)))
+    return _loaded(spark, data_dir, "scan_claims_table", "claims", runs.load_claims)
 
 
 def scan_transactions_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    table = _written_table(spark, data_dir, "scan_transactions_table", "transactions",
-                           _transactions_table(Feeds(spark, data_dir)))
+    table = _loaded(spark, data_dir, "scan_transactions_table", "transactions", runs.load_transactions)
     return table.select("member_id", "category", "payment_date", "amount")
 
 
@@ -297,6 +296,13 @@ def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.load_warehouse(Feeds(spark, data_dir), output_dir(spark, "load_warehouse", data_dir))
 
 
+def load_warehouse_from_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the keyed tables from the raw loader lines instead of the feed tables."""
+    from hsaflow.plans import lines_load
+    return lines_load.load_lines(spark, Feeds(spark, data_dir).feed_lines(),
+                                 output_dir(spark, "load_warehouse_from_lines", data_dir))
+
+
 def _received_before(cutoff: dt.datetime) -> F.Column:
     return F.col("received_at").isNull() | (F.col("received_at") < F.lit(cutoff).cast("timestamp_ntz"))
 

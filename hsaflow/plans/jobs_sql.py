@@ -480,3 +480,45 @@ STREAM_TRANSACTIONS_QUARANTINE_SQL = f"""SELECT member_id, raw_amount, raw_date,
              WHEN {ts('payment_date')} IS NULL THEN 'bad_date' WHEN {txt('category')} IS NULL THEN 'null_category'
         END AS reason
     FROM transactions)"""
+
+# Keyed tables from raw loader lines ---------------------------------------------------------------
+
+_ROUTED = f"""SELECT f, len(f) AS n FROM (
+    SELECT string_split(regexp_replace(line, '\r$', ''), ',') AS f FROM feed_lines WHERE {_NOT_HEADER})"""
+
+
+def _f(i: int) -> str:
+    return f"f[{i}]"
+
+
+LOAD_WAREHOUSE_FROM_LINES_SQL = f"""WITH r AS ({_ROUTED}),
+hh AS (SELECT try_cast({_f(1)} AS BIGINT) AS member_id, {txt(_f(2))} AS state, {txt(_f(3))} AS zip,
+        {txt(_f(4))} AS gender, try_cast({_f(5)} AS INTEGER) AS birth_year, {ts(_f(6))} AS effective_date,
+        {pid(_f(7))} AS dependent_id, {txt(_f(8))} AS relationship, try_cast({_f(9)} AS INTEGER) AS dependent_birth_year,
+        {txt(_f(10))} AS dependent_gender, {txt(_f(11))} AS dependent_state, {txt(_f(12))} AS dependent_zip
+    FROM r WHERE n = 12),
+cl AS (SELECT try_cast({_f(1)} AS BIGINT) AS claim_id, try_cast({_f(2)} AS BIGINT) AS member_id,
+        {ts(_f(6))} AS date_processed FROM r WHERE n = 11),
+tx AS (SELECT try_cast({_f(1)} AS BIGINT) AS member_id, {txt(_f(3))} AS category, {ts(_f(4))} AS payment_date
+    FROM r WHERE n = 4)
+SELECT 'member' AS target, count(*) AS rows_read,
+    count(*) FILTER (WHERE member_id IS NULL OR dependent_id IS NULL) AS rows_rejected,
+    (SELECT count(*) FROM (SELECT DISTINCT member_id, dependent_id FROM hh
+        WHERE member_id IS NOT NULL AND dependent_id IS NOT NULL)) AS rows_written,
+    count(*) FILTER (WHERE member_id IS NOT NULL AND dependent_id IS NOT NULL)
+        - (SELECT count(*) FROM (SELECT DISTINCT member_id, dependent_id FROM hh
+            WHERE member_id IS NOT NULL AND dependent_id IS NOT NULL)) AS rows_collapsed FROM hh
+UNION ALL
+SELECT 'claims', count(*), count(*) FILTER (WHERE member_id IS NULL OR claim_id IS NULL OR date_processed IS NULL),
+    (SELECT count(*) FROM (SELECT DISTINCT member_id, claim_id, date_processed FROM cl
+        WHERE member_id IS NOT NULL AND claim_id IS NOT NULL AND date_processed IS NOT NULL)),
+    count(*) FILTER (WHERE member_id IS NOT NULL AND claim_id IS NOT NULL AND date_processed IS NOT NULL)
+        - (SELECT count(*) FROM (SELECT DISTINCT member_id, claim_id, date_processed FROM cl
+            WHERE member_id IS NOT NULL AND claim_id IS NOT NULL AND date_processed IS NOT NULL)) FROM cl
+UNION ALL
+SELECT 'transactions', count(*), count(*) FILTER (WHERE member_id IS NULL OR category IS NULL OR payment_date IS NULL),
+    (SELECT count(*) FROM (SELECT DISTINCT member_id, category, payment_date FROM tx
+        WHERE member_id IS NOT NULL AND category IS NOT NULL AND payment_date IS NOT NULL)),
+    count(*) FILTER (WHERE member_id IS NOT NULL AND category IS NOT NULL AND payment_date IS NOT NULL)
+        - (SELECT count(*) FROM (SELECT DISTINCT member_id, category, payment_date FROM tx
+            WHERE member_id IS NOT NULL AND category IS NOT NULL AND payment_date IS NOT NULL)) FROM tx"""

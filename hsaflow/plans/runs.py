@@ -31,39 +31,56 @@ def read_keyed_table(spark: SparkSession, base: str, table: str) -> DataFrame:
     return keyed.scan_table(read_current(spark, base), table)
 
 
+def load_table(spark: SparkSession, target: str, inp: DataFrame, weight: F.Column, collapse,
+               out_base: str) -> DataFrame:
+    """Write one keyed table and its rejects under ``out_base``; returns its one-row load summary.
+
+    ``inp`` holds the table's input rows with a ``_rejected`` flag for a null
+    key part, ``weight`` the feed rows each input row stands for, and
+    ``collapse`` reduces the kept rows to one per key. The table goes to
+    ``<out_base>/<target>`` and the rejects to ``<out_base>/rejects/<target>``,
+    both with ``source_rows``; the summary is counted from the stored outputs,
+    so it stays exact when tasks or stages are re-run.
+    """
+    table_base, rejects_base = f"{out_base}/{target}", f"{out_base}/rejects/{target}"
+    write_keyed_table(collapse(inp.where(~F.col("_rejected")), weight), target, table_base)
+    rejects = inp.where(F.col("_rejected")).withColumn("source_rows", weight.cast("bigint"))
+    write_version(rejects.drop(*[c for c in rejects.columns if c.startswith("_")]), rejects_base, "parquet")
+    stored = read_current(spark, table_base).select("source_rows", F.lit(1).alias("_stored"))
+    rejected = read_current(spark, rejects_base).select("source_rows", F.lit(0).alias("_stored"))
+    kept = F.coalesce(F.sum(F.when(F.col("_stored") == 1, F.col("source_rows"))), F.lit(0))
+    dropped = F.coalesce(F.sum(F.when(F.col("_stored") == 0, F.col("source_rows"))), F.lit(0))
+    written = F.coalesce(F.sum("_stored"), F.lit(0))
+    return stored.unionByName(rejected).agg(
+        F.lit(target).alias("target"), (kept + dropped).cast("bigint").alias("rows_read"),
+        dropped.cast("bigint").alias("rows_rejected"), written.cast("bigint").alias("rows_written"),
+        (kept - written).cast("bigint").alias("rows_collapsed"))
+
+
+def load_member(feeds: Feeds, out_base: str) -> DataFrame:
+    inp = keyed.member_table_input(feeds.members(), feeds.dependents())
+    return load_table(feeds.spark, "member", inp, F.lit(1), keyed.collapse_member, out_base)
+
+
+def load_claims(feeds: Feeds, out_base: str) -> DataFrame:
+    inp = keyed.claims_table_input(feeds.claims(), feeds.claim_details())
+    return load_table(feeds.spark, "claims", inp, F.col("_lines"), keyed.collapse_claims, out_base)
+
+
+def load_transactions(feeds: Feeds, out_base: str) -> DataFrame:
+    inp = keyed.transactions_table_input(feeds.transactions())
+    return load_table(feeds.spark, "transactions", inp, F.lit(1), keyed.collapse_transactions, out_base)
+
+
 def load_warehouse(feeds: Feeds, out_base: str) -> DataFrame:
     """Read the five feeds, write the three keyed tables and their rejects, summarise the load.
 
-    Tables go to ``<out_base>/member``, ``/claims`` and ``/transactions``;
-    rows with a null key part go to ``<out_base>/rejects/<table>``. Both
-    carry ``source_rows``, the feed rows (joined rows for member and claims)
-    each stored row stands for, and the summary is counted from the stored
-    outputs, so it stays exact when tasks or stages are re-run.
+    One summary row per table: feed rows read (joined rows for the member
+    and claims tables), rows rejected for a null key part, rows written and
+    rows collapsed into another row with the same key.
     """
-    spark = feeds.spark
-    members, dependents = feeds.members(), feeds.dependents()
-    claims, details, transactions = feeds.claims(), feeds.claim_details(), feeds.transactions()
-    plans = {
-        "member": (keyed.member_table_input(members, dependents), F.lit(1), keyed.collapse_member),
-        "claims": (keyed.claims_table_input(claims, details), F.col("_lines"), keyed.collapse_claims),
-        "transactions": (keyed.transactions_table_input(transactions), F.lit(1), keyed.collapse_transactions),
-    }
-    parts = []
-    for target, (inp, weight, collapse) in plans.items():
-        table_base, rejects_base = f"{out_base}/{target}", f"{out_base}/rejects/{target}"
-        write_keyed_table(collapse(inp.where(~F.col("_rejected")), weight), target, table_base)
-        rejects = inp.where(F.col("_rejected")).withColumn("source_rows", weight.cast("bigint"))
-        write_version(rejects.drop(*[c for c in rejects.columns if c.startswith("_")]), rejects_base, "parquet")
-        stored = read_current(spark, table_base).select("source_rows", F.lit(1).alias("_stored"))
-        rejected = read_current(spark, rejects_base).select("source_rows", F.lit(0).alias("_stored"))
-        kept = F.coalesce(F.sum(F.when(F.col("_stored") == 1, F.col("source_rows"))), F.lit(0))
-        dropped = F.coalesce(F.sum(F.when(F.col("_stored") == 0, F.col("source_rows"))), F.lit(0))
-        written = F.coalesce(F.sum("_stored"), F.lit(0))
-        parts.append(stored.unionByName(rejected).agg(
-            F.lit(target).alias("target"), (kept + dropped).cast("bigint").alias("rows_read"),
-            dropped.cast("bigint").alias("rows_rejected"), written.cast("bigint").alias("rows_written"),
-            (kept - written).cast("bigint").alias("rows_collapsed")))
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    return (load_member(feeds, out_base).unionByName(load_claims(feeds, out_base))
+            .unionByName(load_transactions(feeds, out_base)))
 
 
 def incremental_load(spark: SparkSession, base: str, batch: DataFrame, table: str) -> str:
