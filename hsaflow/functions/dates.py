@@ -37,13 +37,17 @@ def age_at(birth_year: Column | str, as_of=None) -> Column:
     return (F.lit(year) - by).cast("int")
 
 
-def tenure_months(start: Column | str, as_of=None) -> Column:
+def tenure_months(start: Column | str, as_of=None, january_start: bool = False) -> Column:
     """Whole calendar months from ``start`` to ``as_of``.
 
     A partial month does not count: the count drops by one when the day and
-    time of ``as_of`` fall before those of ``start``.
+    time of ``as_of`` fall before those of ``start``. ``january_start=True``
+    reads every start date as if it fell in January of its year (the figures
+    of a date pattern that parsed minutes where the month belongs).
     """
     s = F.col(start) if isinstance(start, str) else start
+    if january_start:
+        s = s - F.make_ym_interval(F.lit(0), F.month(s) - 1)
     end = F.lit(as_of_value(as_of)).cast("timestamp_ntz")
     return F.timestamp_diff("MONTH", s, end).cast("bigint")
 

@@ -142,15 +142,17 @@ def dependent_count(dependents: DataFrame) -> DataFrame:
             .agg((F.count(F.lit(1)) - 1).cast("bigint").alias("num_dependents")))
 
 
-def member_profile(members: DataFrame, dependents: DataFrame, as_of=None) -> DataFrame:
+def member_profile(members: DataFrame, dependents: DataFrame, as_of=None, january_start: bool = False) -> DataFrame:
     """One row per distinct members row: age, gender, state, tenure and dependents.
 
     Members without dependents rows vanish (inner join to the counts).
+    ``january_start`` is passed to :func:`hsaflow.functions.dates.tenure_months`.
     """
     distinct_members = members.distinct()
     return (distinct_members.join(dependent_count(dependents), "member_id")
             .select("member_id", age_at("birth_year", as_of).alias("age"), "gender", "state",
-                    tenure_months("effective_date", as_of).alias("tenure_months"), "num_dependents"))
+                    tenure_months("effective_date", as_of, january_start).alias("tenure_months"),
+                    "num_dependents"))
 
 
 FEATURE_COLUMNS = ["member_id", "age", "gender", "state", "tenure_months", "num_dependents", "amount",
@@ -158,7 +160,7 @@ FEATURE_COLUMNS = ["member_id", "age", "gender", "state", "tenure_months", "num_
 
 
 def cadence_features(transactions: DataFrame, members: DataFrame, dependents: DataFrame,
-                     year: int | None = 2013, as_of=None) -> DataFrame:
+                     year: int | None = 2013, as_of=None, january_start: bool = False) -> DataFrame:
     """One labelled row per contribution, with the member's profile.
 
     With ``year=None`` every year is computed on its own deposits (gaps never
@@ -169,7 +171,7 @@ def cadence_features(transactions: DataFrame, members: DataFrame, dependents: Da
     keys = ["member_id"] if year is not None else ["member_id", "year"]
     deps = deposits(transactions, year)
     placed = (_placed(deps, keys).join(gap_stats(deps, keys), keys)
-              .join(member_profile(members, dependents, as_of), "member_id"))
+              .join(member_profile(members, dependents, as_of, january_start), "member_id"))
     rows = _expand(placed).withColumn("deposit", deposit_label())
     cols = FEATURE_COLUMNS if year is not None else ["year", *FEATURE_COLUMNS]
     return rows.select(*cols)

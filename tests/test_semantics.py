@@ -101,6 +101,8 @@ def test_file_path_against_keyed_path(spark):
     assert reports.monthly_visits_by_age_keyed(claims_table, member_table).collect()[0].visits == 1
     keyed_flow = reports.monthly_balance_vs_spend_keyed(tx_table, claims_table, member_table).collect()[0]
     assert (keyed_flow.account_balance, keyed_flow.amount_spent) == (70.0, 10.0)
+    fanned = reports.monthly_balance_vs_spend_keyed(tx_table, claims_table, member_table, fan_out=True).collect()[0]
+    assert (fanned.account_balance, fanned.amount_spent) == (210.0, 10.0)
 
 
 def test_year_thirds(spark):
@@ -114,3 +116,16 @@ def test_tenure_counts_whole_months(spark):
     df = spark.createDataFrame([(dt.datetime(2005, 1, 31),), (dt.datetime(2014, 12, 1, 10),),
                                 (dt.datetime(2014, 7, 1),), (None,)], "d timestamp_ntz")
     assert [r[0] for r in df.select(tenure_months("d", dt.datetime(2015, 1, 1))).collect()] == [119, 0, 6, None]
+    january = df.select(tenure_months("d", dt.datetime(2015, 1, 1), january_start=True)).collect()
+    assert [r[0] for r in january] == [119, 11, 12, None]
+
+
+def test_padded_person_ids_drop_ten_and_above(spark):
+    claims_table = spark.createDataFrame(
+        [(1, 1, dt.datetime(2013, 1, 1), 2, "99213"), (1, 2, dt.datetime(2013, 1, 1), 10, "99213")],
+        "member_id bigint, claim_id bigint, date_processed timestamp_ntz, dependent_id int, cpt_code string")
+    member_table = spark.createDataFrame([(1, 2, 1990), (1, 10, 2000)],
+                                         "member_id bigint, dependent_id int, dependent_birth_year int")
+    assert reports.top_procedures_by_age(claims_table, member_table).count() == 2
+    kept = reports.top_procedures_by_age(claims_table, member_table, padded_ids=True).collect()
+    assert [(r.age, r.cases) for r in kept] == [(25, 1)]
