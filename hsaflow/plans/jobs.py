@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import logging
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,8 @@ from hsaflow.sources import lines as raw_lines
 from hsaflow.sources.feeds import Feeds
 from hsaflow.sources.quality import feed_quality_summary as quality_summary
 
+LOG = logging.getLogger("hsaflow")
+
 AS_OF = dt.datetime(2015, 1, 1)
 CADENCE_YEAR = 2013
 INCREMENTAL_CUTOFF = dt.datetime(2014, 1, 1)
@@ -40,9 +43,16 @@ def output_dir(spark: SparkSession, job: str, data_dir: str) -> str:
 # Typed reads ------------------------------------------------------------------------------------
 
 def read_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed members; the rows and header rows seen are counted by an observation on the scan."""
-    obs = Observation("members_read")
-    return Feeds(spark, data_dir).typed("members", observation=obs)
+    """Typed members, header rows dropped; rows and header rows are counted and logged.
+
+    The counts come from the id column alone (a one-column Parquet scan);
+    the returned plan also carries them as an observation for its own action.
+    """
+    feeds = Feeds(spark, data_dir)
+    counts = feeds.raw("members").agg(F.count(F.lit(1)).alias("rows"),
+                                     F.count(F.when(F.col("member_id").isNull(), 1)).alias("header_rows")).first()
+    LOG.info("members: %d rows, %d header rows dropped", counts["rows"], counts["header_rows"])
+    return feeds.typed("members", observation=Observation("members_read"))
 
 
 def read_dependents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,7 +187,9 @@ def member_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 # File-path reports ------------------------------------------------------------------------------
 
 def monthly_member_visits(spark: SparkSession, data_dir: str) -> DataFrame:
-    return aggregates.monthly_member_visits(Feeds(spark, data_dir).claims())
+    """Visits per person and month, written as header-less text and returned as written."""
+    report = aggregates.monthly_member_visits(Feeds(spark, data_dir).claims())
+    return runs.write_report_csv(report, f"{output_dir(spark, 'monthly_member_visits', data_dir)}/report")
 
 
 def monthly_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -250,9 +262,11 @@ def _transactions_table(feeds: Feeds) -> DataFrame:
 
 
 def _loaded(spark: SparkSession, data_dir: str, job: str, table: str, load) -> DataFrame:
-    """Write a keyed table and its rejects with ``load``, then read the stored table back."""
+    """Write a keyed table and its rejects with ``load``, log its load summary, read the table back."""
     base = output_dir(spark, job, data_dir)
-    load(Feeds(spark, data_dir), base)
+    summary = load(Feeds(spark, data_dir), base).first()
+    LOG.info("%s table: %d rows read, %d rejected, %d written, %d collapsed", table, summary["rows_read"],
+             summary["rows_rejected"], summary["rows_written"], summary["rows_collapsed"])
     return runs.read_keyed_table(spark, f"{base}/{table}", table)
 
 

@@ -13,22 +13,29 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
-# Broadcast a join side only when its measured size is below this bound;
-# larger sides fall back to a shuffle join (adaptive execution re-checks the
-# size at runtime, after the side has actually been computed).
+# Broadcast a join side only when its size, measured at runtime from the
+# finished shuffle stage that produced it, is below this bound; larger sides
+# use a sort-merge join. Planning-time broadcasts, which rest on estimated
+# sizes, are switched off.
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 
 
 def scaled_settings(cores: int) -> dict[str, str]:
-    """Settings for a session with `cores` task slots."""
+    """Settings for a session with `cores` task slots.
+
+    The shuffle partition count is a starting point: adaptive execution
+    coalesces small partitions to about the advisory size and splits skewed
+    ones, so it only needs to be large enough for the biggest shuffle.
+    """
     return {
         "spark.sql.shuffle.partitions": str(max(8, cores * 2)),
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64m",
-        "spark.sql.autoBroadcastJoinThreshold": str(BROADCAST_LIMIT_BYTES),
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.autoBroadcastJoinThreshold": str(BROADCAST_LIMIT_BYTES),
+        "spark.sql.adaptive.localShuffleReader.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.files.maxPartitionBytes": "128m",
         "spark.ui.enabled": "false",
@@ -42,12 +49,17 @@ def build_session(master: str | None = None, app_name: str = "hsaflow",
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    conf = scaled_settings(cores or os.cpu_count() or 8)
+    local = (master or "local").startswith("local")
+    conf = scaled_settings(cores or (os.cpu_count() if local else 0) or 8)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
+    if not spark.sparkContext.master.startswith("local") and "spark.sql.shuffle.partitions" not in (extra or {}):
+        # On a cluster, start from a few partitions per task slot; adaptive execution coalesces.
+        slots = spark.sparkContext.defaultParallelism
+        spark.conf.set("spark.sql.shuffle.partitions", str(max(200, 3 * slots)))
     return spark
 
 

@@ -14,7 +14,8 @@ SKIP = {"output_dir"}
 WRITING = {"rejected_records", "load_member_table", "load_claims_table", "load_transactions_table",
            "scan_member_table", "scan_claims_table", "scan_transactions_table", "load_warehouse",
            "incremental_load_transactions", "incremental_load_claims", "write_csv", "file_report_run",
-           "keyed_report_run", "deposit_cadence_features", "write_features_by_member", "write_features_by_bucket"}
+           "keyed_report_run", "deposit_cadence_features", "write_features_by_member", "write_features_by_bucket",
+           "monthly_member_visits", "load_warehouse_from_lines"}
 PURE = sorted(n for n, f in inspect.getmembers(jobs, inspect.isfunction)
               if f.__module__ == jobs.__name__ and not n.startswith("_") and n not in SKIP | WRITING)
 
