@@ -8,6 +8,8 @@ written, which stays exact when lost tasks or stages are recomputed.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (DecimalType, DoubleType, IntegerType, LongType, StringType, StructField,
@@ -79,8 +81,9 @@ def load_warehouse(feeds: Feeds, out_base: str) -> DataFrame:
     and claims tables), rows rejected for a null key part, rows written and
     rows collapsed into another row with the same key.
     """
-    return (load_member(feeds, out_base).unionByName(load_claims(feeds, out_base))
-            .unionByName(load_transactions(feeds, out_base)))
+    loads = [load_member, load_claims, load_transactions]
+    summaries = run_together([lambda load=load: load(feeds, out_base) for load in loads])
+    return summaries[0].unionByName(summaries[1]).unionByName(summaries[2])
 
 
 def incremental_load(spark: SparkSession, base: str, batch: DataFrame, table: str) -> str:
@@ -103,17 +106,29 @@ def _schema_of(df: DataFrame) -> StructType:
     return StructType([StructField(f.name, f.dataType) for f in df.schema.fields])
 
 
+def run_together(steps: list) -> list:
+    """Run independent steps that each start Spark jobs concurrently; results in order.
+
+    The jobs share the cluster's task slots instead of queuing one after
+    another; the first failure is raised once all steps have finished.
+    """
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = [pool.submit(step) for step in steps]
+        return [f.result() for f in futures]
+
+
 def write_reports(spark: SparkSession, named: dict[str, DataFrame], out_base: str) -> DataFrame:
     """Write each report as text into ``<out_base>/<name>``; one row per report with its written rows.
 
-    The counts are taken from the written text, so they are exact even when
-    tasks were re-run during a write.
+    The reports are written concurrently. The counts are taken from the
+    written text, so they are exact even when tasks were re-run during a write.
     """
-    counts = []
-    for name, df in named.items():
+    def write(name, df):
         write_csv(df, f"{out_base}/{name}", replace=True)
         back = read_csv(spark, f"{out_base}/{name}", _schema_of(df))
-        counts.append(back.agg(F.lit(name).alias("report"), F.count(F.lit(1)).alias("rows")))
+        return back.agg(F.lit(name).alias("report"), F.count(F.lit(1)).alias("rows"))
+
+    counts = run_together([lambda n=name, d=df: write(n, d) for name, df in named.items()])
     out = counts[0]
     for more in counts[1:]:
         out = out.unionByName(more)

@@ -149,13 +149,18 @@ class Feeds:
 
     ``Feeds(spark, data_dir).claims()`` returns typed claims; every call
     builds a fresh lazy plan, so Catalyst prunes each use independently.
+    With ``fmt="csv"`` each feed is a folder (or file) named for the feed
+    holding header-less comma-separated text.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, fmt: str = "parquet"):
         self.spark = spark
         self.data_dir = data_dir
+        self.fmt = fmt
 
     def raw(self, feed: str) -> DataFrame:
+        if self.fmt == "csv":
+            return load_csv(self.spark, f"{self.data_dir.rstrip('/')}/{feed}", feed)
         return load_raw(self.spark, self.data_dir, feed)
 
     def typed(self, feed: str, observation: Observation | None = None) -> DataFrame:

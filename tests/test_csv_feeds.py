@@ -38,3 +38,20 @@ def test_claims_feed_round_trip(spark, small_dir, tmp_path):
     typed_csv = TYPERS["claims"](back).drop("received_at")
     typed_parquet = TYPERS["claims"](clean).drop("received_at")
     assert Counter(tuple(r) for r in typed_csv.collect()) == Counter(tuple(r) for r in typed_parquet.collect())
+
+
+def test_feeds_from_text_folders(spark, small_dir, tmp_path):
+    from hsaflow.operators import aggregates
+    from hsaflow.sources.feeds import Feeds
+    parquet = Feeds(spark, small_dir)
+    for feed in ["claims", "claim_details"]:
+        raw = parquet.raw(feed).drop("received_at") if feed == "claims" else parquet.raw(feed)
+        text = [f.name for f in raw.schema.fields if f.dataType.simpleString() == "string"]
+        clean = raw.where("NOT (" + " OR ".join(f"coalesce({c}, '') LIKE '%,%'" for c in text) + ")")
+        clean.write.option("header", "false").csv(str(tmp_path / feed))
+    text_feeds = Feeds(spark, str(tmp_path), fmt="csv")
+    got = aggregates.count_age_procedure(text_feeds.claims(), text_feeds.claim_details(), parquet.members(),
+                                         parquet.dependents())
+    assert got.count() > 0
+    assert Counter(tuple(r) for r in aggregates.monthly_member_visits(text_feeds.claims()).collect()) == Counter(
+        tuple(r) for r in aggregates.monthly_member_visits(parquet.claims()).collect())
