@@ -1,14 +1,14 @@
 """Column expressions: parsing rules, date derivations and row keys."""
 
 from hsaflow.functions.dates import (DEFAULT_AS_OF, age_at, as_of_value, days_between, month_key,
-                                     tenure_months, year_bounds, year_third)
+                                     ntz_literal, tenure_months, year_bounds, year_third)
 from hsaflow.functions.keys import KEY_PARTS, build_row_key, key_parts
 from hsaflow.functions.parsing import (MONEY_TYPE, clean_text, parse_int, parse_long, parse_money,
                                        parse_person_id, parse_timestamp)
 
 __all__ = [
     "DEFAULT_AS_OF", "KEY_PARTS", "MONEY_TYPE", "age_at", "as_of_value", "build_row_key",
-    "clean_text", "days_between", "key_parts", "month_key", "parse_int", "parse_long",
+    "clean_text", "days_between", "key_parts", "month_key", "ntz_literal", "parse_int", "parse_long",
     "parse_money", "parse_person_id", "parse_timestamp", "tenure_months", "year_bounds",
     "year_third",
 ]

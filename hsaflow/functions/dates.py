@@ -25,6 +25,11 @@ def as_of_value(as_of: dt.date | dt.datetime | str | None) -> dt.datetime:
     return dt.datetime(as_of.year, as_of.month, as_of.day)
 
 
+def ntz_literal(value: dt.date | dt.datetime | str) -> Column:
+    """A TIMESTAMP_NTZ literal built from text, so it never shifts with the session time zone."""
+    return F.lit(as_of_value(value).strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def month_key(ts: Column | str) -> Column:
     """'yyyy-MM' text of a timestamp; null stays null."""
     return F.date_format(F.col(ts) if isinstance(ts, str) else ts, "yyyy-MM")
@@ -48,7 +53,7 @@ def tenure_months(start: Column | str, as_of=None, january_start: bool = False)
     s = F.col(start) if isinstance(start, str) else start
     if january_start:
         s = s - F.make_ym_interval(F.lit(0), F.month(s) - 1)
-    end = F.lit(as_of_value(as_of)).cast("timestamp_ntz")
+    end = ntz_literal(as_of_value(as_of))
     return F.timestamp_diff("MONTH", s, end).cast("bigint")
 
 

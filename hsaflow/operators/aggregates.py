@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hsaflow.functions.dates import month_key, year_third
+from hsaflow.functions.dates import month_key, ntz_literal, year_third
 from hsaflow.operators.joins import person_ages
 
 DEPOSIT_CATEGORIES = ["ContEmployee", "ContEmployer"]
@@ -117,8 +117,8 @@ def contributions_in_year(transactions: DataFrame, year: int = 2013) -> DataFram
     start, end = dt.datetime(year, 1, 1), dt.datetime(year + 1, 1, 1)
     return (transactions
             .where(F.col("category").isin(*DEPOSIT_CATEGORIES)
-                   & (F.col("payment_date") >= F.lit(start).cast("timestamp_ntz"))
-                   & (F.col("payment_date") < F.lit(end).cast("timestamp_ntz")))
+                   & (F.col("payment_date") >= ntz_literal(start))
+                   & (F.col("payment_date") < ntz_literal(end)))
             .select("member_id", "amount", "category", "payment_date"))
 
 

@@ -28,7 +28,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hsaflow.functions.dates import age_at, tenure_months
+from hsaflow.functions.dates import age_at, ntz_literal, tenure_months
 from hsaflow.operators.aggregates import DEPOSIT_CATEGORIES
 from hsaflow.operators.ranking import expand_counts, positions_by_day
 
@@ -49,8 +49,8 @@ def deposits(transactions: DataFrame, year: int | None = 2013) -> DataFrame:
                               & F.col("category").isin(*DEPOSIT_CATEGORIES))
     if year is not None:
         start, end = dt.datetime(year, 1, 1), dt.datetime(year + 1, 1, 1)
-        rows = rows.where((F.col("payment_date") >= F.lit(start).cast("timestamp_ntz"))
-                          & (F.col("payment_date") < F.lit(end).cast("timestamp_ntz")))
+        rows = rows.where((F.col("payment_date") >= ntz_literal(start))
+                          & (F.col("payment_date") < ntz_literal(end)))
     return rows.select("member_id", F.year("payment_date").alias("year"), "payment_date", "category", "amount")
 
 

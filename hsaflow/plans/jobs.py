@@ -318,7 +318,7 @@ def load_warehouse_from_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _received_before(cutoff: dt.datetime) -> F.Column:
-    return F.col("received_at").isNull() | (F.col("received_at") < F.lit(cutoff).cast("timestamp_ntz"))
+    return F.col("received_at").isNull() | (F.col("received_at") < dates.ntz_literal(cutoff))
 
 
 def _incremental(spark: SparkSession, data_dir: str, job: str, table: str, existing: DataFrame,

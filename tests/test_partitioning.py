@@ -23,3 +23,16 @@ def test_same_rows_with_one_or_many_partitions(spark, odd_dir, query):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert one == many
+
+
+@pytest.mark.parametrize("query", ["tenure_months", "deposit_gaps", "incremental_load_transactions",
+                                   "contributions_in_year", "member_profile"])
+def test_same_rows_in_any_session_time_zone(spark, small_dir, query):
+    from compare import assert_same
+    from hsaflow.plans import jobs_sql
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        assert_same(getattr(jobs, query)(spark, small_dir), small_dir, getattr(jobs_sql, f"{query.upper()}_SQL"))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
