@@ -56,28 +56,34 @@ def read_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_dependents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed dependents with integer person ids."""
     return Feeds(spark, data_dir).dependents()
 
 
 def read_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed claims: person ids, dates and amounts parsed leniently."""
     return Feeds(spark, data_dir).claims()
 
 
 def read_claim_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed procedure lines with trimmed codes."""
     return Feeds(spark, data_dir).claim_details()
 
 
 def read_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed movements, bad amounts and dates made null."""
     return Feeds(spark, data_dir).transactions()
 
 
 def feed_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed: rows, header rows, repeated rows, unparseable dates and amounts."""
     feeds = Feeds(spark, data_dir)
     return quality_summary({f: feeds.raw(f) for f in
                             ["members", "dependents", "claims", "claim_details", "transactions"]})
 
 
 def normalize_dependent_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw person-id spelling in claims and dependents with its integer id."""
     feeds = Feeds(spark, data_dir)
     return dedup.normalize_dependent_id(feeds.raw("claims"), feeds.raw("dependents"))
 
@@ -85,10 +91,12 @@ def normalize_dependent_id(spark: SparkSession, data_dir: str) -> DataFrame:
 # Raw loader lines -------------------------------------------------------------------------------
 
 def drop_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw loader lines without header lines, whatever their case."""
     return raw_lines.drop_headers(Feeds(spark, data_dir).feed_lines())
 
 
 def route_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw loader lines routed by field count into household, claim and movement records."""
     return raw_lines.route_records(Feeds(spark, data_dir).feed_lines())
 
 
@@ -102,12 +110,14 @@ def rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
 # Column derivations -----------------------------------------------------------------------------
 
 def month_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month of service ('yyyy-MM') of each claim row, beside the raw text."""
     raw = Feeds(spark, data_dir).raw("claims").where(F.col("claim_id").isNotNull())
     return raw.select("claim_id", F.col("service_start").alias("raw"),
                       dates.month_key(parse_timestamp("service_start")).alias("month"))
 
 
 def date_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Integer year, month and day of each movement's payment date, beside the raw text."""
     raw = Feeds(spark, data_dir).raw("transactions").where(F.col("member_id").isNotNull())
     ts = parse_timestamp("payment_date")
     return raw.select("member_id", F.col("payment_date").alias("raw"), F.year(ts).alias("year"),
@@ -115,6 +125,7 @@ def date_parts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Age at 2015-01-01 of every covered person and every member holder (person id null)."""
     feeds = Feeds(spark, data_dir)
     persons = feeds.dependents().select("member_id", "dependent_id", "birth_year").distinct()
     holders = (feeds.members().select("member_id", F.lit(None).cast("int").alias("dependent_id"), "birth_year")
@@ -124,48 +135,57 @@ def ages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tenure_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole months each account has been open at 2015-01-01."""
     members = Feeds(spark, data_dir).members().select("member_id", "effective_date").distinct()
     return members.select("member_id", "effective_date",
                           dates.tenure_months("effective_date", AS_OF).alias("tenure_months"))
 
 
 def year_third(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each movement labelled with its four-month third of the year."""
     tx = Feeds(spark, data_dir).transactions()
     return tx.select("member_id", "amount", "category", "payment_date", dates.year_third("payment_date").alias("third"))
 
 
 def claim_processing_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days from service end to receipt and from receipt to processing, per claim row."""
     return aggregates.claim_processing_days(Feeds(spark, data_dir).claims())
 
 
 # Joins ------------------------------------------------------------------------------------------
 
 def households(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every member row paired with each of its covered persons."""
     feeds = Feeds(spark, data_dir)
     return joins.households(feeds.members(), feeds.dependents())
 
 
 def claim_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Claims repeated once per procedure line; claims without lines vanish."""
     feeds = Feeds(spark, data_dir)
     return joins.claim_lines(feeds.claims(), feeds.claim_details())
 
 
 def patient_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Claims joined to the treated person, with relationship and patient age."""
     feeds = Feeds(spark, data_dir)
     return joins.patient_claims(feeds.claims(), feeds.members(), feeds.dependents(), AS_OF)
 
 
 def member_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Movements of members known to the members feed, each movement once."""
     feeds = Feeds(spark, data_dir)
     return joins.member_transactions(feeds.transactions(), feeds.members())
 
 
 def orphan_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Claims whose treated person cannot be resolved, with the reason."""
     feeds = Feeds(spark, data_dir)
     return joins.orphan_claims(feeds.claims(), feeds.members(), feeds.dependents())
 
 
 def members_without_dependents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members with no dependents rows, and whether they ever contributed."""
     feeds = Feeds(spark, data_dir)
     return joins.members_without_dependents(feeds.members(), feeds.dependents(), feeds.transactions())
 
@@ -173,14 +193,17 @@ def members_without_dependents(spark: SparkSession, data_dir: str) -> DataFrame:
 # Versions and copies ----------------------------------------------------------------------------
 
 def latest_claim_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest processed version of every claim and its number of distinct versions."""
     return dedup.latest_claim_versions(Feeds(spark, data_dir).claims())
 
 
 def distinct_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per distinct movement with its earliest arrival and its number of copies."""
     return dedup.distinct_transactions(Feeds(spark, data_dir).transactions())
 
 
 def member_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each member's movements numbered in time order, with the member's first payment date."""
     return ranking.member_timeline(Feeds(spark, data_dir).transactions())
 
 
@@ -193,56 +216,68 @@ def monthly_member_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net signed flow and number of movements per member and month."""
     return aggregates.monthly_net_flow(Feeds(spark, data_dir).transactions())
 
 
 def monthly_patient_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patient share of claims and number of claims per household and month of service."""
     return aggregates.monthly_patient_spend(Feeds(spark, data_dir).claims())
 
 
 def monthly_visits_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Procedure lines of matched claims per patient age and month, from the feeds."""
     feeds = Feeds(spark, data_dir)
     return aggregates.monthly_visits_by_age(feeds.claims(), feeds.claim_details(), feeds.members(),
                                             feeds.dependents(), AS_OF)
 
 
 def monthly_balance_vs_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly net account flow beside patient spend in the same month, from the feeds."""
     feeds = Feeds(spark, data_dir)
     return aggregates.monthly_balance_vs_spend(feeds.transactions(), feeds.claims())
 
 
 def member_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits, net flow and spend per member and month, months present on either side."""
     feeds = Feeds(spark, data_dir)
     return aggregates.member_monthly_summary(feeds.claims(), feeds.transactions())
 
 
 def count_age_procedure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Claim lines matched to the treated person, counted per patient age and procedure code."""
     feeds = Feeds(spark, data_dir)
     return aggregates.count_age_procedure(feeds.claims(), feeds.claim_details(), feeds.members(),
                                           feeds.dependents(), AS_OF)
 
 
 def yearly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net signed total per member and calendar year."""
     return aggregates.yearly_totals(Feeds(spark, data_dir).transactions())
 
 
 def yearly_increase_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each member-year flagged T when its total rises over the previous recorded year."""
     return aggregates.yearly_increase_flag(aggregates.yearly_totals(Feeds(spark, data_dir).transactions()))
 
 
 def contributions_in_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every 2013 employee or employer contribution (exact category match)."""
     return aggregates.contributions_in_year(Feeds(spark, data_dir).transactions(), CADENCE_YEAR)
 
 
 def contributions_by_year_third(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Employee and employer contributions per member, year and four-month third."""
     return aggregates.contributions_by_year_third(Feeds(spark, data_dir).transactions())
 
 
 def running_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month-end balance per member: running sum of distinct movements up to each month."""
     return aggregates.running_balance(dedup.distinct_transactions(Feeds(spark, data_dir).transactions()))
 
 
 def top_claim_types_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten commonest claim types per patient age, each claim and person counted once."""
     feeds = Feeds(spark, data_dir)
     return reports.top_claim_types_by_age(feeds.claims(), feeds.members(), feeds.dependents(), AS_OF)
 
@@ -276,37 +311,45 @@ def load_member_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_claims_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keyed claims table, written with its row key and rejects, and read back."""
     return _loaded(spark, data_dir, "load_claims_table", "claims", runs.load_claims)
 
 
 def load_transactions_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keyed transactions table, written with its row key and rejects, and read back."""
     return _loaded(spark, data_dir, "load_transactions_table", "transactions", runs.load_transactions)
 
 
 def scan_member_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored keyed member table read back, key columns recovered from the row key."""
     return _loaded(spark, data_dir, "scan_member_table", "member", runs.load_member)
 
 
 def scan_claims_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored keyed claims table read back, key columns recovered from the row key."""
     return _loaded(spark, data_dir, "scan_claims_table", "claims", runs.load_claims)
 
 
 def scan_transactions_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored keyed transactions table read back, key columns recovered from the row key."""
     table = _loaded(spark, data_dir, "scan_transactions_table", "transactions", runs.load_transactions)
     return table.select("member_id", "category", "payment_date", "amount")
 
 
 def build_row_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct underscore-joined row keys of the three keyed tables, from the key text as it arrived."""
     feeds = Feeds(spark, data_dir)
     return keyed.build_row_keys(feeds.raw("members"), feeds.raw("dependents"), feeds.raw("claims"),
                                 feeds.raw("transactions"))
 
 
 def decode_row_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row keys split back into their named parts; malformed keys give null parts."""
     return keyed.decode_row_keys(build_row_keys(spark, data_dir))
 
 
 def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the three keyed tables and their rejects from the feeds; one summary row per table."""
     return runs.load_warehouse(Feeds(spark, data_dir), output_dir(spark, "load_warehouse", data_dir))
 
 
@@ -333,6 +376,7 @@ def _incremental(spark: SparkSession, data_dir: str, job: str, table: str, exist
 
 
 def incremental_load_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Movements received from 2014 on upserted into the keyed transactions table of earlier ones."""
     tx = Feeds(spark, data_dir).transactions()
     early = _received_before(INCREMENTAL_CUTOFF)
     existing = keyed.load_transactions_table(tx.where(early))
@@ -341,6 +385,7 @@ def incremental_load_transactions(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def incremental_load_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Claims received from 2014 on upserted into the keyed claims table of earlier claims."""
     feeds = Feeds(spark, data_dir)
     claims, details = feeds.claims(), feeds.claim_details()
     early = _received_before(INCREMENTAL_CUTOFF)
@@ -352,26 +397,31 @@ def incremental_load_claims(spark: SparkSession, data_dir: str) -> DataFrame:
 # Keyed-path reports -----------------------------------------------------------------------------
 
 def monthly_member_visits_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits per person and month from the keyed claims table."""
     return reports.monthly_member_visits_keyed(_claims_table(Feeds(spark, data_dir)))
 
 
 def monthly_visits_by_age_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keyed claims matched to a covered person, per patient age and month."""
     feeds = Feeds(spark, data_dir)
     return reports.monthly_visits_by_age_keyed(_claims_table(feeds), _member_table(feeds), AS_OF)
 
 
 def monthly_balance_vs_spend_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly net flow of known members beside their patient spend, from the keyed tables."""
     feeds = Feeds(spark, data_dir)
     return reports.monthly_balance_vs_spend_keyed(_transactions_table(feeds), _claims_table(feeds),
                                                   _member_table(feeds))
 
 
 def top_procedures_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten commonest procedure codes per patient age, from the keyed tables."""
     feeds = Feeds(spark, data_dir)
     return reports.top_procedures_by_age(_claims_table(feeds), _member_table(feeds), AS_OF)
 
 
 def yearly_contribution_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly totals with the rise flag, age and state per member, sorted by member and year."""
     feeds = Feeds(spark, data_dir)
     return reports.yearly_contribution_report(_transactions_table(feeds), _member_table(feeds), AS_OF)
 
@@ -385,6 +435,7 @@ def write_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def file_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three file-path reports written as text folders; one row count per report."""
     return runs.file_report_run(Feeds(spark, data_dir), output_dir(spark, "file_report_run", data_dir), AS_OF)
 
 
@@ -398,30 +449,37 @@ def keyed_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
 # Deposit cadence --------------------------------------------------------------------------------
 
 def deposit_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days since the member's previous deposit, for every 2013 contribution in order."""
     return cadence.deposit_gaps(Feeds(spark, data_dir).transactions(), CADENCE_YEAR)
 
 
 def mean_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per member, the number of 2013 deposits, the sum of their gaps and the integer mean gap."""
     return cadence.mean_gap(Feeds(spark, data_dir).transactions(), CADENCE_YEAR)
 
 
 def gap_std_dev(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per member, the integer mean of 2013 deposit gaps and their spread around it."""
     return cadence.gap_std_dev(Feeds(spark, data_dir).transactions(), CADENCE_YEAR)
 
 
 def deposit_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each 2013 deposit labelled Y when its gap is within the member's gap deviation."""
     return cadence.deposit_flag(Feeds(spark, data_dir).transactions(), CADENCE_YEAR)
 
 
 def deposit_history_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each member's 2013 deposits nested in ordered pages of at most 1,000."""
     return cadence.deposit_history_pages(Feeds(spark, data_dir).transactions(), CADENCE_YEAR)
 
 
 def dependent_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dependents per member: dependents rows minus one for the holder."""
     return cadence.dependent_count(Feeds(spark, data_dir).dependents())
 
 
 def member_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Age, gender, state, tenure and number of dependents per distinct members row."""
     feeds = Feeds(spark, data_dir)
     return cadence.member_profile(feeds.members(), feeds.dependents(), AS_OF)
 
@@ -439,15 +497,18 @@ def deposit_cadence_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deposit_cadence_all_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cadence feature rows for every year, each year computed on its own deposits."""
     return _features(Feeds(spark, data_dir), None)
 
 
 def write_features_by_member(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cadence features written as one text folder per member; rows per member."""
     features = _features(Feeds(spark, data_dir), CADENCE_YEAR)
     return runs.write_features_by_member(features, f"{output_dir(spark, 'write_features_by_member', data_dir)}/by_member")
 
 
 def write_features_by_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cadence features written into 64 stable hash buckets of members; rows per bucket."""
     features = _features(Feeds(spark, data_dir), CADENCE_YEAR)
     return runs.write_features_by_bucket(features, f"{output_dir(spark, 'write_features_by_bucket', data_dir)}/by_bucket")
 
@@ -455,16 +516,19 @@ def write_features_by_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
 # Approximate reports ----------------------------------------------------------------------------
 
 def approx_patients_per_procedure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct patients per patient age and procedure code (HyperLogLog++)."""
     feeds = Feeds(spark, data_dir)
     return approx.patients_per_procedure(feeds.claims(), feeds.claim_details(), feeds.members(),
                                          feeds.dependents(), AS_OF)
 
 
 def approx_active_members_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct members with a claim or a movement in each month (HyperLogLog++)."""
     feeds = Feeds(spark, data_dir)
     return approx.active_members_per_month(feeds.claims(), feeds.transactions())
 
 
 def approx_spend_quantiles_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of per-claim patient spend per patient age."""
     feeds = Feeds(spark, data_dir)
     return approx.spend_quantiles_by_age(feeds.claims(), feeds.members(), feeds.dependents(), AS_OF)
