@@ -41,13 +41,35 @@ FEED_DATES = {"members": ["effective_date"],
 FEED_MONEY = {"claims": ["repriced_amount", "patient_amount"], "transactions": ["amount"]}
 
 
+_SCHEMAS: dict[tuple, StructType] = {}
+
+
 def feed_path(data_dir: str, feed: str) -> str:
     return f"{data_dir.rstrip('/')}/{feed}.parquet"
 
 
+def _status(spark: SparkSession, path: str) -> tuple[int, int]:
+    """(modification time, total bytes) of a file or folder."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    st = fs.getFileStatus(p)
+    size = st.getLen() if st.isFile() else fs.getContentSummary(p).getLength()
+    return st.getModificationTime(), size
+
+
 def load_raw(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
-    """A feed table as stored, columns in feed order."""
-    return spark.read.parquet(feed_path(data_dir, feed)).select(*FEED_COLUMNS[feed])
+    """A feed table as stored, columns in feed order.
+
+    The stored schema is read once per file version and reused, so repeated
+    reads start no schema job.
+    """
+    path = feed_path(data_dir, feed)
+    mtime, size = _status(spark, path)
+    key = (path, mtime, size)
+    if key not in _SCHEMAS:
+        _SCHEMAS[key] = spark.read.parquet(path).schema
+    return spark.read.schema(_SCHEMAS[key]).parquet(path).select(*FEED_COLUMNS[feed])
 
 
 def load_csv(spark: SparkSession, path: str, feed: str) -> DataFrame:
