@@ -20,7 +20,8 @@ VERSION_PREFIX = "v-"
 COMMIT_MARKER = "_SUCCESS"
 
 
-def _fs(spark: SparkSession, path: str):
+def filesystem(spark: SparkSession, path: str):
+    """The Hadoop file system holding ``path``, the path object and the JVM view."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
@@ -28,7 +29,7 @@ def _fs(spark: SparkSession, path: str):
 
 def committed_versions(spark: SparkSession, base: str) -> list[str]:
     """Committed version folders under ``base``, oldest first."""
-    fs, p, jvm = _fs(spark, base)
+    fs, p, jvm = filesystem(spark, base)
     if not fs.exists(p):
         return []
     out = []
@@ -52,7 +53,7 @@ def new_version(base: str) -> str:
 
 def mark_committed(spark: SparkSession, path: str) -> None:
     """Commit a version folder written by something other than a DataFrame writer."""
-    fs, _, jvm = _fs(spark, path)
+    fs, _, jvm = filesystem(spark, path)
     fs.create(jvm.org.apache.hadoop.fs.Path(path, COMMIT_MARKER), False).close()
 
 
