@@ -83,3 +83,10 @@ def test_read_lines_numbers_each_file(spark, tmp_path):
         F.element_at(F.split("file_name", "/"), -1).alias("f"), "line_no", "line").collect()
     assert sorted((r.f, r.line_no, r.line) for r in got) == sorted(
         [("a.csv", i, f"a.csv,{i}") for i in range(1, 6)] + [("b.csv", i, f"b.csv,{i}") for i in range(1, 4)])
+
+
+def test_command_line_lists_every_job(capsys):
+    from hsaflow.__main__ import available_jobs, main
+    assert main(["--list"]) == 0
+    listed = capsys.readouterr().out.splitlines()
+    assert len(listed) == len(available_jobs()) >= 70
