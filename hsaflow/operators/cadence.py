@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from hsaflow.functions.dates import age_at, ntz_literal, tenure_months
 from hsaflow.operators.aggregates import DEPOSIT_CATEGORIES
-from hsaflow.operators.ranking import expand_counts, positions_by_day
+from hsaflow.operators.ranking import expand_counts, positions_by_day, with_day
 
 
 
@@ -55,14 +55,19 @@ def deposits(transactions: DataFrame, year: int | None = 2013) -> DataFrame:
 
 
 def _groups(deps: DataFrame, keys: list[str]) -> DataFrame:
-    return deps.groupBy(*keys, "payment_date", "category", "amount").agg(F.count(F.lit(1)).alias("_n"))
+    counted = deps.groupBy(*keys, "payment_date", "category", "amount").agg(F.count(F.lit(1)).alias("_n"))
+    return with_day(counted, "payment_date")
 
 
-def gap_stats(deps: DataFrame, keys: list[str] = ("member_id",)) -> DataFrame:
-    """Per ``keys``: deposits, gap_sum, avg_gap_days and std_dev, from per-day aggregates."""
+def gap_stats(groups: DataFrame, keys: list[str] = ("member_id",)) -> DataFrame:
+    """Per ``keys``: deposits, gap_sum, avg_gap_days and std_dev, from per-day aggregates.
+
+    ``groups`` are counted deposits (one row per distinct deposit with its
+    count in ``_n``), the same aggregate the positions are built from, so
+    the feed is scanned once for both.
+    """
     keys = list(keys)
-    days = (deps.groupBy(*keys, F.to_date("payment_date").alias("_day"))
-            .agg(F.count(F.lit(1)).alias("_day_n")))
+    days = groups.groupBy(*keys, "_day").agg(F.sum("_n").alias("_day_n"))
     step = F.datediff("_day", F.lag("_day").over(Window.partitionBy(*keys).orderBy("_day")))
     days = days.withColumn("_step", step.cast("bigint"))
     per = days.groupBy(*keys).agg(
@@ -79,9 +84,9 @@ def gap_stats(deps: DataFrame, keys: list[str] = ("member_id",)) -> DataFrame:
                       F.sqrt(F.floor(spread / F.col("deposits"))).cast("double").alias("std_dev"))
 
 
-def _placed(deps: DataFrame, keys: list[str]) -> DataFrame:
+def _placed(groups: DataFrame, keys: list[str]) -> DataFrame:
     """Counted deposit groups with their position offset and the gap of their first row."""
-    placed = positions_by_day(_groups(deps, keys), keys, "payment_date", deposit_order())
+    placed = positions_by_day(groups, keys, "payment_date", deposit_order())
     lead_gap = F.when(F.col("_day_rank") == 1, F.lit(0)).otherwise(F.datediff("_day", "_prev_day"))
     return placed.withColumn("_lead_gap", F.when(F.col("_first_in_day"), lead_gap).otherwise(F.lit(0)))
 
@@ -94,16 +99,18 @@ def _expand(placed: DataFrame) -> DataFrame:
 
 def deposit_gaps(transactions: DataFrame, year: int = 2013) -> DataFrame:
     """Every contribution of ``year`` with its position and the days since the previous one."""
-    rows = _expand(_placed(deposits(transactions, year), ["member_id"]))
+    rows = _expand(_placed(_groups(deposits(transactions, year), ["member_id"]), ["member_id"]))
     return rows.select("member_id", "seq", "payment_date", "category", "amount", "gap_days")
 
 
 def mean_gap(transactions: DataFrame, year: int = 2013) -> DataFrame:
-    return gap_stats(deposits(transactions, year)).select("member_id", "deposits", "gap_sum", "avg_gap_days")
+    groups = _groups(deposits(transactions, year), ["member_id"])
+    return gap_stats(groups).select("member_id", "deposits", "gap_sum", "avg_gap_days")
 
 
 def gap_std_dev(transactions: DataFrame, year: int = 2013) -> DataFrame:
-    return gap_stats(deposits(transactions, year)).select("member_id", "avg_gap_days", "std_dev")
+    groups = _groups(deposits(transactions, year), ["member_id"])
+    return gap_stats(groups).select("member_id", "avg_gap_days", "std_dev")
 
 
 def deposit_label(gap: str = "gap_days", std: str = "std_dev") -> F.Column:
@@ -111,8 +118,8 @@ def deposit_label(gap: str = "gap_days", std: str = "std_dev") -> F.Column:
 
 
 def deposit_flag(transactions: DataFrame, year: int = 2013) -> DataFrame:
-    deps = deposits(transactions, year)
-    placed = _placed(deps, ["member_id"]).join(gap_stats(deps), "member_id")
+    groups = _groups(deposits(transactions, year), ["member_id"])
+    placed = _placed(groups, ["member_id"]).join(gap_stats(groups), "member_id")
     rows = _expand(placed)
     return rows.select("member_id", "seq", "gap_days", "std_dev", deposit_label().alias("deposit"))
 
@@ -169,8 +176,8 @@ def cadence_features(transactions: DataFrame, members: DataFrame, dependents: Da
     rows, so the join shuffles groups, not deposits.
     """
     keys = ["member_id"] if year is not None else ["member_id", "year"]
-    deps = deposits(transactions, year)
-    placed = (_placed(deps, keys).join(gap_stats(deps, keys), keys)
+    groups = _groups(deposits(transactions, year), keys)
+    placed = (_placed(groups, keys).join(gap_stats(groups, keys), keys)
               .join(member_profile(members, dependents, as_of, january_start), "member_id"))
     rows = _expand(placed).withColumn("deposit", deposit_label())
     cols = FEATURE_COLUMNS if year is not None else ["year", *FEATURE_COLUMNS]

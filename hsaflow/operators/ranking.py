@@ -54,6 +54,17 @@ def expand_counts(groups: DataFrame, count_col: str, index_col: str, chunk: int
     return small.unionByName(big)
 
 
+def with_day(groups: DataFrame, ts: str) -> DataFrame:
+    """Counted groups with their ``_day`` (date of ``ts``), rows without a day removed.
+
+    Every consumer of the groups should start from this one relation: joins
+    on the day let the optimizer add a not-null test on it, and when all
+    branches already carry that test their plans stay identical, so Spark
+    computes the shared groups (and scans the feed) once.
+    """
+    return groups.withColumn("_day", F.to_date(ts)).where(F.col("_day").isNotNull())
+
+
 def positions_by_day(groups: DataFrame, keys: list[str], ts: str, order: list[Column],
                      count_col: str = "_n") -> DataFrame:
     """Add ``_before`` (rows of the same ``keys`` earlier in order) and ``_first_in_day`` to counted groups.
@@ -65,7 +76,7 @@ def positions_by_day(groups: DataFrame, keys: list[str], ts: str, order: list[Co
     earliest timestamp). Windows over whole partitions run over the per-day
     table only.
     """
-    g = groups.withColumn("_day", F.to_date(ts))
+    g = groups if "_day" in groups.columns else with_day(groups, ts)
     days = g.groupBy(*keys, "_day").agg(F.sum(count_col).alias("_day_n"), F.min(ts).alias("_day_min"))
     by_day = Window.partitionBy(*keys).orderBy("_day")
     days = days.select(
@@ -92,7 +103,8 @@ def member_timeline(transactions: DataFrame) -> DataFrame:
     positions.
     """
     rows = transactions.where(F.col("payment_date").isNotNull())
-    groups = rows.groupBy("member_id", "payment_date", "category", "amount").agg(F.count(F.lit(1)).alias("_n"))
+    groups = with_day(rows.groupBy("member_id", "payment_date", "category", "amount")
+                      .agg(F.count(F.lit(1)).alias("_n")), "payment_date")
     order = [F.col("payment_date").asc(), F.col("category").asc_nulls_first(),
              F.col("amount").asc_nulls_first()]
     placed = positions_by_day(groups, ["member_id"], "payment_date", order)
