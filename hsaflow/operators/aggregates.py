@@ -149,6 +149,26 @@ def running_balance(distinct_movements: DataFrame) -> DataFrame:
                           _double(F.sum("_net").over(w)).alias("balance"))
 
 
+def negative_balance_months(balances: DataFrame) -> DataFrame:
+    """Months in which a member's month-end balance (from :func:`running_balance`) is below zero."""
+    return (balances.where(F.col("balance") < 0)
+            .select("member_id", "month", "balance", (-F.col("balance")).alias("shortfall")))
+
+
+def processing_within(claims: DataFrame, days: int = 30) -> DataFrame:
+    """Per claim type and month of receipt: claim versions and the share processed within ``days`` days.
+
+    Only versions with both dates parsed count; the share is on the calendar
+    days between receipt and processing.
+    """
+    from hsaflow.functions.dates import days_between
+    timed = claims.where(F.col("date_received").isNotNull() & F.col("date_processed").isNotNull())
+    on_time = (days_between("date_received", "date_processed") <= days).cast("int")
+    return (timed.groupBy("claim_type", month_key("date_received").alias("month"))
+            .agg(F.count(F.lit(1)).alias("versions"), F.sum(on_time).cast("bigint").alias("on_time"))
+            .withColumn("on_time_share", F.col("on_time") / F.col("versions")))
+
+
 def claim_processing_days(claims: DataFrame) -> DataFrame:
     """Days from service end to receipt, and from receipt to processing, per claim row."""
     from hsaflow.functions.dates import days_between

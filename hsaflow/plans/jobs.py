@@ -276,6 +276,17 @@ def running_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return aggregates.running_balance(dedup.distinct_transactions(Feeds(spark, data_dir).transactions()))
 
 
+def negative_balance_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members' months with a negative month-end balance, and the shortfall."""
+    movements = dedup.distinct_transactions(Feeds(spark, data_dir).transactions())
+    return aggregates.negative_balance_months(aggregates.running_balance(movements))
+
+
+def claims_processed_within_30_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Claim versions per type and month of receipt, and the share processed within 30 days."""
+    return aggregates.processing_within(Feeds(spark, data_dir).claims(), 30)
+
+
 def top_claim_types_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten commonest claim types per patient age, each claim and person counted once."""
     feeds = Feeds(spark, data_dir)

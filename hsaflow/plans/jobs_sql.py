@@ -293,6 +293,20 @@ RUNNING_BALANCE_SQL = with_typed(f""", m AS (SELECT member_id, {month('payment_d
 SELECT member_id, month, CAST(net AS DOUBLE) AS net_flow,
     CAST(sum(net) OVER (PARTITION BY member_id ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
         AS DOUBLE) AS balance FROM m""", "t_tx")
+NEGATIVE_BALANCE_MONTHS_SQL = with_typed(f""", m AS (SELECT member_id, {month('payment_date')} AS month, sum(amount) AS net
+        FROM (SELECT DISTINCT member_id, amount, category, payment_date FROM t_tx)
+        WHERE payment_date IS NOT NULL AND amount IS NOT NULL GROUP BY ALL),
+    b AS (SELECT member_id, month, sum(net) OVER (PARTITION BY member_id ORDER BY month
+        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS balance FROM m)
+SELECT member_id, month, CAST(balance AS DOUBLE) AS balance, CAST(-balance AS DOUBLE) AS shortfall
+FROM b WHERE balance < 0""", "t_tx")
+CLAIMS_PROCESSED_WITHIN_30_DAYS_SQL = with_typed(f"""SELECT claim_type, {month('date_received')} AS month,
+    count(*) AS versions,
+    CAST(count(*) FILTER (WHERE date_diff('day', CAST(date_received AS DATE), CAST(date_processed AS DATE)) <= 30)
+        AS BIGINT) AS on_time,
+    count(*) FILTER (WHERE date_diff('day', CAST(date_received AS DATE), CAST(date_processed AS DATE)) <= 30)
+        / count(*) AS on_time_share
+FROM t_claims WHERE date_received IS NOT NULL AND date_processed IS NOT NULL GROUP BY ALL""", "t_claims")
 TOP_CLAIM_TYPES_BY_AGE_SQL = with_typed(f""", p AS (SELECT DISTINCT c.claim_id, c.member_id, c.dependent_id,
         {_age('h.dependent_birth_year')} AS age, c.claim_type
         FROM t_claims c JOIN hh h ON c.member_id = h.member_id AND c.dependent_id = h.dependent_id),
