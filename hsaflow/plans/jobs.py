@@ -35,9 +35,16 @@ CADENCE_YEAR = 2013
 INCREMENTAL_CUTOFF = dt.datetime(2014, 1, 1)
 
 
+# Version of the stored layout of job outputs (keyed tables, change logs,
+# streaming checkpoints). Raised whenever a stored format changes, so a job
+# never resumes or merges into state written in an older layout.
+OUTPUT_LAYOUT = 3
+
+
 def output_dir(spark: SparkSession, job: str, data_dir: str) -> str:
-    """Stable output folder of ``job`` for one input folder."""
-    return f"{job_dir(spark, job)}/{hashlib.sha1(data_dir.encode()).hexdigest()[:12]}"
+    """Stable output folder of ``job`` for one input folder and output layout."""
+    digest = hashlib.sha1(data_dir.encode()).hexdigest()[:12]
+    return f"{job_dir(spark, job)}/{digest}-layout{OUTPUT_LAYOUT}"
 
 
 # Typed reads ------------------------------------------------------------------------------------
