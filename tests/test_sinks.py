@@ -80,3 +80,25 @@ def test_features_by_member_round_trip(spark, small_dir, tmp_path):
     assert Counter(back.drop("member").collect()) == Counter(features.collect())
     assert back.where(F.col("member") != F.col("member_id")).count() == 0
     assert sum(r.rows for r in counts.collect()) == features.count()
+
+
+def test_reload_writes_identical_tables(spark, odd_dir, tmp_path):
+    from hsaflow.sinks.snapshots import committed_versions
+    from hsaflow.sources.feeds import Feeds
+    base = str(tmp_path / "warehouse")
+    first = sorted(tuple(r) for r in runs.load_warehouse(Feeds(spark, odd_dir), base).collect())
+    second = sorted(tuple(r) for r in runs.load_warehouse(Feeds(spark, odd_dir), base).collect())
+    assert first == second
+    for table in ("member", "claims", "transactions"):
+        old, new = committed_versions(spark, f"{base}/{table}")[-2:]
+        a = Counter(tuple(r) for r in spark.read.parquet(old).collect())
+        b = Counter(tuple(r) for r in spark.read.parquet(new).collect())
+        assert a == b
+
+
+def test_report_run_fails_when_one_report_cannot_be_written(spark, tmp_path):
+    good = spark.createDataFrame([("a", 1)], "s string, n int")
+    bad = spark.createDataFrame([("a,b", 1)], "s string, n int")
+    with pytest.raises(Exception):
+        runs.write_reports(spark, {"good": good, "bad": bad}, str(tmp_path / "reports")).collect()
+    assert committed_versions(spark, str(tmp_path / "reports" / "bad")) == []
