@@ -90,3 +90,18 @@ def test_command_line_lists_every_job(capsys):
     assert main(["--list"]) == 0
     listed = capsys.readouterr().out.splitlines()
     assert len(listed) == len(available_jobs()) >= 70
+
+
+def test_read_lines_numbers_across_file_blocks(spark, tmp_path):
+    lines = [f"{i},{'x' * (i % 37)}" for i in range(1, 3001)]
+    (tmp_path / "big.csv").write_text("\n".join(lines) + "\n")
+    (tmp_path / "small.csv").write_text("a\nb\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+        df = raw_lines.read_lines(spark, str(tmp_path))
+        assert df.select("file_name").distinct().count() == 2
+        got = sorted((r.line_no, r.line) for r in df.collect() if r.file_name.endswith("big.csv"))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert got == [(i, line) for i, line in enumerate(lines, start=1)]
