@@ -37,3 +37,22 @@ def test_filters_reach_the_scan(spark, small_dir):
     assert "PushedFilters: [IsNotNull(member_id)]" in plan
     plan = jobs.monthly_patient_spend(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<claim_id:bigint,member_id:bigint,service_start:string,patient_amount:string>" in plan
+
+
+def test_broadcasts_only_from_measured_sizes():
+    from hsaflow.session import BROADCAST_LIMIT_BYTES, scaled_settings
+    conf = scaled_settings(8)
+    assert conf["spark.sql.autoBroadcastJoinThreshold"] == "-1"
+    assert conf["spark.sql.adaptive.autoBroadcastJoinThreshold"] == str(BROADCAST_LIMIT_BYTES)
+    assert conf["spark.sql.adaptive.enabled"] == "true" and conf["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_no_broadcast_before_sizes_are_measured(spark, small_dir):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        plan = jobs.patient_claims(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    initial = plan.split("== Initial Plan ==")[-1]
+    assert "BroadcastHashJoin" not in initial and "SortMergeJoin" in initial
