@@ -294,6 +294,11 @@ def claims_processed_within_30_days(spark: SparkSession, data_dir: str) -> DataF
     return aggregates.processing_within(Feeds(spark, data_dir).claims(), 30)
 
 
+def top_patient_spend_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten patients with the highest patient spend per year of service."""
+    return reports.top_patient_spend_by_year(Feeds(spark, data_dir).claims())
+
+
 def top_claim_types_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten commonest claim types per patient age, each claim and person counted once."""
     feeds = Feeds(spark, data_dir)

@@ -307,6 +307,13 @@ CLAIMS_PROCESSED_WITHIN_30_DAYS_SQL = with_typed(f"""SELECT claim_type, {month('
     count(*) FILTER (WHERE date_diff('day', CAST(date_received AS DATE), CAST(date_processed AS DATE)) <= 30)
         / count(*) AS on_time_share
 FROM t_claims WHERE date_received IS NOT NULL AND date_processed IS NOT NULL GROUP BY ALL""", "t_claims")
+TOP_PATIENT_SPEND_BY_YEAR_SQL = with_typed(""", s AS (SELECT CAST(year(service_start) AS INTEGER) AS year, member_id,
+        dependent_id, sum(patient_amount) AS spend, count(*) AS claims FROM t_claims
+        WHERE service_start IS NOT NULL AND member_id IS NOT NULL GROUP BY ALL),
+    r AS (SELECT *, row_number() OVER (PARTITION BY year ORDER BY spend DESC, member_id ASC,
+        dependent_id ASC NULLS LAST) AS rn FROM s WHERE spend IS NOT NULL)
+SELECT year, member_id, dependent_id, CAST(spend AS DOUBLE) AS patient_spend, claims FROM r WHERE rn <= 10""",
+                                           "t_claims")
 TOP_CLAIM_TYPES_BY_AGE_SQL = with_typed(f""", p AS (SELECT DISTINCT c.claim_id, c.member_id, c.dependent_id,
         {_age('h.dependent_birth_year')} AS age, c.claim_type
         FROM t_claims c JOIN hh h ON c.member_id = h.member_id AND c.dependent_id = h.dependent_id),
