@@ -16,6 +16,7 @@ import sys
 
 
 def available_jobs() -> dict:
+    """Every job taking (spark, data_dir), by name."""
     from hsaflow.plans import jobs, model
     from hsaflow.streaming import jobs as streaming_jobs
     found = {}
@@ -28,6 +29,7 @@ def available_jobs() -> dict:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line and list or run a job."""
     parser = argparse.ArgumentParser(prog="python -m hsaflow", description=__doc__.split("\n\n")[0])
     parser.add_argument("job", nargs="?")
     parser.add_argument("data_dir", nargs="?")

@@ -108,6 +108,7 @@ def increase_flag(totals: DataFrame, value: str) -> F.Column:
 
 
 def yearly_increase_flag(totals: DataFrame) -> DataFrame:
+    """Yearly totals with their rise flag (see :func:`increase_flag`)."""
     return totals.select("member_id", "year", "total", increase_flag(totals, "total").alias("is_maxed"))
 
 

@@ -104,20 +104,24 @@ def deposit_gaps(transactions: DataFrame, year: int = 2013) -> DataFrame:
 
 
 def mean_gap(transactions: DataFrame, year: int = 2013) -> DataFrame:
+    """Per member: deposits of the year, the sum of their gaps and the integer mean gap."""
     groups = _groups(deposits(transactions, year), ["member_id"])
     return gap_stats(groups).select("member_id", "deposits", "gap_sum", "avg_gap_days")
 
 
 def gap_std_dev(transactions: DataFrame, year: int = 2013) -> DataFrame:
+    """Per member: the integer mean gap and the spread of the gaps around it."""
     groups = _groups(deposits(transactions, year), ["member_id"])
     return gap_stats(groups).select("member_id", "avg_gap_days", "std_dev")
 
 
 def deposit_label(gap: str = "gap_days", std: str = "std_dev") -> F.Column:
+    """'Y' when the gap is at most the member's spread, else 'N'."""
     return F.when(F.col(gap) <= F.col(std), "Y").otherwise("N")
 
 
 def deposit_flag(transactions: DataFrame, year: int = 2013) -> DataFrame:
+    """Every deposit of the year with its position, gap, the member's spread and its label."""
     groups = _groups(deposits(transactions, year), ["member_id"])
     placed = _placed(groups, ["member_id"]).join(gap_stats(groups), "member_id")
     rows = _expand(placed)

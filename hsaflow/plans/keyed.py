@@ -40,6 +40,7 @@ TS_TEXT = "yyyy-MM-dd HH:mm:ss.SSS"
 
 
 def null_key(keys: list[str]) -> F.Column:
+    """True when any of the key columns is null."""
     out = F.lit(False)
     for k in keys:
         out = out | F.col(k).isNull()
@@ -68,10 +69,12 @@ def member_table_input(members: DataFrame, dependents: DataFrame) -> DataFrame:
 
 
 def collapse_member(pairs: DataFrame, weight: F.Column | None = None) -> DataFrame:
+    """One member-table row per (member, person), optionally counting the input rows kept."""
     return _collapse(pairs, MEMBER_KEY, MEMBER_VALUES, weight)
 
 
 def load_member_table(members: DataFrame, dependents: DataFrame) -> DataFrame:
+    """The keyed member table from typed members and dependents."""
     return collapse_member(member_table_input(members, dependents).where(~F.col("_rejected")))
 
 
@@ -97,10 +100,12 @@ def collapse_claims(rows: DataFrame, weight: F.Column | None = None) -> DataFram
 
 
 def load_claims_table(claims: DataFrame, details: DataFrame) -> DataFrame:
+    """The keyed claims table from typed claims and procedure lines."""
     return collapse_claims(claims_table_input(claims, details).where(~F.col("_rejected")))
 
 
 def transactions_table_input(transactions: DataFrame) -> DataFrame:
+    """Typed movements with a ``_rejected`` flag for a null key part."""
     return transactions.withColumn("_rejected", null_key(TRANSACTIONS_KEY))
 
 
@@ -112,6 +117,7 @@ def collapse_transactions(rows: DataFrame, weight: F.Column | None = None) -> Da
 
 
 def load_transactions_table(transactions: DataFrame) -> DataFrame:
+    """The keyed transactions table from typed movements."""
     return collapse_transactions(transactions_table_input(transactions).where(~F.col("_rejected")))
 
 

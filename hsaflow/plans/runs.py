@@ -60,16 +60,19 @@ def load_table(spark: SparkSession, target: str, inp: DataFrame, weight: F.Colum
 
 
 def load_member(feeds: Feeds, out_base: str) -> DataFrame:
+    """Write the keyed member table and its rejects; one summary row."""
     inp = keyed.member_table_input(feeds.members(), feeds.dependents())
     return load_table(feeds.spark, "member", inp, F.lit(1), keyed.collapse_member, out_base)
 
 
 def load_claims(feeds: Feeds, out_base: str) -> DataFrame:
+    """Write the keyed claims table and its rejects; one summary row."""
     inp = keyed.claims_table_input(feeds.claims(), feeds.claim_details())
     return load_table(feeds.spark, "claims", inp, F.col("_lines"), keyed.collapse_claims, out_base)
 
 
 def load_transactions(feeds: Feeds, out_base: str) -> DataFrame:
+    """Write the keyed transactions table and its rejects; one summary row."""
     inp = keyed.transactions_table_input(feeds.transactions())
     return load_table(feeds.spark, "transactions", inp, F.lit(1), keyed.collapse_transactions, out_base)
 

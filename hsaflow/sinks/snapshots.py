@@ -42,11 +42,13 @@ def committed_versions(spark: SparkSession, base: str) -> list[str]:
 
 
 def current_version(spark: SparkSession, base: str) -> str | None:
+    """The newest committed version folder under ``base``, or None."""
     versions = committed_versions(spark, base)
     return versions[-1] if versions else None
 
 
 def new_version(base: str) -> str:
+    """A fresh version folder name under ``base``, sorting after earlier ones."""
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     return f"{base.rstrip('/')}/{VERSION_PREFIX}{stamp}-{uuid.uuid4().hex[:8]}"
 

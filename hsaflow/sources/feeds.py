@@ -45,6 +45,7 @@ _SCHEMAS: dict[tuple, StructType] = {}
 
 
 def feed_path(data_dir: str, feed: str) -> str:
+    """Path of a feed's Parquet file in a feed folder."""
     return f"{data_dir.rstrip('/')}/{feed}.parquet"
 
 
@@ -104,6 +105,7 @@ def _int(raw: DataFrame, c: str) -> Column:
 
 
 def type_members(raw: DataFrame) -> DataFrame:
+    """Typed members: trimmed text, parsed start date, rows without a member id dropped."""
     return (raw.select(
         _long(raw, "member_id").alias("member_id"),
         clean_text("state").alias("state"),
@@ -115,6 +117,7 @@ def type_members(raw: DataFrame) -> DataFrame:
 
 
 def type_dependents(raw: DataFrame) -> DataFrame:
+    """Typed dependents: integer person ids, trimmed text, rows without a member id dropped."""
     return (raw.select(
         _long(raw, "member_id").alias("member_id"),
         parse_person_id("dependent_id").alias("dependent_id"),
@@ -131,6 +134,7 @@ def _received_at(raw: DataFrame) -> Column:
 
 
 def type_claims(raw: DataFrame) -> DataFrame:
+    """Typed claims: person ids, dates and amounts parsed, rows without a claim id dropped."""
     return (raw.select(
         _long(raw, "claim_id").alias("claim_id"),
         _long(raw, "member_id").alias("member_id"),
@@ -147,12 +151,14 @@ def type_claims(raw: DataFrame) -> DataFrame:
 
 
 def type_claim_details(raw: DataFrame) -> DataFrame:
+    """Typed procedure lines: trimmed codes, rows without a claim id dropped."""
     return (raw.select(_long(raw, "claim_id").alias("claim_id"),
                        clean_text("cpt_code").alias("cpt_code"))
             .where(F.col("claim_id").isNotNull()))
 
 
 def type_transactions(raw: DataFrame) -> DataFrame:
+    """Typed movements: amounts and dates parsed, rows without a member id dropped."""
     return (raw.select(
         _long(raw, "member_id").alias("member_id"),
         parse_money("amount").alias("amount"),
@@ -181,30 +187,38 @@ class Feeds:
         self.fmt = fmt
 
     def raw(self, feed: str) -> DataFrame:
+        """A feed as stored."""
         if self.fmt == "csv":
             return load_csv(self.spark, f"{self.data_dir.rstrip('/')}/{feed}", feed)
         return load_raw(self.spark, self.data_dir, feed)
 
     def typed(self, feed: str, observation: Observation | None = None) -> DataFrame:
+        """A feed typed by its reader, optionally counting rows and header rows."""
         raw = self.raw(feed)
         if observation is not None:
             raw = observe_headers(raw, feed, observation)
         return TYPERS[feed](raw)
 
     def members(self) -> DataFrame:
+        """Typed members."""
         return self.typed("members")
 
     def dependents(self) -> DataFrame:
+        """Typed dependents."""
         return self.typed("dependents")
 
     def claims(self) -> DataFrame:
+        """Typed claims."""
         return self.typed("claims")
 
     def claim_details(self) -> DataFrame:
+        """Typed procedure lines."""
         return self.typed("claim_details")
 
     def transactions(self) -> DataFrame:
+        """Typed movements."""
         return self.typed("transactions")
 
     def feed_lines(self) -> DataFrame:
+        """Raw loader lines (file_name, line_no, line)."""
         return self.spark.read.parquet(feed_path(self.data_dir, "feed_lines"))
