@@ -19,35 +19,40 @@ import heapq
 import json
 import sys
 import unicodedata
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import cache
-from itertools import chain
+from itertools import chain, count, islice
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from tokenizers.pre_tokenizers import ByteLevel
 
-from hsaflow.llm.text_arrays import column
+from hsaflow.llm.text_arrays import column, stretches
 
 # How byte-level vocabularies of this family split text before merging: contractions, letters, numbers, other
 # characters, each with a leading space, and white space.
-SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-# Words remembered by a task before it starts afresh, and the longest kind remembered.
-REMEMBERED = 500_000
-LONGEST_REMEMBERED = 64
+SPLIT = regex.compile(r"'(?:[stmd]|re|ve|ll)| ?(?:\p{L}+|\p{N}+|[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+")
+# Below this character, all versions of Unicode agree on letters and numbers.
+UNSETTLED = regex.compile("[\u0558-\U0010FFFF]")
+# Tokens of known words that a task keeps before it starts afresh.
+REMEMBERED = 3_000_000
 
 
 class Vocabulary(NamedTuple):
-    """Token bytes by id, id of each single byte, merges as {(left, right): (rank, merged)}, and whole-text tokens."""
+    """A byte-level BPE vocabulary; merges are in rank order, and their pairs are also kept sorted for lookup."""
 
-    tokens: list[bytes]
-    bytes_: list[int]
-    merges: dict[tuple[int, int], tuple[int, int]]
-    added: dict[str, int]
+    tokens: list[bytes]      # by id
+    single: np.ndarray       # id of each single byte
+    merges: np.ndarray       # left, right and merged id, by rank
+    pairs: np.ndarray        # sorted pairs as one number each
+    ranks: np.ndarray        # rank of each sorted pair
+    added: dict[str, int]    # strings that are one token wherever they stand
 
 
 def printed_bytes() -> dict[str, int]:
@@ -70,51 +75,66 @@ def read_vocabulary(path: str) -> Vocabulary:
     for token, at in added.items():
         tokens[at] = token.encode()
     merges = {}
-    for rank, pair in enumerate(model["merges"]):
+    for pair in model["merges"]:
         left, right = pair.split(" ") if isinstance(pair, str) else pair
-        merges.setdefault((ids[left], ids[right]), (rank, ids[left + right]))
+        merges.setdefault((ids[left], ids[right]), ids[left + right])
+    table = np.array([(*pair, merged) for pair, merged in merges.items()], np.int64).reshape(-1, 3)
+    pairs = (table[:, 0] << 32) | table[:, 1]
     single = {code: ids[shown] for shown, code in codes.items()}
-    return Vocabulary(tokens, [single[b] for b in range(256)], merges, added)
-
-
-def encode_words(words: list[bytes], vocabulary: Vocabulary) -> list[tuple[int, ...]]:
-    """Token ids of each word, all words merged together through one pair index."""
-    symbols = [vocabulary.bytes_[b] for b in chain.from_iterable(words)]
-    ends = np.cumsum([len(w) for w in words]).tolist()
-    after, before = list(range(1, len(symbols) + 1)), list(range(-1, len(symbols) - 1))
-    for end in ends:  # words are separate chains
-        after[end - 1] = -1
-        if end < len(symbols):
-            before[end] = -1
-    merges, places, active = vocabulary.merges, {}, []
-
-    def add(left: int, right: int) -> None:
-        pair = (symbols[left], symbols[right])
-        known = places.get(pair)
-        if known is not None:
-            known.append(left)
-        elif pair in merges:
-            places[pair] = [left]
-            heapq.heappush(active, (merges[pair], pair))
-
-    for left, right in enumerate(after):
-        if right >= 0:
-            add(left, right)
+    return Vocabulary(tokens, np.array([single[b] for b in range(256)]), table, np.sort(pairs), np.argsort(pairs), added)
+
+
+def encode_words(words: list[bytes], vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
+    """Token ids of all words one after the other, and each word's boundaries among them.
+
+    The words are merged together. `places` is the pair index: by rank, where in
+    the words each pair stands that the vocabulary can merge.
+    """
+    ends = np.cumsum([0, *map(len, words)])
+    symbol = vocabulary.single[np.frombuffer(b"".join(words), np.uint8)]
+    after, before = np.arange(1, len(symbol) + 1), np.arange(-1, len(symbol) - 1)
+    filled = np.flatnonzero(np.diff(ends))
+    after[ends[1:][filled] - 1] = before[ends[:-1][filled]] = -1  # words are separate chains
+    places, active = defaultdict(list), []
+
+    def add(left: np.ndarray) -> None:
+        """File the pairs that start at these places under their ranks."""
+        left = left[left >= 0]
+        left = left[after[left] >= 0]
+        pair = (symbol[left] << 32) | symbol[after[left]]
+        at = np.minimum(np.searchsorted(vocabulary.pairs, pair), len(vocabulary.pairs) - 1)
+        known = vocabulary.pairs[at] == pair
+        rank, left = vocabulary.ranks[at[known]], left[known]
+        order = np.argsort(rank, kind="stable")
+        rank, left = rank[order], left[order]
+        cuts = np.flatnonzero(np.diff(rank, prepend=-1)).tolist()
+        for number, a, b in zip(rank[cuts].tolist(), cuts, [*cuts[1:], len(left)]):
+            if number not in places:
+                heapq.heappush(active, number)
+            places[number].append(left[a:b])
+
+    if len(vocabulary.pairs):
+        add(np.arange(len(symbol)))
     while active:
-        (_, merged), pair = heapq.heappop(active)
-        for left in sorted(places.pop(pair)):
-            right = after[left]
-            if right < 0 or symbols[left] != pair[0] or symbols[right] != pair[1]:
-                continue  # an earlier merge used one of the two symbols
-            symbols[left], symbols[right] = merged, -1
-            after[left] = following = after[right]
-            after[right] = -1
-            if following >= 0:
-                before[following] = left
-                add(left, following)
-            if before[left] >= 0:
-                add(before[left], left)
-    return [tuple(s for s in symbols[a:b] if s >= 0) for a, b in zip([0, *ends], ends)]
+        rank = heapq.heappop(active)
+        first, second, merged = vocabulary.merges[rank]
+        left = np.unique(np.concatenate(places.pop(rank)))
+        right = after[left]
+        fits = (right >= 0) & (symbol[left] == first) & (symbol[right] == second)  # else an earlier merge took a part
+        left, right = left[fits], right[fits]
+        if first == second:  # in a run of one symbol every second pair is merged, from the left
+            free, taken = np.ones(len(left), bool), -1
+            for i, (a, b) in enumerate(zip(left.tolist(), right.tolist())):
+                free[i] = a != taken
+                taken = b if free[i] else -1
+            left, right = left[free], right[free]
+        following = after[right]
+        symbol[left], symbol[right] = merged, -1
+        after[left], after[right] = following, -1
+        inner = following >= 0
+        before[following[inner]] = left[inner]
+        add(np.concatenate([left, before[left]]))
+    return symbol[symbol >= 0], np.concatenate([[0], np.cumsum(symbol >= 0)])[ends]
 
 
 def encode(documents: DataFrame, vocabulary_path: str) -> DataFrame:
@@ -124,26 +144,29 @@ def encode(documents: DataFrame, vocabulary_path: str) -> DataFrame:
     schema = T.StructType([frame.schema["document"], T.StructField("ids", T.ArrayType(T.IntegerType(), False))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, known = shared.value, {}
+        vocabulary, numbers = shared.value, None
         added = regex.compile("(" + "|".join(map(regex.escape, sorted(vocabulary.added, key=len, reverse=True))) + ")") \
             if vocabulary.added else None
         for batch in batches:
-            for first in range(0, batch.num_rows, 500):
-                part = batch.slice(first, 500)
-                split = [_split(text or "", added) for text in pa.compute.struct_field(column(part, "document"), "text").to_pylist()]
-                if len(known) > REMEMBERED:
-                    known.clear()
-                new = list(set().union(*split) - known.keys())
-                known |= {word: (vocabulary.added[word],) for word in new if word in vocabulary.added}
-                new = [word for word in new if word not in vocabulary.added]
-                known |= zip(new, encode_words([w.encode() for w in new], vocabulary))
-                ids = [np.fromiter(chain.from_iterable(map(known.__getitem__, words)), np.int32) for words in split]
-                for word in new:
-                    if len(word) > LONGEST_REMEMBERED:
-                        del known[word]
-                ends = np.cumsum([0, *map(len, ids)])
-                lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids)))
-                yield pa.record_batch([column(part, "document"), lists], names=schema.names)
+            if numbers is None or len(tokens) > REMEMBERED:
+                numbers, tokens, starts = defaultdict(count().__next__), np.zeros(0, np.int32), np.zeros(1, np.int64)
+            texts, split = pc.struct_field(column(batch, "document"), "text"), []
+            for text in texts:  # each word gets a number when it first comes
+                split.append(np.fromiter(map(numbers.__getitem__, _split(text.as_py() or "", added)), np.int32))
+            new = list(islice(numbers, len(starts) - 1, None))
+            ids, bounds = encode_words([b"" if word in vocabulary.added else word.encode() for word in new], vocabulary)
+            whole = [i for i, word in enumerate(new) if word in vocabulary.added]
+            ids = np.insert(ids, bounds[whole], [vocabulary.added[new[i]] for i in whole]) if whole else ids
+            bounds = bounds + np.searchsorted(whole, np.arange(len(bounds)))
+            tokens, starts = np.concatenate([tokens, ids.astype(np.int32)]), np.concatenate([starts, starts[-1] + bounds[1:]])
+            for first in range(0, len(split), 1000):
+                part = split[first:first + 1000]
+                words = np.concatenate(part)
+                lengths = starts[words + 1] - starts[words]
+                of, step = stretches(lengths)
+                ends = np.concatenate([[0], np.cumsum(lengths)])[np.cumsum([0, *map(len, part)])]
+                lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(tokens[starts[words][of] + step]))
+                yield pa.record_batch([column(batch, "document").slice(first, len(part)), lists], names=schema.names)
     return frame.mapInArrow(run, schema)
 
 
@@ -162,7 +185,7 @@ def split_words(text: str) -> list[str]:
     Unicode gains letters over time. Texts with characters that are new to this
     Python go through the tokenizers library, whose classes are the measure.
     """
-    if text.isascii() or not _new_letters().search(text):
+    if text.isascii() or not UNSETTLED.search(text) or not _new_letters().search(text):
         return SPLIT.findall(text)
     return [text[a:b] for _, (a, b) in ByteLevel(add_prefix_space=False).pre_tokenize_str(text)]
 

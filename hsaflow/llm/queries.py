@@ -5,10 +5,15 @@ Texts are reported as digests, so that results stay small and comparable.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hsaflow.llm import suffix_repeats, word_repeats
+from hsaflow.llm import (byte_digest, license_scan, pair_bpe, passage_attention, simhash_groups, source_mix, suffix_repeats,
+                         toxic_terms, word_repeats)
+from hsaflow.llm import quality_rules as rules
+from hsaflow.llm.labelled import held_out
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,3 +32,59 @@ def byte_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes removed from each document because a 100-byte string over them occurs earlier in the corpus."""
     cut = suffix_repeats.remove_repeated_bytes(documents(spark, data_dir), length=100)
     return cut.select("document.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and digest of each document's BPE tokens, and a digest of the text they decode to.
+
+    The vocabulary ``byte_bpe_50k.json`` is read from the folder that TOKENIZER_DIR names.
+    """
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    decoded = pair_bpe.decode(pair_bpe.encode(documents(spark, data_dir), vocabulary), vocabulary)
+    return decoded.select("document.doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")).cast("binary"), 256).alias("ids_sha256"),
+                          F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash fingerprint over 4-word shingles and its group at 4 or fewer differing bits."""
+    return simhash_groups.group_documents(documents(spark, data_dir), shingle_words=4, bits=4)
+
+
+def source_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that a mix of one and a half times the corpus takes from each document, with its source's target."""
+    mixed = source_mix.mix(documents(spark, data_dir))
+    return mixed.select("document.doc_id", "size", "source_size", "target", (F.col("size") * F.col("times")).alias("taken"))
+
+
+def byte_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint beside that of an edited copy and of the next document."""
+    return byte_digest.edited_likeness(documents(spark, data_dir))
+
+
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counted properties of each document and whether it passes the quality rules."""
+    table = documents(spark, data_dir)
+    model = rules.fit(table, spark.read.parquet(f"{data_dir}/labels.parquet"))
+    return rules.judged(table, model).select("document.doc_id", *rules.COUNTS, "base_failed", "kept", "quality")
+
+
+def passage_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score from its passages; a fifth of the documents is held out from learning."""
+    table = documents(spark, data_dir)
+    net = passage_attention.fit(table, spark.read.parquet(f"{data_dir}/labels.parquet"))
+    return passage_attention.score_documents(table, net).select(
+        "document.doc_id", held_out(F.col("document.doc_id")).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity score from abusive terms; a fifth of the documents is held out from learning."""
+    table = documents(spark, data_dir)
+    model = toxic_terms.fit(table, spark.read.parquet(f"{data_dir}/labels.parquet"))
+    return toxic_terms.score_documents(table, model).select(
+        "document.doc_id", held_out(F.col("document.doc_id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License notices found in the documents, one row per document and license."""
+    return license_scan.find_notices(documents(spark, data_dir)).select("document.doc_id", "license", "first_word", "containment")

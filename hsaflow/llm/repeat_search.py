@@ -26,6 +26,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -83,7 +84,7 @@ def keyed(documents: DataFrame) -> DataFrame:
 
 def texts_of(batch: pa.RecordBatch) -> pa.Array:
     """The texts of a batch of keyed documents."""
-    return pa.compute.struct_field(column(batch, "document"), "text")
+    return pc.struct_field(column(batch, "document"), "text")
 
 
 def grouped_windows(bounds: np.ndarray, places: np.ndarray,
@@ -190,7 +191,7 @@ def whole_places(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Ta
     held, windows = [], 0
     for batch in batches:
         held.append(batch)
-        windows += pa.compute.sum(column(batch, "_windows")).as_py() or 0
+        windows += pc.sum(column(batch, "_windows")).as_py() or 0
         if windows < size:
             continue
         table = pa.Table.from_batches(held).combine_chunks()
@@ -199,7 +200,7 @@ def whole_places(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Ta
         if cut:
             yield table.slice(0, cut)
             held = table.slice(cut).to_batches()
-            windows = pa.compute.sum(table["_windows"].slice(cut)).as_py()
+            windows = pc.sum(table["_windows"].slice(cut)).as_py()
     if held:
         yield pa.Table.from_batches(held).combine_chunks()
 
