@@ -175,15 +175,21 @@ def _send(batches: Iterator[pa.RecordBatch], find: Finder, content: Callable, wi
                 owner, hot, start, number = owner[of], hot[of], start[of] + step, np.where(hot, 1, number)[of]
                 place = np.where(hot, hash_runs(found.codes, window)[start], place[of])
             pieces = content(data, found.codes, start, number)
-            row = order[first + owner]
-            here = list(zip(ids[row].tolist(), (start - found.bounds[owner]).tolist()))
-            place = place.view(np.int64).tolist()
-            for i, piece in enumerate(pieces):
-                if seen.setdefault((place[i], piece), here[i]) < here[i]:
-                    pieces[i], place[i] = b"", here[i][0]
-            yield pa.record_batch([pa.array(place, pa.int64()), pa.array(ids[row], pa.int64()),
-                                   pa.array(versions[row], pa.int32()), pa.array([h[1] for h in here], pa.int64()),
-                                   pa.array(number, pa.int32()), pa.array(pieces, pa.binary())], names=SENT.names)
+            row, begin = order[first + owner], start - found.bounds[owner]
+            here = list(zip(ids[row].tolist(), begin.tolist()))
+            place = place.view(np.int64).copy()
+            mark = np.zeros(len(pieces), bool)
+            for i, (at, piece) in enumerate(zip(place.tolist(), pieces)):
+                if seen.setdefault((at, piece), here[i]) < here[i]:
+                    pieces[i], mark[i] = b"", True
+            place[mark] = ids[row[mark]]
+            # Marks that follow each other in a document become one row.
+            new = np.ones(len(mark), bool)
+            new[1:] = ~(mark[1:] & mark[:-1] & (row[1:] == row[:-1]) & (begin[1:] == begin[:-1] + number[:-1]))
+            at = np.flatnonzero(new)
+            number = np.add.reduceat(number, at) if len(at) else number
+            yield pa.record_batch([pa.array(place[at]), pa.array(ids[row[at]]), pa.array(versions[row[at]], pa.int32()), pa.array(begin[at]),
+                                   pa.array(number, pa.int32()), pa.array([pieces[i] for i in at.tolist()], pa.binary())], names=SENT.names)
 
 
 def whole_places(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
