@@ -6,11 +6,12 @@ is enough to look at about one run in `window / 2` tokens: a window can only
 repeat where its chosen run does. The search goes in steps, each a Spark
 shuffle on a hash of token content:
 
-1. runs that occur only once in the corpus are dropped;
-2. the windows around the other runs are sent, with their content, to one place
+1. documents whose whole text stands in an earlier one are marked and leave the search;
+2. runs that occur only once in the corpus are dropped;
+3. the windows around the other runs are sent, with their content, to one place
    per run, and every window that also starts earlier (smaller document id, or
    same document and earlier start) is marked;
-3. the marked stretches go back to their documents.
+4. the marked stretches go back to their documents.
 
 A run that occurs very often would gather many different windows in one place.
 From `hot` occurrences on, its windows travel one by one under a hash of their
@@ -35,6 +36,7 @@ from hsaflow.llm.text_arrays import chunks, column, hash_runs, stretches
 
 HOT_RUN = 20_000
 LAST_ID = (1 << 63) - 1
+WHOLE = -1  # end of a mark that covers a whole text
 # Windows compared at once when rows of one place are worked through.
 WINDOWS_AT_ONCE = 1 << 19
 
@@ -82,6 +84,20 @@ def keyed(documents: DataFrame) -> DataFrame:
                             F.hash("text").alias("_version"))
 
 
+def without_copies(frame: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The keyed documents whose text is in no earlier one, and a mark over the whole text for the others.
+
+    However many copies a text has, the search then sees it once.
+    """
+    key = [F.bitwise_not("_text").alias("_text"), "_version", "_length"]
+    texts = frame.select("_id", F.xxhash64("document.text").alias("_text"), "_version", F.length("document.text").alias("_length"))
+    first = texts.groupBy("_text", "_version", "_length").agg(F.min("_id").alias("_first")).select(*key, "_first")
+    copies = (texts.select("_id", *key).join(first, ["_text", "_version", "_length"]).where("_first < _id")
+              .select("_id", "_version").distinct())
+    return (frame.join(copies, ["_id", "_version"], "left_anti"),
+            copies.select("_id", "_version", F.lit(0).cast("long").alias("_from"), F.lit(WHOLE).cast("long").alias("_to")))
+
+
 def texts_of(batch: pa.RecordBatch) -> pa.Array:
     """The texts of a batch of keyed documents."""
     return pc.struct_field(column(batch, "document"), "text")
@@ -269,12 +285,14 @@ def with_marks(frame: DataFrame, marked: DataFrame) -> DataFrame:
     return frame.join(marks, ["_id", "_version"], "left")
 
 
-def covered(marks: pa.Array, row: int, length: int) -> np.ndarray:
-    """Which of a document's `length` tokens its marked stretches cover."""
+def covered(marks: pa.Array, row: int, length: int, window: int) -> np.ndarray:
+    """Which of a document's `length` tokens its marks cover; a copy shorter than a window repeats none."""
     if not marks.is_valid()[row].as_py():
         return np.zeros(length, bool)
-    spans = marks[row].values
+    begin, end = (marks[row].values.field(i).to_numpy() for i in (0, 1))
+    if (end == WHOLE).any():
+        return np.full(length, length >= window)
     change = np.zeros(length + 1, np.int64)
-    np.add.at(change, spans.field(0).to_numpy(), 1)
-    np.add.at(change, spans.field(1).to_numpy(), -1)
+    np.add.at(change, begin, 1)
+    np.add.at(change, end, -1)
     return np.cumsum(change[:-1]) > 0

@@ -29,21 +29,21 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hsaflow.llm.repeat_search import (HOT_RUN, Runs, Windows, among, covered, found_runs, grouped_windows, keyed,
-                                       marked_windows, repeated_runs, texts_of, with_marks)
+                                       marked_windows, repeated_runs, texts_of, with_marks, without_copies)
 from hsaflow.llm.text_arrays import BYTE_CODES, chunks, column, hash_runs, sampled_runs
 
 
 def _windows(length: int):
-    """Finds strings of `length` bytes by a chosen run of a quarter their length."""
-    quarter = length // 4
+    """Finds strings of `length` bytes by a chosen run of a sixth their length."""
+    part = max(1, length // 6)
 
     def find(data: np.ndarray, bounds: np.ndarray, runs: Runs | None) -> Windows:
         codes = BYTE_CODES[data]
         if len(codes) < length:
             none = np.zeros(0, np.int64)
             return Windows(none, none, none, np.zeros(0, np.uint64), bounds, codes)
-        hashes = hash_runs(codes, quarter)
-        owner, start, number, place = grouped_windows(bounds, sampled_runs(hashes, length - quarter + 1), length)
+        hashes = hash_runs(codes, part)
+        owner, start, number, place = grouped_windows(bounds, sampled_runs(hashes, length - part + 1), length)
         keys = hashes[place]
         if runs is not None:
             keep = among(runs, keys)[0]
@@ -107,21 +107,23 @@ def remove_repeated_bytes(documents: DataFrame, length: int = 100, hot: int = HO
     from which a run's strings are spread; it does not change the result.
     """
     frame = keyed(documents)
-    runs = repeated_runs(found_runs(frame, _windows(length)), hot)
-    marked = marked_windows(frame.join(runs, ["_id", "_version"]), _windows(length), _content(length), length, _mark(length))
+    different, copies = without_copies(frame)
+    runs = repeated_runs(found_runs(different, _windows(length)), hot)
+    marked = marked_windows(different.join(runs, ["_id", "_version"]), _windows(length), _content(length), length, _mark(length))
     schema = T.StructType([frame.schema["document"], *(T.StructField(c, T.LongType()) for c in ("n_bytes", "n_removed", "n_spans")),
                            T.StructField("kept", T.BinaryType())])
-    return with_marks(frame, marked).mapInArrow(lambda batches: _kept(batches, schema.names, whole_characters), schema)
+    return with_marks(frame, marked.union(copies)).mapInArrow(lambda batches: _kept(batches, schema.names, length, whole_characters), schema)
 
 
-def _kept(batches: Iterator[pa.RecordBatch], names: list[str], whole_characters: bool) -> Iterator[pa.RecordBatch]:
+def _kept(batches: Iterator[pa.RecordBatch], names: list[str], length: int,
+          whole_characters: bool) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         marks = column(batch, "_marks")
         for first, last, data, bounds in chunks(texts_of(batch)):
             kept, removed, spans = [], [], []
             for row in range(first, last):
                 own = data[bounds[row - first]:bounds[row - first + 1]]
-                gone = covered(marks, row, len(own))
+                gone = covered(marks, row, len(own), length)
                 removed.append(int(gone.sum()))
                 spans.append(int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum()))
                 rest = (own[~gone] if removed[-1] else own).tobytes()

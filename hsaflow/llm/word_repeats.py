@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from hsaflow.llm.repeat_search import (HOT_RUN, Runs, Windows, among, covered, found_runs, grouped_windows, keyed,
-                                       marked_windows, repeated_runs, texts_of, with_marks)
+                                       marked_windows, repeated_runs, texts_of, with_marks, without_copies)
 from hsaflow.llm.text_arrays import chunks, column, hash_runs, hash_spans, sampled_runs, words
 
 
@@ -90,22 +90,23 @@ def remove_repeated_words(documents: DataFrame, window: int = 20, hot: int = HOT
     change the result.
     """
     frame = keyed(documents)
-    short = repeated_runs(found_runs(frame, _windows(window, 1)), hot)
-    twice = repeated_runs(found_runs(frame.join(short, ["_id", "_version"]), _windows(window, 2)), hot)
-    marked = marked_windows(frame.join(twice, ["_id", "_version"]), _windows(window, 3), _content(window), window, _mark)
+    different, copies = without_copies(frame)
+    short = repeated_runs(found_runs(different, _windows(window, 1)), hot)
+    twice = repeated_runs(found_runs(different.join(short, ["_id", "_version"]), _windows(window, 2)), hot)
+    marked = marked_windows(different.join(twice, ["_id", "_version"]), _windows(window, 3), _content(window), window, _mark)
     schema = T.StructType([frame.schema["document"], T.StructField("n_words", T.LongType()),
                            T.StructField("n_removed", T.LongType()), T.StructField("kept_text", T.StringType())])
-    return with_marks(frame, marked).mapInArrow(lambda batches: _kept(batches, schema.names), schema)
+    return with_marks(frame, marked.union(copies)).mapInArrow(lambda batches: _kept(batches, schema.names, window), schema)
 
 
-def _kept(batches: Iterator[pa.RecordBatch], names: list[str]) -> Iterator[pa.RecordBatch]:
+def _kept(batches: Iterator[pa.RecordBatch], names: list[str], window: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         marks = column(batch, "_marks")
         for first, last, data, bounds in chunks(texts_of(batch)):
             texts, totals, removed = [], [], []
             for row in range(first, last):
                 own = data[bounds[row - first]:bounds[row - first + 1]].tobytes().split()
-                gone = covered(marks, row, len(own))
+                gone = covered(marks, row, len(own), window)
                 totals.append(len(own))
                 removed.append(int(gone.sum()))
                 texts.append(b" ".join([w for w, g in zip(own, gone.tolist()) if not g] if removed[-1] else own))
