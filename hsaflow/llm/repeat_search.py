@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hsaflow.llm.text_arrays import chunks, column, hash_runs, stretches
+from hsaflow.session import work_dir
 
 HOT_RUN = 20_000
 LAST_ID = (1 << 63) - 1
@@ -92,12 +93,20 @@ def without_copies(frame: DataFrame) -> tuple[DataFrame, DataFrame]:
     key = [F.bitwise_not("_text").alias("_text"), "_version", "_length"]
     texts = frame.select("_id", F.xxhash64("document.text").alias("_text"), "_version", F.length("document.text").alias("_length"))
     first = texts.groupBy("_text", "_version", "_length").agg(F.min("_id").alias("_first")).select(*key, "_first")
-    copies = (texts.select("_id", *key).join(first, ["_text", "_version", "_length"]).where("_first < _id")
-              .select("_id", "_version").distinct())
+    copies = saved(texts.select("_id", *key).join(first, ["_text", "_version", "_length"]).where("_first < _id")
+                   .select("_id", "_version").distinct())
     return (frame.join(copies, ["_id", "_version"], "left_anti"),
             copies.select("_id", "_version", F.lit(0).cast("long").alias("_from"), F.lit(WHOLE).cast("long").alias("_to")))
 
 
+def saved(frame: DataFrame) -> DataFrame:
+    """The rows, computed once and kept in the cluster's shared checkpoint folder."""
+    folder, context = work_dir(frame.sparkSession), frame.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return frame.checkpoint()
+
+
 def texts_of(batch: pa.RecordBatch) -> pa.Array:
     """The texts of a batch of keyed documents."""
     return pc.struct_field(column(batch, "document"), "text")

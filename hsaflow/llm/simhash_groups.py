@@ -33,9 +33,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hsaflow.llm.repeat_search import keyed, texts_of
+from hsaflow.llm.repeat_search import keyed, saved, texts_of
 from hsaflow.llm.text_arrays import column
-from hsaflow.session import work_dir
 
 SEED = 42
 LEAF = 128
@@ -61,14 +60,6 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
     return int(np.packbits(counts * 2 > len(hashes), bitorder="little").view(np.uint64)[0])
 
 
-def saved(frame: DataFrame) -> DataFrame:
-    """The rows, computed once and kept in the cluster's shared checkpoint folder."""
-    folder, context = work_dir(frame.sparkSession), frame.sparkSession.sparkContext
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
-    return frame.checkpoint()
-
-
 def fingerprints(documents: DataFrame, shingle_words: int = 4) -> DataFrame:
     """One row per document: ``doc_id``, its row keys and its ``fingerprint`` as a signed 64-bit number."""
     frame = keyed(documents).select(F.struct("document.text").alias("document"), F.col("document.doc_id").cast("long").alias("doc_id"),
