@@ -25,9 +25,11 @@ WEIGHTS = (5, 2, 1)
 KEY_RANGES = 4096
 
 
-def distinct_share(words: Column) -> Column:
-    """Default quality weight: the share of different words, so that repetitive texts come late."""
-    return F.greatest(F.lit(0.05), F.size(F.array_distinct(words)) / F.greatest(F.lit(1), F.size(words)))
+def counted(text: Column) -> Column:
+    """Number of words (``size``) and of different words in a text, which is split once for both."""
+    words = F.array(F.regexp_extract_all(text, F.lit(WORD), 0))
+    return F.transform(words, lambda w: F.struct(F.greatest(F.size(w), F.lit(0)).cast("long").alias("size"),
+                                                 F.size(F.array_distinct(w)).alias("different")))[0]
 
 
 def source_targets(sources: DataFrame, share: float = 1.5, most: float = 2.0, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
@@ -60,17 +62,16 @@ def mix(documents: DataFrame, share: float = 1.5, most: float = 2.0, weights: tu
         quality: Column | None = None, seed: int = 7) -> DataFrame:
     """Per document: the input row (``document``), ``size``, ``source_size``, ``target`` and ``times`` it is taken.
 
-    `quality` is a positive weight per document (default: `distinct_share`);
-    heavier documents enter earlier. The last document taken is the one that
+    `quality` is a positive weight per document; heavier documents enter earlier.
+    By default it is the share of different words, so that repetitive texts come late. The last document taken is the one that
     brings the sum nearest to the target.
     """
-    words = F.regexp_extract_all("document.text", F.lit(WORD), 0)
     draw = (F.shiftrightunsigned(F.xxhash64("document.doc_id", "_version", F.lit(seed)), 11) + 0.5) / F.lit(float(1 << 53))
     drawn = (documents.select(F.struct("*").alias("document"), *([quality.alias("_quality")] if quality is not None else []))
-             .withColumn("size", F.coalesce(F.size(words), F.lit(0)).cast("long"))
-             .withColumn("_version", F.xxhash64("document.text")))
-    drawn = drawn.withColumn("size", F.greatest("size", F.lit(0)))
-    weight = F.coalesce(F.col("_quality") if quality is not None else distinct_share(words), F.lit(0.05))
+             .withColumn("_counted", counted(F.coalesce("document.text", F.lit(""))))
+             .withColumn("size", F.col("_counted.size")).withColumn("_version", F.xxhash64("document.text")))
+    share_of_different = F.greatest(F.lit(0.05), F.col("_counted.different") / F.greatest(F.lit(1), F.col("size")))
+    weight = F.coalesce(F.col("_quality") if quality is not None else share_of_different, F.lit(0.05))
     drawn = (drawn.withColumn("_key", -F.log(draw) / weight)
              .withColumn("_range", F.floor(KEY_RANGES * (1 - F.exp(-F.col("_key")))).cast("int"))
              .withColumn("_source", F.struct(F.col("document.source").isNull().alias("none"),
