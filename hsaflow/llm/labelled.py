@@ -38,7 +38,7 @@ def fit_logistic(features: np.ndarray, label: np.ndarray, decay: float = 1e-3, s
     if not len(label):
         return weights, bias
     before, before_bias = weights, bias
-    rate = 4.0 / (float((features.astype(np.float64) ** 2).sum(1).mean()) + 1)
+    rate = 4.0 / (float(np.einsum("ij,ij->", features, features)) / len(label) + 1)
     for step in range(steps):
         ahead = step / (step + 3)
         look, look_bias = weights + ahead * (weights - before), bias + ahead * (bias - before_bias)

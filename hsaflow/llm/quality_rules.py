@@ -120,17 +120,18 @@ def fit(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> M
                                       names=["label", "places", "values"])
     sample = (training_documents(documents, labels, "quality", rows).orderBy("doc_id", F.xxhash64("text"))
               .select("text", "label").mapInArrow(run, "label int, places binary, values binary").toArrow())
-    label = sample["label"].to_numpy().astype(np.float32)
+    order = np.argsort(np.arange(len(sample)) % 5 == 0, kind="stable")  # rows for calibration come last
+    label = sample["label"].to_numpy().astype(np.float32)[order]
     features = np.zeros((len(label), KINDS * FEATURES), np.float32)
-    for row, place, value in zip(features, sample["places"], sample["values"]):
-        row[np.frombuffer(place.as_py(), np.uint16)] = np.frombuffer(value.as_py(), np.float32)
+    for row, at in zip(features, order.tolist()):
+        row[np.frombuffer(sample["places"][at].as_py(), np.uint16)] = np.frombuffer(sample["values"][at].as_py(), np.float32)
     if len(set(label.tolist())) < 2:
         return Model(np.zeros(KINDS * FEATURES, np.float32), 10.0)
-    scale = 1 / (np.sqrt((features ** 2).mean(0)) + 1e-3)
+    scale = 1 / (np.sqrt(np.einsum("ij,ij->j", features, features) / len(label)) + 1e-3)
     features *= scale
-    learned = np.arange(len(label)) % 5 > 0
-    weights, bias = fit_logistic(features[learned], label[learned])
-    slope, shift = calibrated(features[~learned] @ weights + bias, label[~learned])
+    learned = len(label) - -(-len(label) // 5)
+    weights, bias = fit_logistic(features[:learned], label[:learned])
+    slope, shift = calibrated(features[learned:] @ weights + bias, label[learned:])
     return Model((weights * scale * slope).astype(np.float32), bias * slope + shift)
 
 
