@@ -46,7 +46,8 @@ def tenure_months(start: Column | str, as_of=None, january_start: bool = False)
     """Whole calendar months from ``start`` to ``as_of``.
 
     A partial month does not count: the count drops by one when the day and
-    time of ``as_of`` fall before those of ``start``. ``january_start=True``
+    time of ``as_of`` fall before those of ``start``, also for accounts that
+    open after ``as_of``. ``january_start=True``
     reads every start date as if it fell in January of its year (the figures
     of a date pattern that parsed minutes where the month belongs).
     """
@@ -54,7 +55,9 @@ def tenure_months(start: Column | str, as_of=None, january_start: bool = False)
     if january_start:
         s = s - F.make_ym_interval(F.lit(0), F.month(s) - 1)
     end = ntz_literal(as_of_value(as_of))
-    return F.timestamp_diff("MONTH", s, end).cast("bigint")
+    months = 12 * (F.year(end) - F.year(s)) + F.month(end) - F.month(s)
+    within_month = [F.struct(F.day(t), F.hour(t), F.minute(t), F.second(t)) for t in (end, s)]
+    return (months - (within_month[0] < within_month[1]).cast("int")).cast("bigint")
 
 
 def year_third(ts: Column | str) -> Column:

@@ -159,11 +159,11 @@ def negative_balance_months(balances: DataFrame) -> DataFrame:
 def processing_within(claims: DataFrame, days: int = 30) -> DataFrame:
     """Per claim type and month of receipt: claim versions and the share processed within ``days`` days.
 
-    Only versions with both dates parsed count; the share is on the calendar
+    Repeated rows are one version. Only versions with both dates parsed count; the share is on the calendar
     days between receipt and processing.
     """
     from hsaflow.functions.dates import days_between
-    timed = claims.where(F.col("date_received").isNotNull() & F.col("date_processed").isNotNull())
+    timed = claims.distinct().where(F.col("date_received").isNotNull() & F.col("date_processed").isNotNull())
     on_time = (days_between("date_received", "date_processed") <= days).cast("int")
     return (timed.groupBy("claim_type", month_key("date_received").alias("month"))
             .agg(F.count(F.lit(1)).alias("versions"), F.sum(on_time).cast("bigint").alias("on_time"))

@@ -23,7 +23,7 @@ from hsaflow.functions.parsing import parse_timestamp
 from hsaflow.operators import aggregates, approx, cadence, dedup, joins, ranking
 from hsaflow.plans import keyed, reports, runs
 from hsaflow.session import job_dir
-from hsaflow.sinks.snapshots import write_version
+from hsaflow.sinks.snapshots import filesystem, write_version
 from hsaflow.sources import lines as raw_lines
 from hsaflow.sources.feeds import Feeds
 from hsaflow.sources.quality import feed_quality_summary as quality_summary
@@ -38,12 +38,18 @@ INCREMENTAL_CUTOFF = dt.datetime(2014, 1, 1)
 # Version of the stored layout of job outputs (keyed tables, change logs,
 # streaming checkpoints). Raised whenever a stored format changes, so a job
 # never resumes or merges into state written in an older layout.
-OUTPUT_LAYOUT = 3
+OUTPUT_LAYOUT = 4
 
 
 def output_dir(spark: SparkSession, job: str, data_dir: str) -> str:
-    """Stable output folder of ``job`` for one input folder and output layout."""
-    digest = hashlib.sha1(data_dir.encode()).hexdigest()[:12]
+    """Output folder of ``job`` for one state of an input folder and one output layout.
+
+    A feed that is replaced or grows gets a new folder, so stored state never mixes with other input.
+    """
+    fs, path, _ = filesystem(spark, data_dir)
+    feeds = sorted((s.getPath().getName(), s.getModificationTime(), fs.getContentSummary(s.getPath()).getLength())
+                   for s in fs.listStatus(path)) if fs.exists(path) else []
+    digest = hashlib.sha1(repr((data_dir, feeds)).encode()).hexdigest()[:12]
     return f"{job_dir(spark, job)}/{digest}-layout{OUTPUT_LAYOUT}"
 
 

@@ -300,23 +300,31 @@ NEGATIVE_BALANCE_MONTHS_SQL = with_typed(f""", m AS (SELECT member_id, {month('p
         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS balance FROM m)
 SELECT member_id, month, CAST(balance AS DOUBLE) AS balance, CAST(-balance AS DOUBLE) AS shortfall
 FROM b WHERE balance < 0""", "t_tx")
+# The latest version of every claim: lv
+_LATEST = """lv AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY claim_id ORDER BY date_processed DESC NULLS LAST,
+        received_at DESC NULLS LAST, member_id DESC NULLS LAST, dependent_id DESC NULLS LAST, claim_type DESC NULLS LAST,
+        service_start DESC NULLS LAST, repriced_amount DESC NULLS LAST, patient_amount DESC NULLS LAST) AS latest
+    FROM (SELECT DISTINCT * FROM t_claims)) WHERE latest = 1)"""
+
 CLAIMS_PROCESSED_WITHIN_30_DAYS_SQL = with_typed(f"""SELECT claim_type, {month('date_received')} AS month,
     count(*) AS versions,
     CAST(count(*) FILTER (WHERE date_diff('day', CAST(date_received AS DATE), CAST(date_processed AS DATE)) <= 30)
         AS BIGINT) AS on_time,
     count(*) FILTER (WHERE date_diff('day', CAST(date_received AS DATE), CAST(date_processed AS DATE)) <= 30)
         / count(*) AS on_time_share
-FROM t_claims WHERE date_received IS NOT NULL AND date_processed IS NOT NULL GROUP BY ALL""", "t_claims")
-TOP_PATIENT_SPEND_BY_YEAR_SQL = with_typed(""", s AS (SELECT CAST(year(service_start) AS INTEGER) AS year, member_id,
-        dependent_id, sum(patient_amount) AS spend, count(*) AS claims FROM t_claims
+FROM (SELECT DISTINCT * FROM t_claims) WHERE date_received IS NOT NULL AND date_processed IS NOT NULL
+GROUP BY ALL""", "t_claims")
+TOP_PATIENT_SPEND_BY_YEAR_SQL = with_typed(f""", {_LATEST}, s AS (SELECT CAST(year(service_start) AS INTEGER) AS year, member_id,
+        dependent_id, sum(patient_amount) AS spend, count(*) AS claims FROM lv
         WHERE service_start IS NOT NULL AND member_id IS NOT NULL GROUP BY ALL),
     r AS (SELECT *, row_number() OVER (PARTITION BY year ORDER BY spend DESC, member_id ASC,
         dependent_id ASC NULLS LAST) AS rn FROM s WHERE spend IS NOT NULL)
 SELECT year, member_id, dependent_id, CAST(spend AS DOUBLE) AS patient_spend, claims FROM r WHERE rn <= 10""",
                                            "t_claims")
-TOP_CLAIM_TYPES_BY_AGE_SQL = with_typed(f""", p AS (SELECT DISTINCT c.claim_id, c.member_id, c.dependent_id,
-        {_age('h.dependent_birth_year')} AS age, c.claim_type
-        FROM t_claims c JOIN hh h ON c.member_id = h.member_id AND c.dependent_id = h.dependent_id),
+TOP_CLAIM_TYPES_BY_AGE_SQL = with_typed(f""", {_LATEST}, p AS (SELECT DISTINCT c.claim_id, c.member_id, c.dependent_id,
+        {_age('h.dependent_birth_year')} AS age, lv.claim_type
+        FROM t_claims c JOIN hh h ON c.member_id = h.member_id AND c.dependent_id = h.dependent_id
+        JOIN lv ON lv.claim_id = c.claim_id),
     g AS (SELECT age, claim_type, count(*) AS claims FROM p GROUP BY ALL),
     r AS (SELECT *, row_number() OVER (PARTITION BY age ORDER BY claims DESC, claim_type ASC NULLS LAST) AS rn FROM g)
 SELECT age, claim_type, claims FROM r WHERE rn <= 10""", "t_claims", "hh")

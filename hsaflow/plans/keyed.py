@@ -34,6 +34,8 @@ TRANSACTIONS_KEY = ["member_id", "category", "payment_date"]
 TRANSACTIONS_VALUES = ["amount", "collapsed"]
 
 KEY_COLUMNS = {"member": MEMBER_KEY, "claims": CLAIMS_KEY, "transactions": TRANSACTIONS_KEY}
+KEY_COLUMNS = {"member": ["member_id", "dependent_id"], "claims": ["member_id", "claim_id", "date_processed"],
+               "transactions": ["member_id", "category", "payment_date"]}
 VALUE_COLUMNS = {"member": MEMBER_VALUES, "claims": CLAIMS_VALUES, "transactions": TRANSACTIONS_VALUES}
 
 TS_TEXT = "yyyy-MM-dd HH:mm:ss.SSS"
@@ -142,23 +144,18 @@ def _key_text(table: str) -> list[F.Column]:
 
 
 def with_row_key(table_df: DataFrame, table: str) -> DataFrame:
-    """A keyed table in stored form: ``row_key``, the value columns and ``source_rows`` when present."""
+    """A keyed table in stored form: ``row_key``, the key and value columns and ``source_rows`` when present.
+
+    The key columns are stored with their own types, so any text survives in
+    them and a filter on them reaches the scan.
+    """
     extra = ["source_rows"] if "source_rows" in table_df.columns else []
-    return table_df.select(build_row_key(*_key_text(table)).alias("row_key"), *VALUE_COLUMNS[table], *extra)
+    return table_df.select(build_row_key(*_key_text(table)).alias("row_key"), *KEY_COLUMNS[table], *VALUE_COLUMNS[table], *extra)
 
 
 def scan_table(stored: DataFrame, table: str) -> DataFrame:
-    """A stored keyed table with its key columns recovered from ``row_key``."""
-    p1, p2, p3 = key_parts(F.col("row_key"), KEY_PARTS[table])
-    if table == "member":
-        keys = [parse_long(p1).alias("member_id"), parse_person_id(p2).alias("dependent_id")]
-    elif table == "claims":
-        keys = [parse_long(p1).alias("member_id"), parse_long(p2).alias("claim_id"),
-                parse_timestamp(p3).alias("date_processed")]
-    else:
-        keys = [parse_long(p1).alias("member_id"), p2.alias("category"),
-                parse_timestamp(p3).alias("payment_date")]
-    return stored.select(*keys, *VALUE_COLUMNS[table])
+    """A stored keyed table without its row key."""
+    return stored.select(*KEY_COLUMNS[table], *VALUE_COLUMNS[table])
 
 
 def build_row_keys(members_raw: DataFrame, dependents_raw: DataFrame, claims_raw: DataFrame,

@@ -10,7 +10,7 @@ from hsaflow.sources.feeds import FEED_COLUMNS, TYPERS, load_csv
 def test_movement_file(spark, tmp_path):
     # Made-up movement lines: a header in the middle, a short line, an extra field and bad values.
     text = "\n".join([
-        "7252,-30.200,DistNormal,2012-11-14 00:00:00.000",
+        "8101,-17.450,DistNormal,2013-04-02 00:00:00.000",
         "NewMemberID,Amount,Category,PaymentAvailableDate",
         "9,abc,ContEmployee,2013-01-01 00:00:00.000",
         "10,12.5,contemployee",
@@ -26,7 +26,7 @@ def test_movement_file(spark, tmp_path):
     assert got == [(9, None, "ContEmployee", dt.datetime(2013, 1, 1)),
                    (10, Decimal("12.500"), "contemployee", None),
                    (11, Decimal("40.000"), "ContEmployer", None),
-                   (7252, Decimal("-30.200"), "DistNormal", dt.datetime(2012, 11, 14))]
+                   (8101, Decimal("-17.450"), "DistNormal", dt.datetime(2013, 4, 2))]
 
 
 def test_claims_feed_round_trip(spark, small_dir, tmp_path):
