@@ -42,6 +42,8 @@ SPLIT = regex.compile(r"'(?:[stmd]|re|ve|ll)| ?(?:\p{L}+|\p{N}+|[^\s\p{L}\p{N}]+
 UNSETTLED = regex.compile("[\u0558-\U0010FFFF]")
 # Tokens of known words that a task keeps before it starts afresh.
 REMEMBERED = 3_000_000
+# New words merged together at most; bounds the size of one pair index.
+TOGETHER = 100_000
 
 
 class Vocabulary(NamedTuple):
@@ -92,7 +94,7 @@ def encode_words(words: list[bytes], vocabulary: Vocabulary) -> tuple[np.ndarray
     """
     ends = np.cumsum([0, *map(len, words)])
     symbol = vocabulary.single[np.frombuffer(b"".join(words), np.uint8)]
-    after, before = np.arange(1, len(symbol) + 1), np.arange(-1, len(symbol) - 1)
+    after, before = np.arange(1, len(symbol) + 1, dtype=np.int32), np.arange(-1, len(symbol) - 1, dtype=np.int32)
     filled = np.flatnonzero(np.diff(ends))
     after[ends[1:][filled] - 1] = before[ends[:-1][filled]] = -1  # words are separate chains
     places, active = defaultdict(list), []
@@ -153,12 +155,12 @@ def encode(documents: DataFrame, vocabulary_path: str) -> DataFrame:
             texts, split = pc.struct_field(column(batch, "document"), "text"), []
             for text in texts:  # each word gets a number when it first comes
                 split.append(np.fromiter(map(numbers.__getitem__, _split(text.as_py() or "", added)), np.int32))
-            new = list(islice(numbers, len(starts) - 1, None))
-            ids, bounds = encode_words([b"" if word in vocabulary.added else word.encode() for word in new], vocabulary)
-            whole = [i for i, word in enumerate(new) if word in vocabulary.added]
-            ids = np.insert(ids, bounds[whole], [vocabulary.added[new[i]] for i in whole]) if whole else ids
-            bounds = bounds + np.searchsorted(whole, np.arange(len(bounds)))
-            tokens, starts = np.concatenate([tokens, ids.astype(np.int32)]), np.concatenate([starts, starts[-1] + bounds[1:]])
+            while new := list(islice(numbers, len(starts) - 1, len(starts) - 1 + TOGETHER)):
+                ids, bounds = encode_words([b"" if word in vocabulary.added else word.encode() for word in new], vocabulary)
+                whole = [i for i, word in enumerate(new) if word in vocabulary.added]
+                ids = np.insert(ids, bounds[whole], [vocabulary.added[new[i]] for i in whole]) if whole else ids
+                bounds = bounds + np.searchsorted(whole, np.arange(len(bounds)))
+                tokens, starts = np.concatenate([tokens, ids.astype(np.int32)]), np.concatenate([starts, starts[-1] + bounds[1:]])
             for first in range(0, len(split), 1000):
                 part = split[first:first + 1000]
                 words = np.concatenate(part)
