@@ -2,8 +2,8 @@
 
 Words that are new to a batch are encoded together. An index maps each pair of
 neighbouring symbols to all places where it occurs in those words. Pairs that the
-vocabulary can merge are taken in ascending rank; all their places are merged at
-once, and only the lists of the neighbouring pairs change.
+vocabulary can merge are taken in ascending rank, in all words at once, and only
+the lists of the neighbouring pairs change.
 
 The vocabulary file is read once, by the caller's process, and sent to the
 tasks; its size is that of the vocabulary and does not depend on the corpus.
@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import heapq
 import json
+import re
 import sys
 import unicodedata
 from collections import defaultdict
@@ -38,12 +39,16 @@ from hsaflow.llm.text_arrays import column, stretches
 # How byte-level vocabularies of this family split text before merging: contractions, letters, numbers, other
 # characters, each with a leading space, and white space.
 SPLIT = regex.compile(r"'(?:[stmd]|re|ve|ll)| ?(?:\p{L}+|\p{N}+|[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+")
+# The same for texts of ASCII characters only, where the standard library is faster.
+ASCII_SPLIT = re.compile(r"'(?:[stmd]|re|ve|ll)| ?(?:[A-Za-z]+|[0-9]+|[^\sA-Za-z0-9]+)|\s+(?!\S)|\s+", re.ASCII)
 # Below this character, all versions of Unicode agree on letters and numbers.
 UNSETTLED = regex.compile("[\u0558-\U0010FFFF]")
 # Tokens of known words that a task keeps before it starts afresh.
 REMEMBERED = 3_000_000
 # New words merged together at most; bounds the size of one pair index.
 TOGETHER = 100_000
+# Neighbouring ranks that share one entry of the pair index.
+BLOCK = 512
 
 
 class Vocabulary(NamedTuple):
@@ -89,53 +94,68 @@ def read_vocabulary(path: str) -> Vocabulary:
 def encode_words(words: list[bytes], vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
     """Token ids of all words one after the other, and each word's boundaries among them.
 
-    The words are merged together. `places` is the pair index: by rank, where in
-    the words each pair stands that the vocabulary can merge.
+    The words are merged together. `places` is the pair index: by block of ranks,
+    where in the words each pair stands that the vocabulary can merge. Blocks are
+    taken in ascending order; in each, every word gets its lowest rank merged, at
+    all places where that pair stands.
     """
-    ends = np.cumsum([0, *map(len, words)])
-    symbol = vocabulary.single[np.frombuffer(b"".join(words), np.uint8)]
+    sizes = np.fromiter(map(len, words), np.int64, len(words))
+    ends = np.concatenate([[0], np.cumsum(sizes)])
+    symbol, word = vocabulary.single[np.frombuffer(b"".join(words), np.uint8)], np.repeat(np.arange(len(words)), sizes)
     after, before = np.arange(1, len(symbol) + 1, dtype=np.int32), np.arange(-1, len(symbol) - 1, dtype=np.int32)
-    filled = np.flatnonzero(np.diff(ends))
+    filled = np.flatnonzero(sizes)
     after[ends[1:][filled] - 1] = before[ends[:-1][filled]] = -1  # words are separate chains
-    places, active = defaultdict(list), []
+    rank = np.full(len(symbol), -1, np.int32)  # of the pair that starts at a place; -1: none to merge
+    places, active = {}, []
+
+    def file(left: np.ndarray, blocks: np.ndarray) -> None:
+        """Add places to the index."""
+        order = np.argsort(blocks, kind="stable")
+        left, blocks = left[order], blocks[order]
+        cuts = np.flatnonzero(np.diff(blocks, prepend=-1)).tolist()
+        for block, a, b in zip(blocks[cuts].tolist(), cuts, [*cuts[1:], len(left)]):
+            if block not in places:
+                heapq.heappush(active, block)
+                places[block] = []
+            places[block].append(left[a:b])
 
     def add(left: np.ndarray) -> None:
-        """File the pairs that start at these places under their ranks."""
-        left = left[left >= 0]
+        """Look up the pairs that start at these places and file those that can be merged."""
+        rank[left] = -1
         left = left[after[left] >= 0]
         pair = (symbol[left] << 32) | symbol[after[left]]
         at = np.minimum(np.searchsorted(vocabulary.pairs, pair), len(vocabulary.pairs) - 1)
         known = vocabulary.pairs[at] == pair
-        rank, left = vocabulary.ranks[at[known]], left[known]
-        order = np.argsort(rank, kind="stable")
-        rank, left = rank[order], left[order]
-        cuts = np.flatnonzero(np.diff(rank, prepend=-1)).tolist()
-        for number, a, b in zip(rank[cuts].tolist(), cuts, [*cuts[1:], len(left)]):
-            if number not in places:
-                heapq.heappush(active, number)
-            places[number].append(left[a:b])
+        left = left[known]
+        rank[left] = vocabulary.ranks[at[known]]
+        file(left, rank[left] // BLOCK)
 
     if len(vocabulary.pairs):
         add(np.arange(len(symbol)))
     while active:
-        rank = heapq.heappop(active)
-        first, second, merged = vocabulary.merges[rank]
-        left = np.unique(np.concatenate(places.pop(rank)))
+        block = heapq.heappop(active)
+        left = np.sort(np.concatenate(places.pop(block)))
+        valid = (np.diff(left, prepend=-1) > 0) & (rank[left] >= 0) & (rank[left] // BLOCK == block)
+        left = left[valid]  # without places that are filed twice or lost a part to an earlier merge
+        if not len(left):
+            continue
+        first = np.flatnonzero(np.diff(word[left], prepend=-1))
+        lowest = np.repeat(np.minimum.reduceat(rank[left], first), np.diff(np.append(first, len(left))))
+        later = left[rank[left] > lowest]
+        file(later, np.full(len(later), block))
+        left = left[rank[left] == lowest]
+        # In a run of one symbol every second pair is merged, from the left.
+        number = np.arange(len(left))
+        run = np.maximum.accumulate(np.where(np.append(True, after[left[:-1]] != left[1:]), number, 0))
+        left = left[(number - run) % 2 == 0]
         right = after[left]
-        fits = (right >= 0) & (symbol[left] == first) & (symbol[right] == second)  # else an earlier merge took a part
-        left, right = left[fits], right[fits]
-        if first == second:  # in a run of one symbol every second pair is merged, from the left
-            free, taken = np.ones(len(left), bool), -1
-            for i, (a, b) in enumerate(zip(left.tolist(), right.tolist())):
-                free[i] = a != taken
-                taken = b if free[i] else -1
-            left, right = left[free], right[free]
         following = after[right]
-        symbol[left], symbol[right] = merged, -1
-        after[left], after[right] = following, -1
+        symbol[left], symbol[right] = vocabulary.merges[rank[left], 2], -1
+        after[left], rank[right] = following, -1
         inner = following >= 0
         before[following[inner]] = left[inner]
-        add(np.concatenate([left, before[left]]))
+        previous = before[left]
+        add(np.concatenate([left, previous[previous >= 0]]))
     return symbol[symbol >= 0], np.concatenate([[0], np.cumsum(symbol >= 0)])[ends]
 
 
@@ -187,7 +207,9 @@ def split_words(text: str) -> list[str]:
     Unicode gains letters over time. Texts with characters that are new to this
     Python go through the tokenizers library, whose classes are the measure.
     """
-    if text.isascii() or not UNSETTLED.search(text) or not _new_letters().search(text):
+    if text.isascii():
+        return ASCII_SPLIT.findall(text)
+    if not UNSETTLED.search(text) or not _new_letters().search(text):
         return SPLIT.findall(text)
     return [text[a:b] for _, (a, b) in ByteLevel(add_prefix_space=False).pre_tokenize_str(text)]
 
