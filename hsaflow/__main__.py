@@ -1,8 +1,11 @@
 """Run one job from the command line.
 
-    python -m hsaflow JOB DATA_DIR [--out FOLDER] [--show N] [--master URL]
+    python -m hsaflow JOB DATA_DIR [--year N] [--as-of DATE] [--cutoff DATE] [--buckets N]
+                                   [--out FOLDER] [--show N] [--master URL]
 
-DATA_DIR holds the feeds as ``<feed>.parquet``. Without ``--out`` the first
+DATA_DIR holds the feeds as ``<feed>.parquet`` or as folders ``<feed>`` of
+comma-separated text. Jobs take those of the first four options that their
+``--list`` entry names. Without ``--out`` the first
 N result rows are printed; with it the result is written as a new Parquet
 version under FOLDER (earlier versions stay). ``python -m hsaflow --list``
 lists the jobs.
@@ -11,19 +14,28 @@ lists the jobs.
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import inspect
 import sys
 
 
+OPTIONS = {"year": int, "as_of": dt.datetime.fromisoformat, "cutoff": dt.datetime.fromisoformat, "buckets": int}
+
+
+def options_of(job) -> list[str]:
+    """Names of a job's parameters after (spark, data_dir)."""
+    return list(inspect.signature(job).parameters)[2:]
+
+
 def available_jobs() -> dict:
-    """Every job taking (spark, data_dir), by name."""
+    """Every job taking (spark, data_dir) and options, by name."""
     from hsaflow.plans import jobs, model
     from hsaflow.streaming import jobs as streaming_jobs
     found = {}
     for module, prefix in ((jobs, ""), (streaming_jobs, "stream_"), (model, "deposit_label")):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ == module.__name__ and name.startswith(prefix) and not name.startswith("_") \
-                    and list(inspect.signature(fn).parameters) == ["spark", "data_dir"]:
+                    and list(inspect.signature(fn).parameters)[:2] == ["spark", "data_dir"] and set(options_of(fn)) <= set(OPTIONS):
                 found[name] = fn
     return found
 
@@ -33,6 +45,8 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m hsaflow", description=__doc__.split("\n\n")[0])
     parser.add_argument("job", nargs="?")
     parser.add_argument("data_dir", nargs="?")
+    for option, kind in OPTIONS.items():
+        parser.add_argument(f"--{option.replace('_', '-')}", type=kind)
     parser.add_argument("--out")
     parser.add_argument("--show", type=int, default=20)
     parser.add_argument("--master")
@@ -42,14 +56,18 @@ def main(argv: list[str] | None = None) -> int:
     if args.list or not args.job:
         for name in sorted(jobs):
             doc = (inspect.getdoc(jobs[name]) or "").split("\n")[0]
-            print(f"{name:36s} {doc}")
+            options = "".join(f" [--{option.replace('_', '-')}]" for option in options_of(jobs[name]))
+            print(f"{name:36s} {doc}{options}")
         return 0
     if args.job not in jobs or not args.data_dir:
         parser.error(f"unknown job or missing data folder: {args.job}")
+    given = {option: getattr(args, option) for option in OPTIONS if getattr(args, option) is not None}
+    if unknown := set(given) - set(options_of(jobs[args.job])):
+        parser.error(f"{args.job} has no option {', '.join(sorted(unknown))}")
     from hsaflow.session import build_session
     from hsaflow.sinks.snapshots import write_version
     spark = build_session(args.master)
-    result = jobs[args.job](spark, args.data_dir)
+    result = jobs[args.job](spark, args.data_dir, **given)
     if args.out:
         print(write_version(result, args.out, "parquet"))
     else:

@@ -24,6 +24,7 @@ all deposits is spread over many tasks.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,7 +34,6 @@ from hsaflow.operators.aggregates import DEPOSIT_CATEGORIES
 from hsaflow.operators.ranking import expand_counts, positions_by_day, with_day
 
 
-
 def deposit_order() -> list[F.Column]:
     """Deposit order within a member: payment date, then category, then amount, nulls first."""
     return [F.col("payment_date").asc(), F.col("category").asc_nulls_first(),
@@ -41,10 +41,7 @@ def deposit_order() -> list[F.Column]:
 
 
 def deposits(transactions: DataFrame, year: int | None = 2013) -> DataFrame:
-    """Contributions (exact category match) with a parsed payment date, optionally of one year.
-
-    The year test is a half-open timestamp range, which Parquet can prune.
-    """
+    """Contributions (exact category match) with a parsed payment date, optionally of one year."""
     rows = transactions.where(F.col("member_id").isNotNull() & F.col("payment_date").isNotNull()
                               & F.col("category").isin(*DEPOSIT_CATEGORIES))
     if year is not None:
@@ -59,6 +56,16 @@ def _groups(deps: DataFrame, keys: list[str]) -> DataFrame:
     return with_day(counted, "payment_date")
 
 
+def _mean_and_spread(rows: DataFrame) -> DataFrame:
+    """Add avg_gap_days and std_dev to rows with deposits, gap_sum and _sq (sum of squared day differences)."""
+    rows = rows.withColumn("_avg", F.floor(F.col("gap_sum") / F.col("deposits")).cast("bigint"))
+    # sum over deposits of (gap - avg)^2 = sum(step^2) - 2*avg*sum(step) + n*avg^2
+    spread = (F.col("_sq") - F.lit(2) * F.col("_avg") * F.col("gap_sum")
+              + F.col("deposits") * F.col("_avg") * F.col("_avg"))
+    return (rows.withColumn("avg_gap_days", F.col("_avg").cast("int"))
+            .withColumn("std_dev", F.sqrt(F.floor(spread / F.col("deposits"))).cast("double")).drop("_avg", "_sq"))
+
+
 def gap_stats(groups: DataFrame, keys: list[str] = ("member_id",)) -> DataFrame:
     """Per ``keys``: deposits, gap_sum, avg_gap_days and std_dev, from per-day aggregates.
 
@@ -74,19 +81,22 @@ def gap_stats(groups: DataFrame, keys: list[str] = ("member_id",)) -> DataFrame:
         F.sum("_day_n").alias("deposits"),
         F.coalesce(F.sum("_step"), F.lit(0)).cast("bigint").alias("gap_sum"),
         F.coalesce(F.sum(F.col("_step") * F.col("_step")), F.lit(0)).cast("bigint").alias("_sq"))
-    avg = F.floor(F.col("gap_sum") / F.col("deposits")).cast("bigint")
-    per = per.withColumn("_avg", avg)
-    # sum over deposits of (gap - avg)^2 = sum(step^2) - 2*avg*sum(step) + n*avg^2
-    spread = (F.col("_sq") - F.lit(2) * F.col("_avg") * F.col("gap_sum")
-              + F.col("deposits") * F.col("_avg") * F.col("_avg"))
-    return per.select(*keys, F.col("deposits").cast("bigint").alias("deposits"), "gap_sum",
-                      F.col("_avg").cast("int").alias("avg_gap_days"),
-                      F.sqrt(F.floor(spread / F.col("deposits"))).cast("double").alias("std_dev"))
+    return _mean_and_spread(per).select(*keys, F.col("deposits").cast("bigint").alias("deposits"), "gap_sum",
+                                        "avg_gap_days", "std_dev")
+
 
+def _days_with_stats(days: DataFrame, keys: list[str]) -> DataFrame:
+    """The per-day table of :func:`positions_by_day` with the gap statistics of its keys."""
+    whole = Window.partitionBy(*keys)
+    step = F.datediff("_day", "_prev_day").cast("bigint")
+    return _mean_and_spread(days.withColumn("deposits", F.sum("_day_n").over(whole))
+                            .withColumn("gap_sum", F.coalesce(F.sum(step).over(whole), F.lit(0)).cast("bigint"))
+                            .withColumn("_sq", F.coalesce(F.sum(step * step).over(whole), F.lit(0)).cast("bigint")))
 
-def _placed(groups: DataFrame, keys: list[str]) -> DataFrame:
+
+def _placed(groups: DataFrame, keys: list[str], extend_days: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Counted deposit groups with their position offset and the gap of their first row."""
-    placed = positions_by_day(groups, keys, "payment_date", deposit_order())
+    placed = positions_by_day(groups, keys, "payment_date", deposit_order(), extend_days=extend_days)
     lead_gap = F.when(F.col("_day_rank") == 1, F.lit(0)).otherwise(F.datediff("_day", "_prev_day"))
     return placed.withColumn("_lead_gap", F.when(F.col("_first_in_day"), lead_gap).otherwise(F.lit(0)))
 
@@ -122,9 +132,8 @@ def deposit_label(gap: str = "gap_days", std: str = "std_dev") -> F.Column:
 
 def deposit_flag(transactions: DataFrame, year: int = 2013) -> DataFrame:
     """Every deposit of the year with its position, gap, the member's spread and its label."""
-    groups = _groups(deposits(transactions, year), ["member_id"])
-    placed = _placed(groups, ["member_id"]).join(gap_stats(groups), "member_id")
-    rows = _expand(placed)
+    keys = ["member_id"]
+    rows = _expand(_placed(_groups(deposits(transactions, year), keys), keys, lambda days: _days_with_stats(days, keys)))
     return rows.select("member_id", "seq", "gap_days", "std_dev", deposit_label().alias("deposit"))
 
 
@@ -171,18 +180,28 @@ FEATURE_COLUMNS = ["member_id", "age", "gender", "state", "tenure_months", "num_
 
 
 def cadence_features(transactions: DataFrame, members: DataFrame, dependents: DataFrame,
-                     year: int | None = 2013, as_of=None, january_start: bool = False) -> DataFrame:
+                     year: int | None = 2013, as_of=None, january_start: bool = False,
+                     history: DataFrame | None = None) -> DataFrame:
     """One labelled row per contribution, with the member's profile.
 
     With ``year=None`` every year is computed on its own deposits (gaps never
     cross a year boundary) and a leading ``year`` column is added. The
-    profile is joined to the counted groups before they are expanded into
-    rows, so the join shuffles groups, not deposits.
+    profile is joined to each member's days, which are few even for an account
+    that holds much of all deposits. A member with several profiles gets each
+    deposit once per profile. ``history`` may hold further columns, one row per
+    ``member_id``; they are added at the end, null for other members.
     """
     keys = ["member_id"] if year is not None else ["member_id", "year"]
     groups = _groups(deposits(transactions, year), keys)
-    placed = (_placed(groups, keys).join(gap_stats(groups, keys), keys)
-              .join(member_profile(members, dependents, as_of, january_start), "member_id"))
-    rows = _expand(placed).withColumn("deposit", deposit_label())
+    profile = F.struct("age", "gender", "state", "tenure_months", "num_dependents")
+    profiles = (member_profile(members, dependents, as_of, january_start)
+                .groupBy("member_id").agg(F.collect_list(profile).alias("_profiles")))
+
+    def extended(days: DataFrame) -> DataFrame:
+        days = _days_with_stats(days, keys).join(profiles, "member_id")
+        return days if history is None else days.join(history, "member_id", "left")
+
+    placed = _placed(groups, keys, extended)
+    rows = _expand(placed.select("*", F.inline("_profiles")).drop("_profiles")).withColumn("deposit", deposit_label())
     cols = FEATURE_COLUMNS if year is not None else ["year", *FEATURE_COLUMNS]
-    return rows.select(*cols)
+    return rows.select(*cols, *([] if history is None else [c for c in history.columns if c != "member_id"]))

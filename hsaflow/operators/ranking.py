@@ -19,6 +19,8 @@ is one member's groups of a single day.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,23 +37,17 @@ def top_k_per_group(df: DataFrame, group: str, order: list[Column], k: int) -> D
 def expand_counts(groups: DataFrame, count_col: str, index_col: str, chunk: int = EXPAND_CHUNK) -> DataFrame:
     """Turn each row with count ``c`` into ``c`` rows carrying ``index_col`` = 1..c.
 
-    Groups up to ``chunk`` rows are exploded in place. Larger groups are
-    first cut into chunk descriptors, which are few and are spread across
-    tasks by a round-robin repartition, and each chunk is then exploded on
-    its own task, so no task ever generates more than ``chunk`` rows of one
-    group and no array larger than ``chunk`` is built.
+    Every group is first cut into descriptors of at most ``chunk`` rows. A
+    round-robin repartition spreads them over the tasks, which then generate
+    the rows, so the rows of a very large group are made in many places and no
+    array larger than ``chunk`` is built.
     """
-    c = F.col(count_col)
-    small = (groups.where(c <= chunk)
-             .withColumn(index_col, F.explode(F.sequence(F.lit(1).cast("bigint"), c.cast("bigint")))))
-    big = (groups.where(c > chunk)
-           .withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("bigint"),
-                                                      ((c - 1) / chunk).cast("bigint"))))
-           .repartition(int(groups.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-           .withColumn(index_col, F.explode(F.sequence(
-               F.col("_chunk") * chunk + 1, F.least(c.cast("bigint"), (F.col("_chunk") + 1) * chunk))))
-           .drop("_chunk"))
-    return small.unionByName(big)
+    c = F.col(count_col).cast("bigint")
+    chunks = F.sequence(F.lit(0).cast("bigint"), F.floor((c - 1) / chunk).cast("bigint"))
+    return (groups.withColumn("_chunk", F.explode(chunks))
+            .repartition(int(groups.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+            .withColumn(index_col, F.explode(F.sequence(F.col("_chunk") * chunk + 1, F.least(c, (F.col("_chunk") + 1) * chunk))))
+            .drop("_chunk"))
 
 
 def with_day(groups: DataFrame, ts: str) -> DataFrame:
@@ -66,7 +62,7 @@ def with_day(groups: DataFrame, ts: str) -> DataFrame:
 
 
 def positions_by_day(groups: DataFrame, keys: list[str], ts: str, order: list[Column],
-                     count_col: str = "_n") -> DataFrame:
+                     count_col: str = "_n", extend_days: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Add ``_before`` (rows of the same ``keys`` earlier in order) and ``_first_in_day`` to counted groups.
 
     ``groups`` holds one row per distinct sort key with its row count in
@@ -74,24 +70,27 @@ def positions_by_day(groups: DataFrame, keys: list[str], ts: str, order: list[Co
     and year). Also adds ``_day``, ``_prev_day`` (the previous day with
     rows), ``_day_rank`` (1 for the first day) and ``_member_first`` (the
     earliest timestamp). Windows over whole partitions run over the per-day
-    table only.
+    table only. ``extend_days`` may add columns to that table: it has few rows
+    per key, so joins and windows on the key alone belong there.
     """
     g = groups if "_day" in groups.columns else with_day(groups, ts)
     days = g.groupBy(*keys, "_day").agg(F.sum(count_col).alias("_day_n"), F.min(ts).alias("_day_min"))
     by_day = Window.partitionBy(*keys).orderBy("_day")
     days = days.select(
-        *keys, "_day",
+        *keys, "_day", "_day_n",
         F.min("_day_min").over(Window.partitionBy(*keys)).alias("_member_first"),
         F.coalesce(F.sum("_day_n").over(by_day.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
         .alias("_before_day"),
         F.lag("_day").over(by_day).alias("_prev_day"),
         F.row_number().over(by_day).alias("_day_rank"))
+    if extend_days is not None:
+        days = extend_days(days)
     in_day = Window.partitionBy(*keys, "_day").orderBy(*order)
     return (g.join(days, [*keys, "_day"])
             .withColumn("_before", F.col("_before_day") + F.coalesce(
                 F.sum(count_col).over(in_day.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
             .withColumn("_first_in_day", F.row_number().over(in_day) == 1)
-            .drop("_before_day"))
+            .drop("_before_day", "_day_n"))
 
 
 def member_timeline(transactions: DataFrame) -> DataFrame:

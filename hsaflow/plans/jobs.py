@@ -38,7 +38,7 @@ INCREMENTAL_CUTOFF = dt.datetime(2014, 1, 1)
 # Version of the stored layout of job outputs (keyed tables, change logs,
 # streaming checkpoints). Raised whenever a stored format changes, so a job
 # never resumes or merges into state written in an older layout.
-OUTPUT_LAYOUT = 4
+OUTPUT_LAYOUT = 5
 
 
 def output_dir(spark: SparkSession, job: str, data_dir: str) -> str:
@@ -137,21 +137,21 @@ def date_parts(spark: SparkSession, data_dir: str) -> DataFrame:
                       F.month(ts).alias("month"), F.dayofmonth(ts).alias("day"))
 
 
-def ages(spark: SparkSession, data_dir: str) -> DataFrame:
+def ages(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
     """Age at 2015-01-01 of every covered person and every member holder (person id null)."""
     feeds = Feeds(spark, data_dir)
     persons = feeds.dependents().select("member_id", "dependent_id", "birth_year").distinct()
     holders = (feeds.members().select("member_id", F.lit(None).cast("int").alias("dependent_id"), "birth_year")
                .distinct())
     return (persons.unionByName(holders).distinct()
-            .select("member_id", "dependent_id", "birth_year", age_at("birth_year", AS_OF).alias("age")))
+            .select("member_id", "dependent_id", "birth_year", age_at("birth_year", as_of).alias("age")))
 
 
-def tenure_months(spark: SparkSession, data_dir: str) -> DataFrame:
+def tenure_months(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
     """Whole months each account has been open at 2015-01-01."""
     members = Feeds(spark, data_dir).members().select("member_id", "effective_date").distinct()
     return members.select("member_id", "effective_date",
-                          dates.tenure_months("effective_date", AS_OF).alias("tenure_months"))
+                          dates.tenure_months("effective_date", as_of).alias("tenure_months"))
 
 
 def year_third(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,10 +179,10 @@ def claim_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return joins.claim_lines(feeds.claims(), feeds.claim_details())
 
 
-def patient_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+def patient_claims(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
     """Claims joined to the treated person, with relationship and patient age."""
     feeds = Feeds(spark, data_dir)
-    return joins.patient_claims(feeds.claims(), feeds.members(), feeds.dependents(), AS_OF)
+    return joins.patient_claims(feeds.claims(), feeds.members(), feeds.dependents(), as_of)
 
 
 def member_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -238,11 +238,11 @@ def monthly_patient_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     return aggregates.monthly_patient_spend(Feeds(spark, data_dir).claims())
 
 
-def monthly_visits_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_visits_by_age(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
     """Procedure lines of matched claims per patient age and month, from the feeds."""
     feeds = Feeds(spark, data_dir)
     return aggregates.monthly_visits_by_age(feeds.claims(), feeds.claim_details(), feeds.members(),
-                                            feeds.dependents(), AS_OF)
+                                            feeds.dependents(), as_of)
 
 
 def monthly_balance_vs_spend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -257,11 +257,11 @@ def member_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return aggregates.member_monthly_summary(feeds.claims(), feeds.transactions())
 
 
-def count_age_procedure(spark: SparkSession, data_dir: str) -> DataFrame:
+def count_age_procedure(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
     """Claim lines matched to the treated person, counted per patient age and procedure code."""
     feeds = Feeds(spark, data_dir)
     return aggregates.count_age_procedure(feeds.claims(), feeds.claim_details(), feeds.members(),
-                                          feeds.dependents(), AS_OF)
+                                          feeds.dependents(), as_of)
 
 
 def yearly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -274,9 +274,9 @@ def yearly_increase_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     return aggregates.yearly_increase_flag(aggregates.yearly_totals(Feeds(spark, data_dir).transactions()))
 
 
-def contributions_in_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def contributions_in_year(spark: SparkSession, data_dir: str, year: int = CADENCE_YEAR) -> DataFrame:
     """Every 2013 employee or employer contribution (exact category match)."""
-    return aggregates.contributions_in_year(Feeds(spark, data_dir).transactions(), CADENCE_YEAR)
+    return aggregates.contributions_in_year(Feeds(spark, data_dir).transactions(), year)
 
 
 def contributions_by_year_third(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -305,10 +305,10 @@ def top_patient_spend_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.top_patient_spend_by_year(Feeds(spark, data_dir).claims())
 
 
-def top_claim_types_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_claim_types_by_age(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
     """The ten commonest claim types per patient age, each claim and person counted once."""
     feeds = Feeds(spark, data_dir)
-    return reports.top_claim_types_by_age(feeds.claims(), feeds.members(), feeds.dependents(), AS_OF)
+    return reports.top_claim_types_by_age(feeds.claims(), feeds.members(), feeds.dependents(), as_of)
 
 
 # Keyed tables -----------------------------------------------------------------------------------
@@ -404,23 +404,24 @@ def _incremental(spark: SparkSession, data_dir: str, job: str, table: str, exist
     return runs.read_keyed_table(spark, base, table)
 
 
-def incremental_load_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_load_transactions(spark: SparkSession, data_dir: str,
+                                  cutoff: dt.datetime = INCREMENTAL_CUTOFF) -> DataFrame:
     """Movements received from 2014 on upserted into the keyed transactions table of earlier ones."""
     tx = Feeds(spark, data_dir).transactions()
-    early = _received_before(INCREMENTAL_CUTOFF)
+    early = _received_before(cutoff)
     existing = keyed.load_transactions_table(tx.where(early))
     batch = keyed.load_transactions_table(tx.where(~early))
-    return _incremental(spark, data_dir, "incremental_load_transactions", "transactions", existing, batch)
+    return _incremental(spark, data_dir, f"incremental_load_transactions/{cutoff:%Y%m%dT%H%M%S}", "transactions", existing, batch)
 
 
-def incremental_load_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_load_claims(spark: SparkSession, data_dir: str, cutoff: dt.datetime = INCREMENTAL_CUTOFF) -> DataFrame:
     """Claims received from 2014 on upserted into the keyed claims table of earlier claims."""
     feeds = Feeds(spark, data_dir)
     claims, details = feeds.claims(), feeds.claim_details()
-    early = _received_before(INCREMENTAL_CUTOFF)
+    early = _received_before(cutoff)
     existing = keyed.load_claims_table(claims.where(early), details)
     batch = keyed.load_claims_table(claims.where(~early), details)
-    return _incremental(spark, data_dir, "incremental_load_claims", "claims", existing, batch)
+    return _incremental(spark, data_dir, f"incremental_load_claims/{cutoff:%Y%m%dT%H%M%S}", "claims", existing, batch)
 
 
 # Keyed-path reports -----------------------------------------------------------------------------
@@ -430,10 +431,10 @@ def monthly_member_visits_keyed(spark: SparkSession, data_dir: str) -> DataFrame
     return reports.monthly_member_visits_keyed(_claims_table(Feeds(spark, data_dir)))
 
 
-def monthly_visits_by_age_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_visits_by_age_keyed(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
     """Keyed claims matched to a covered person, per patient age and month."""
     feeds = Feeds(spark, data_dir)
-    return reports.monthly_visits_by_age_keyed(_claims_table(feeds), _member_table(feeds), AS_OF)
+    return reports.monthly_visits_by_age_keyed(_claims_table(feeds), _member_table(feeds), as_of)
 
 
 def monthly_balance_vs_spend_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -443,16 +444,16 @@ def monthly_balance_vs_spend_keyed(spark: SparkSession, data_dir: str) -> DataFr
                                                   _member_table(feeds))
 
 
-def top_procedures_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_procedures_by_age(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
     """The ten commonest procedure codes per patient age, from the keyed tables."""
     feeds = Feeds(spark, data_dir)
-    return reports.top_procedures_by_age(_claims_table(feeds), _member_table(feeds), AS_OF)
+    return reports.top_procedures_by_age(_claims_table(feeds), _member_table(feeds), as_of)
 
 
-def yearly_contribution_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def yearly_contribution_report(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
     """Yearly totals with the rise flag, age and state per member, sorted by member and year."""
     feeds = Feeds(spark, data_dir)
-    return reports.yearly_contribution_report(_transactions_table(feeds), _member_table(feeds), AS_OF)
+    return reports.yearly_contribution_report(_transactions_table(feeds), _member_table(feeds), as_of)
 
 
 # Report runs and text output --------------------------------------------------------------------
@@ -463,43 +464,43 @@ def write_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.write_report_csv(report, f"{output_dir(spark, 'write_csv', data_dir)}/monthly_member_visits")
 
 
-def file_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def file_report_run(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
     """The three file-path reports written as text folders; one row count per report."""
-    return runs.file_report_run(Feeds(spark, data_dir), output_dir(spark, "file_report_run", data_dir), AS_OF)
+    return runs.file_report_run(Feeds(spark, data_dir), output_dir(spark, "file_report_run", data_dir), as_of)
 
 
-def keyed_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def keyed_report_run(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
     """Load the keyed tables, then compute and write the five keyed-path reports."""
     base = output_dir(spark, "keyed_report_run", data_dir)
     runs.load_warehouse(Feeds(spark, data_dir), f"{base}/tables")
-    return runs.keyed_report_run(spark, f"{base}/tables", f"{base}/reports", AS_OF)
+    return runs.keyed_report_run(spark, f"{base}/tables", f"{base}/reports", as_of)
 
 
 # Deposit cadence --------------------------------------------------------------------------------
 
-def deposit_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def deposit_gaps(spark: SparkSession, data_dir: str, year: int = CADENCE_YEAR) -> DataFrame:
     """Days since the member's previous deposit, for every 2013 contribution in order."""
-    return cadence.deposit_gaps(Feeds(spark, data_dir).transactions(), CADENCE_YEAR)
+    return cadence.deposit_gaps(Feeds(spark, data_dir).transactions(), year)
 
 
-def mean_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+def mean_gap(spark: SparkSession, data_dir: str, year: int = CADENCE_YEAR) -> DataFrame:
     """Per member, the number of 2013 deposits, the sum of their gaps and the integer mean gap."""
-    return cadence.mean_gap(Feeds(spark, data_dir).transactions(), CADENCE_YEAR)
+    return cadence.mean_gap(Feeds(spark, data_dir).transactions(), year)
 
 
-def gap_std_dev(spark: SparkSession, data_dir: str) -> DataFrame:
+def gap_std_dev(spark: SparkSession, data_dir: str, year: int = CADENCE_YEAR) -> DataFrame:
     """Per member, the integer mean of 2013 deposit gaps and their spread around it."""
-    return cadence.gap_std_dev(Feeds(spark, data_dir).transactions(), CADENCE_YEAR)
+    return cadence.gap_std_dev(Feeds(spark, data_dir).transactions(), year)
 
 
-def deposit_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+def deposit_flag(spark: SparkSession, data_dir: str, year: int = CADENCE_YEAR) -> DataFrame:
     """Each 2013 deposit labelled Y when its gap is within the member's gap deviation."""
-    return cadence.deposit_flag(Feeds(spark, data_dir).transactions(), CADENCE_YEAR)
+    return cadence.deposit_flag(Feeds(spark, data_dir).transactions(), year)
 
 
-def deposit_history_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def deposit_history_pages(spark: SparkSession, data_dir: str, year: int = CADENCE_YEAR) -> DataFrame:
     """Each member's 2013 deposits nested in ordered pages of at most 1,000."""
-    return cadence.deposit_history_pages(Feeds(spark, data_dir).transactions(), CADENCE_YEAR)
+    return cadence.deposit_history_pages(Feeds(spark, data_dir).transactions(), year)
 
 
 def dependent_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -507,48 +508,51 @@ def dependent_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return cadence.dependent_count(Feeds(spark, data_dir).dependents())
 
 
-def member_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def member_profile(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
     """Age, gender, state, tenure and number of dependents per distinct members row."""
     feeds = Feeds(spark, data_dir)
-    return cadence.member_profile(feeds.members(), feeds.dependents(), AS_OF)
+    return cadence.member_profile(feeds.members(), feeds.dependents(), as_of)
 
 
-def _features(feeds: Feeds, year: int | None) -> DataFrame:
-    return cadence.cadence_features(feeds.transactions(), feeds.members(), feeds.dependents(), year, AS_OF)
+def _features(feeds: Feeds, year: int | None, as_of: dt.datetime) -> DataFrame:
+    return cadence.cadence_features(feeds.transactions(), feeds.members(), feeds.dependents(), year, as_of)
 
 
-def deposit_cadence_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def deposit_cadence_features(spark: SparkSession, data_dir: str,
+                             year: int = CADENCE_YEAR, as_of: dt.datetime = AS_OF) -> DataFrame:
     """Cadence features of the year, also written as one text folder per member."""
     feeds = Feeds(spark, data_dir)
     base = f"{output_dir(spark, 'deposit_cadence_features', data_dir)}/by_member"
-    runs.write_features_by_member(_features(feeds, CADENCE_YEAR), base)
+    runs.write_features_by_member(_features(feeds, year, as_of), base)
     return runs.read_csv(spark, base, runs.FEATURE_SCHEMA).select(*cadence.FEATURE_COLUMNS)
 
 
-def deposit_cadence_all_years(spark: SparkSession, data_dir: str) -> DataFrame:
+def deposit_cadence_all_years(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
     """Cadence feature rows for every year, each year computed on its own deposits."""
-    return _features(Feeds(spark, data_dir), None)
+    return _features(Feeds(spark, data_dir), None, as_of)
 
 
-def write_features_by_member(spark: SparkSession, data_dir: str) -> DataFrame:
+def write_features_by_member(spark: SparkSession, data_dir: str,
+                             year: int = CADENCE_YEAR, as_of: dt.datetime = AS_OF) -> DataFrame:
     """Cadence features written as one text folder per member; rows per member."""
-    features = _features(Feeds(spark, data_dir), CADENCE_YEAR)
+    features = _features(Feeds(spark, data_dir), year, as_of)
     return runs.write_features_by_member(features, f"{output_dir(spark, 'write_features_by_member', data_dir)}/by_member")
 
 
-def write_features_by_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cadence features written into 64 stable hash buckets of members; rows per bucket."""
-    features = _features(Feeds(spark, data_dir), CADENCE_YEAR)
-    return runs.write_features_by_bucket(features, f"{output_dir(spark, 'write_features_by_bucket', data_dir)}/by_bucket")
+def write_features_by_bucket(spark: SparkSession, data_dir: str,
+                             year: int = CADENCE_YEAR, as_of: dt.datetime = AS_OF, buckets: int = 64) -> DataFrame:
+    """Cadence features written into stable hash buckets of members; rows per bucket."""
+    features = _features(Feeds(spark, data_dir), year, as_of)
+    return runs.write_features_by_bucket(features, f"{output_dir(spark, 'write_features_by_bucket', data_dir)}/by_bucket", buckets)
 
 
 # Approximate reports ----------------------------------------------------------------------------
 
-def approx_patients_per_procedure(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_patients_per_procedure(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
     """Estimated distinct patients per patient age and procedure code (HyperLogLog++)."""
     feeds = Feeds(spark, data_dir)
     return approx.patients_per_procedure(feeds.claims(), feeds.claim_details(), feeds.members(),
-                                         feeds.dependents(), AS_OF)
+                                         feeds.dependents(), as_of)
 
 
 def approx_active_members_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -557,7 +561,7 @@ def approx_active_members_per_month(spark: SparkSession, data_dir: str) -> DataF
     return approx.active_members_per_month(feeds.claims(), feeds.transactions())
 
 
-def approx_spend_quantiles_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_spend_quantiles_by_age(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
     """Approximate median and 90th percentile of per-claim patient spend per patient age."""
     feeds = Feeds(spark, data_dir)
-    return approx.spend_quantiles_by_age(feeds.claims(), feeds.members(), feeds.dependents(), AS_OF)
+    return approx.spend_quantiles_by_age(feeds.claims(), feeds.members(), feeds.dependents(), as_of)

@@ -45,11 +45,11 @@ def load_table(spark: SparkSession, target: str, inp: DataFrame, weight: F.Colum
     so it stays exact when tasks or stages are re-run.
     """
     table_base, rejects_base = f"{out_base}/{target}", f"{out_base}/rejects/{target}"
-    write_keyed_table(collapse(inp.where(~F.col("_rejected")), weight), target, table_base)
+    table = write_keyed_table(collapse(inp.where(~F.col("_rejected")), weight), target, table_base)
     rejects = inp.where(F.col("_rejected")).withColumn("source_rows", weight.cast("bigint"))
-    write_version(rejects.drop(*[c for c in rejects.columns if c.startswith("_")]), rejects_base, "parquet")
-    stored = read_current(spark, table_base).select("source_rows", F.lit(1).alias("_stored"))
-    rejected = read_current(spark, rejects_base).select("source_rows", F.lit(0).alias("_stored"))
+    rejects = write_version(rejects.drop(*[c for c in rejects.columns if c.startswith("_")]), rejects_base, "parquet")
+    stored = spark.read.parquet(table).select("source_rows", F.lit(1).alias("_stored"))
+    rejected = spark.read.parquet(rejects).select("source_rows", F.lit(0).alias("_stored"))
     kept = F.coalesce(F.sum(F.when(F.col("_stored") == 1, F.col("source_rows"))), F.lit(0))
     dropped = F.coalesce(F.sum(F.when(F.col("_stored") == 0, F.col("source_rows"))), F.lit(0))
     written = F.coalesce(F.sum("_stored"), F.lit(0))

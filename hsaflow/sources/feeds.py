@@ -59,6 +59,12 @@ def _status(spark: SparkSession, path: str) -> tuple[int, int]:
     return st.getModificationTime(), size
 
 
+def _has_text(spark: SparkSession, path: str) -> bool:
+    """Whether a folder or file of comma-separated text stands at ``path``."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def load_raw(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     """A feed table as stored, columns in feed order.
 
@@ -177,19 +183,21 @@ class Feeds:
 
     ``Feeds(spark, data_dir).claims()`` returns typed claims; every call
     builds a fresh lazy plan, so Catalyst prunes each use independently.
-    With ``fmt="csv"`` each feed is a folder (or file) named for the feed
-    holding header-less comma-separated text.
+    A feed is ``<feed>.parquet``, or a folder (or file) ``<feed>`` holding
+    header-less comma-separated text; ``fmt`` ("parquet" or "csv") settles which
+    is read, by default the text where it is there.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, fmt: str = "parquet"):
+    def __init__(self, spark: SparkSession, data_dir: str, fmt: str | None = None):
         self.spark = spark
         self.data_dir = data_dir
         self.fmt = fmt
 
     def raw(self, feed: str) -> DataFrame:
         """A feed as stored."""
-        if self.fmt == "csv":
-            return load_csv(self.spark, f"{self.data_dir.rstrip('/')}/{feed}", feed)
+        text = f"{self.data_dir.rstrip('/')}/{feed}"
+        if self.fmt == "csv" or self.fmt is None and _has_text(self.spark, text):
+            return load_csv(self.spark, text, feed)
         return load_raw(self.spark, self.data_dir, feed)
 
     def typed(self, feed: str, observation: Observation | None = None) -> DataFrame:

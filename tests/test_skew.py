@@ -110,3 +110,17 @@ def test_history_pages_flatten_back(spark):
         tuple(r) for r in cadence.deposit_gaps(tx, 2013).collect())
     first = {(r.member_id, r.page): r.first_seq for r in pages.collect()}
     assert all(seq == page * 7 + 1 for (_, page), seq in first.items())
+
+
+def _joins(node):
+    below = node.children()
+    return [node] * (node.nodeName() == "Join") + [j for i in range(below.size()) for j in _joins(below.apply(i))]
+
+
+def test_deposits_are_joined_by_day(spark, small_dir):
+    from hsaflow.plans import jobs
+    for job in (jobs.deposit_flag, jobs.deposit_cadence_all_years):
+        joins = _joins(job(spark, small_dir)._jdf.queryExecution().optimizedPlan())
+        assert joins
+        for join in joins:  # a join on the member alone would put a pooled account's deposits into one task
+            assert "_day#" in join.condition().toString() or "category#" not in join.output().toString()
