@@ -514,7 +514,7 @@ def member_profile(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_O
     return cadence.member_profile(feeds.members(), feeds.dependents(), as_of)
 
 
-def _features(feeds: Feeds, year: int | None, as_of: dt.datetime) -> DataFrame:
+def _features(feeds: Feeds, year: int | None, as_of: dt.datetime = AS_OF) -> DataFrame:
     return cadence.cadence_features(feeds.transactions(), feeds.members(), feeds.dependents(), year, as_of)
 
 
