@@ -1,13 +1,17 @@
-"""License notices in documents: MinHash retrieval of templates over text windows, then exact shingle containment.
+"""License notices in documents: MinHash retrieval of templates over text blocks, then exact shingle containment.
 
-Templates and texts are compared by shingles of five words (letters and digits,
-case ignored). Windows twice as long as a template slide over the text by its
-length, so every notice lies inside one of them. A window that holds at least
-80 % of a template's shingles has a Jaccard similarity of 0.36 or more with it;
-one of 32 single-value MinHash bands then agrees with a probability above
-0.999999. Retrieved pairs are confirmed by counting the template's shingles in
-the window, so chance matches don't stay. Of templates that differ in a word or
-two, such as versions of one license, only the best match of a text is reported.
+Templates are the usual notices of common licenses. Long ones are cut into
+passages, so that a part of one is found too. Passages and texts are compared by shingles of five words
+(letters and digits, case ignored). A text is cut into blocks no longer than a
+passage; a passage is retrieved where its lowest shingle in one of 32 MinHash
+bands is also the lowest of a block. It is confirmed if a stretch of the text
+around that shingle, at most twice as long as the passage, holds at least 80 % of
+its shingles, so chance matches don't stay.
+
+Licenses share wording, and versions of one license often differ in a word or
+two. Where matches of several licenses overlap, the one that explains most of
+that place counts. If they explain it equally well, it goes to a license that the
+text shows elsewhere without doubt, or else to all of them.
 
 Results for odd input: null and empty texts have no notices; templates shorter
 than five words are one shingle; exact repeats of a row give the same notices;
@@ -16,7 +20,8 @@ an empty table gives an empty result.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +34,9 @@ from hsaflow.llm.text_arrays import chunks, column, hash_runs, hash_spans, mix,
 
 SHINGLE = 5
 BANDS = 32
+PASSAGE = 64             # shingles of a passage, about
 # Common license notices, by their usual short names.
-TEMPLATES = {
+NOTICES = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0",
     "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
            "the following conditions are met",
@@ -47,6 +53,11 @@ TEMPLATES = {
 }
 
 
+def common_licenses() -> dict[str, str]:
+    """The notices of common licenses."""
+    return NOTICES
+
+
 def _plain() -> np.ndarray:
     """Letters in lower case, digits and bytes beyond ASCII as they are, everything else as a space."""
     table = np.full(256, 32, np.uint8)
@@ -82,57 +93,139 @@ def band_values(hashes: np.ndarray, band: int) -> np.ndarray:
 KEYS = mix(np.arange(1, 2 * BANDS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
+class Match(NamedTuple):
+    """A passage found in a text."""
+
+    license: int
+    places: np.ndarray       # the text's shingles that are in the passage
+    share: float             # of the passage's shingles
+
+
 class Templates:
-    """Shingles and MinHash values of the templates."""
+    """Shingles and MinHash values of the templates' passages."""
 
-    def __init__(self, texts: dict[str, str], share: float):
+    def __init__(self, texts: dict[str, str | Iterable[str]], share: float):
         self.names, self.share = list(texts), share
-        self.parts = []
-        for text in texts.values():
-            data = np.frombuffer(text.encode(), np.uint8)
-            self.parts.append(np.unique(shingles(data, np.array([0, len(data)]))[0]))
-        self.minima = [[band_values(part, band).min() for part in self.parts] for band in range(BANDS)]
-        self.alike = np.array([[np.isin(a, b).mean() >= share for b in self.parts] for a in self.parts])
+        self.parts, self.license = [], []
+        for number, own in enumerate(texts.values()):
+            for text in [own] if isinstance(own, str) else own:
+                data = np.frombuffer(text.encode(), np.uint8)
+                found = shingles(data, np.array([0, len(data)]))[0]
+                passages = np.array_split(found, max(1, round(len(found) / PASSAGE))) if len(found) else []
+                self.parts += map(np.unique, passages)
+                self.license += [number] * len(passages)
+        self.shingles = [np.unique(np.concatenate([np.zeros(0, np.uint64), *(p for p, i in zip(self.parts, self.license) if i == number)]))
+                         for number in range(len(self.names))]
+        # By level, where blocks have 2 ** level shingles: for each band the lowest values in order, and whose they are.
+        self.levels = {}
+        for level in sorted({len(part).bit_length() - 1 for part in self.parts}):
+            own = np.array([i for i, part in enumerate(self.parts) if len(part).bit_length() - 1 == level])
+            hashes = np.concatenate([self.parts[i] for i in own])
+            first = np.cumsum([0, *(len(self.parts[i]) for i in own[:-1])])
+            self.levels[level] = []
+            for band in range(BANDS if level else 1):  # all bands agree on blocks of one shingle
+                lowest = np.minimum.reduceat(band_values(hashes, band), first)
+                order = np.argsort(lowest)
+                some = np.zeros(1 << 16, bool)
+                some[lowest >> np.uint64(48)] = True
+                self.levels[level].append((lowest[order], own[order], some))
+
+    def _retrieve(self, hashes: np.ndarray, bounds: np.ndarray) -> set[tuple[int, int]]:
+        """Passages and the shingles of the texts by which they were retrieved."""
+        sizes, pairs, joined = np.diff(bounds), set(), []
+        for level in range(1, max(self.levels, default=0) + 1):  # each block joins two of the level below, or a text's last one
+            below = -(-sizes // (1 << level - 1))
+            text, step = stretches(-(-sizes // (1 << level)))
+            joined.append(((np.cumsum(below) - below)[text] + 2 * step, bounds[text] + (step << level)))
+        for band in range(BANDS if len(hashes) else 0):
+            values = lowest = band_values(hashes, band)
+            starts = np.arange(len(hashes))
+            for level in range(len(joined) + 1):
+                if level:
+                    below, starts = joined[level - 1]
+                    lowest = np.minimum.reduceat(lowest, below)
+                if level not in self.levels or band >= len(self.levels[level]):
+                    continue
+                known, owner, some = self.levels[level][band]
+                same = np.flatnonzero(some[lowest >> np.uint64(48)])
+                first, last = np.searchsorted(known, lowest[same], "left"), np.searchsorted(known, lowest[same], "right")
+                for at, a, b in zip(*(x[first < last].tolist() for x in (same, first, last))):
+                    place = int(starts[at] + np.argmax(values[starts[at]:starts[at] + (1 << level)] == lowest[at]))
+                    pairs.update((i, place) for i in owner[a:b].tolist())
+        return pairs
+
+    def _confirm(self, part: np.ndarray, hashes: np.ndarray, anchor: int) -> np.ndarray | None:
+        """Places of a passage's shingles in the shortest stretch around a shingle that holds most of them, if those are enough."""
+        reach = 2 * len(part)
+        first = max(0, anchor - reach + 1)
+        near = hashes[first:anchor + reach]
+        which = np.minimum(np.searchsorted(part, near), len(part) - 1)
+        places = np.flatnonzero(part[which] == near)
+        which, places = which[places], places + first
+        if len(np.unique(which)) < self.share * len(part):
+            return None
+        order = np.argsort(which, kind="stable")
+        before = np.full(len(which), -1)  # where the same shingle stood last
+        before[order[1:]] = np.where(which[order[1:]] == which[order[:-1]], order[:-1], -1)
+        start, end = np.arange(len(which))[:, None], np.arange(len(which))
+        number = np.cumsum((before < start) & (end >= start), axis=1)  # different shingles from start to end
+        extent = places - places[:, None]
+        allowed = (extent < reach) & (places[:, None] <= anchor) & (places >= anchor)
+        start, end = divmod(int(np.argmax(np.where(allowed, number * 2 * reach - extent, -1))), len(which))
+        return places[start:end + 1] if number[start, end] >= self.share * len(part) else None
 
     def search(self, hashes: np.ndarray, bounds: np.ndarray) -> dict[tuple[int, int], tuple[float, int]]:
-        """For each text and template, the highest containment in a window and that window's first shingle."""
-        blocks = {}
-        for length in {len(part) for part in self.parts}:
-            text, step = stretches(-(-np.diff(bounds) // length))  # a window is a block and the next one of the same text
-            blocks[length] = text, bounds[text] + step * length, np.append(text[1:] != text[:-1], True)[:len(text)]
-        pairs = set()
-        for band in range(BANDS if len(hashes) else 0):
-            values = band_values(hashes, band)
-            lowest = {length: np.minimum.reduceat(values, starts) if length > 1 else values for length, (_, starts, _) in blocks.items()}
-            for i, part in enumerate(self.parts):
-                same = np.flatnonzero(lowest[len(part)] == self.minima[band][i])
-                last = blocks[len(part)][2]
-                pairs.update((i, at) for at in same.tolist())
-                pairs.update((i, at - 1) for at in same.tolist() if at and not last[at - 1])
+        """For each text and license, the highest containment of a passage and the first shingle of that place."""
+        found, ends = {}, {}
+        for i, anchor in sorted(self._retrieve(hashes, bounds)):
+            if anchor < ends.get(i, 0):
+                continue  # inside the passage's last match
+            row = int(np.searchsorted(bounds, anchor, "right")) - 1
+            places = self._confirm(self.parts[i], hashes[bounds[row]:bounds[row + 1]], anchor - int(bounds[row]))
+            if places is not None:
+                ends[i] = int(bounds[row] + places[-1]) + 1
+                share = len(np.unique(hashes[bounds[row] + places])) / len(self.parts[i])
+                found.setdefault(row, []).append(Match(self.license[i], places, share))
         best = {}
-        for i, at in sorted(pairs):
-            text, starts, _ = blocks[len(self.parts[i])]
-            row, start = int(text[at]), int(starts[at])
-            share = float(np.isin(self.parts[i], hashes[start:min(start + 2 * len(self.parts[i]), bounds[row + 1])]).mean())
-            if share >= self.share and share > best.get((row, i), (0, 0))[0]:
-                best[row, i] = share, int(start - bounds[row])
-        return {(row, i): found for (row, i), found in best.items()
-                if not any(self.alike[i, j] and best.get((row, j), (0, 0))[0] > found[0] for j in range(len(self.parts)))}
-
-
-def find_notices(documents: DataFrame, templates: dict[str, str] | None = None, share: float = 0.8) -> DataFrame:
-    """License notices: the document's row (``document``), ``license``, ``first_word`` of the window and ``containment``.
-
-    One row per document and template, for the window that holds most of it (the
-    first one if several do). `templates` maps names to texts; every template
-    with at least `share` of its shingles in a window is reported.
+        for row, matches in sorted(found.items()):
+            for match in self._settled(matches, hashes[bounds[row]:bounds[row + 1]]):
+                if match.share > best.get((row, match.license), (0, 0))[0]:
+                    best[row, match.license] = match.share, int(match.places[0])
+        return best
+
+    def _settled(self, matches: list[Match], hashes: np.ndarray) -> list[Match]:
+        """A text's matches without those that another license explains better, in order of place."""
+        licenses = {m.license for m in matches}
+        if len(licenses) > 1:
+            covered = {i: np.cumsum(np.append(0, np.isin(hashes, self.shingles[i]))) for i in licenses}
+            groups = [], [], []  # explained best by one license, by several equally well, or better by another
+            for match in matches:
+                number = {i: int(c[match.places[-1] + 1] - c[match.places[0]]) for i, c in covered.items()}
+                own = number.pop(match.license)
+                rivals = {i for i, n in number.items() if n >= own}
+                groups[(len(rivals) > 0) + (max(number.values()) > own)].append((match, rivals))
+            matches, shown = [], set()
+            for group in groups:
+                kept = [match for match, rivals in group if not rivals & shown]
+                matches += kept
+                shown |= {m.license for m in kept}
+        return sorted(matches, key=lambda m: int(m.places[0]))
+
+
+def find_notices(documents: DataFrame, templates: dict[str, str | Iterable[str]] | None = None, share: float = 0.8) -> DataFrame:
+    """License notices: the document's row (``document``), ``license``, ``first_word`` of the notice and ``containment``.
+
+    One row per document and license, for the place that holds most of one of its
+    passages (the first one if several do). `templates` maps names to one or more
+    texts, by default those of `common_licenses`; a license is reported if a place
+    has at least `share` of a passage's shingles and no other license explains it better.
     """
     frame = documents.select(F.struct("*").alias("document"))
+    known = Templates(templates or common_licenses(), share)
     schema = T.StructType([*frame.schema.fields, T.StructField("license", T.StringType()), T.StructField("first_word", T.LongType()),
                            T.StructField("containment", T.DoubleType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = Templates(templates or TEMPLATES, share)
         for batch in batches:
             rows = column(batch, "document")
             for first, _, data, bounds in chunks(pc.struct_field(rows, "text")):

@@ -154,6 +154,20 @@ def test_license_notices(spark):
     assert got == {(0, "Apache-2.0"), (1, "GPL-3.0"), (6, "MIT"), (6, "CC-BY-NC-4.0")}
 
 
+def found_licenses(*texts):
+    known = license_scan.Templates(license_scan.common_licenses(), 0.8)
+    data = [np.frombuffer(text.encode(), np.uint8) for text in texts]
+    best = known.search(*license_scan.shingles(np.concatenate(data), np.cumsum([0, *map(len, data)])))
+    return [{known.names[i] for row, i in best if row == at} for at in range(len(texts))]
+
+
+def test_notices_of_two_versions_in_one_document():
+    first, second = "This work is licensed under the GNU General Public License, version 3", "That work is licensed under the GNU General Public License, version 2"
+    filler = " ".join(f"w{i}" for i in range(50))
+    assert found_licenses(f"{first}. {filler} {second}.", f"{first}. {second}.", first, second) == [
+        {"GPL-2.0", "GPL-3.0"}, {"GPL-2.0", "GPL-3.0"}, {"GPL-3.0"}, {"GPL-2.0"}]
+
+
 def test_empty_tables(spark):
     empty, labels = spark.createDataFrame([], SCHEMA), spark.createDataFrame([], "doc_id long, quality int, toxic int")
     assert passage_attention.score_documents(empty, passage_attention.fit(empty, labels)).count() == 0
