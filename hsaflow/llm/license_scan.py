@@ -1,7 +1,8 @@
 """License notices in documents: MinHash retrieval of templates over text blocks, then exact shingle containment.
 
-Templates are the usual notices of common licenses. Long ones are cut into
-passages, so that a part of one is found too. Passages and texts are compared by shingles of five words
+Templates are the usual notices and the full texts of common licenses, several
+for each license. Long ones are cut into passages, so that a part of a license
+text is found too. Passages and texts are compared by shingles of five words
 (letters and digits, case ignored). A text is cut into blocks no longer than a
 passage; a passage is retrieved where its lowest shingle in one of 32 MinHash
 bands is also the lowest of a block. It is confirmed if a stretch of the text
@@ -21,6 +22,7 @@ an empty table gives an empty result.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from importlib.resources import files
 from typing import NamedTuple
 
 import numpy as np
@@ -35,27 +37,61 @@ from hsaflow.llm.text_arrays import chunks, column, hash_runs, hash_spans, mix,
 SHINGLE = 5
 BANDS = 32
 PASSAGE = 64             # shingles of a passage, about
-# Common license notices, by their usual short names.
+_GNU = ("This {0} is free software: you can redistribute it and/or modify it under the terms of the GNU {1} as published by the Free "
+        "Software Foundation, either version {2} of the License, or (at your option) any later version")
+_GNU_ONLY = ("This {0} is free software; you can redistribute it and/or modify it under the terms of the GNU {1} version {2} as published "
+             "by the Free Software Foundation")
+_GNU_SHORT = "This work is licensed under the GNU {1}, version {2}"
+
+
+def _gnu(name: str, *versions: str) -> list[str]:
+    return [text.format(work, name, version) for version in versions for work in ("program", "library") for text in (_GNU, _GNU_ONLY, _GNU_SHORT)]
+
+
+# Common license notices, by the licenses' usual short names.
 NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
-           "the following conditions are met",
-    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0",
-    "GPL-2.0": "This work is licensed under the GNU General Public License, version 2",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
-    "ISC": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
-    "MIT": "Released under the MIT License",
-    "MIT-text": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-                "documentation files",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+    "AGPL-3.0": _gnu("Affero General Public License", "3"),
+    "Apache-2.0": ["Licensed under the Apache License, Version 2.0",
+                   "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License",
+                   "Licensed to the Apache Software Foundation (ASF) under one or more contributor license agreements"],
+    "BSD": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
+            "conditions are met",
+            "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file"],
+    "BSL-1.0": ["Distributed under the Boost Software License, Version 1.0"],
+    "CC0-1.0": ["To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring rights to this "
+                "software to the public domain worldwide",
+                "This work is licensed under the CC0 1.0 Universal Public Domain Dedication"],
+    "EPL-1.0": ["This program and the accompanying materials are made available under the terms of the Eclipse Public License v1.0 which "
+                "accompanies this distribution"],
+    "EPL-2.0": ["This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 which is "
+                "available at https://www.eclipse.org/legal/epl-2.0"],
+    "GPL-2.0": _gnu("General Public License", "2"),
+    "GPL-3.0": _gnu("General Public License", "3"),
+    "LGPL-2.0": _gnu("Library General Public License", "2"),
+    "LGPL-2.1": _gnu("Lesser General Public License", "2.1"),
+    "LGPL-3.0": _gnu("Lesser General Public License", "3"),
+    "MIT": ["Released under the MIT License", "Licensed under the MIT License", "Distributed under the MIT License",
+            "Use of this source code is governed by an MIT-style license that can be found in the LICENSE file",
+            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"],
+    "ISC": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"],
+    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
+} | {
+    f"CC-{code}-{version}": [f"Licensed under CC {code} {version}",
+                             f"This work is licensed under a Creative Commons {name} {version} {scope} License",
+                             f"Text is available under the Creative Commons {name} License {version}"]
+    for version, scope in (("3.0", "Unported"), ("4.0", "International"))
+    for code, name in (("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"),
+                       ("BY-ND", "Attribution-NoDerivatives"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+                       ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"))
 }
 
 
-def common_licenses() -> dict[str, str]:
-    """The notices of common licenses."""
-    return NOTICES
+def common_licenses() -> dict[str, list[str]]:
+    """The notices of common licenses, and full texts from the package's folder ``license_texts``."""
+    templates = {name: list(texts) for name, texts in NOTICES.items()}
+    for file in sorted(files("hsaflow.llm").joinpath("license_texts").iterdir(), key=lambda f: f.name):
+        templates.setdefault(file.name.removesuffix(".txt"), []).append(file.read_text(encoding="utf-8"))
+    return templates
 
 
 def _plain() -> np.ndarray:

@@ -161,6 +161,25 @@ def found_licenses(*texts):
     return [{known.names[i] for row, i in best if row == at} for at in range(len(texts))]
 
 
+def test_reworded_and_cut_license_headers():
+    gnu = ("{} is free software: you can redistribute it and/or modify\n# it under the terms of the GNU {} as published by\n"
+           "# the Free Software Foundation, either version {} of the License, or\n# (at your option) any later version.")
+    filler = " ".join(f"w{i}" for i in range(90))
+    assert found_licenses(
+        filler + "\n# " + gnu.format("This program", "General Public License", 3) + filler,
+        gnu.format("Our little tool", "General Public License", 2), gnu.format("This library", "Lesser General Public License", "2.1"),
+        gnu.format("This program", "Affero General Public License", 3)[:-30], filler) == [
+            {"GPL-3.0"}, {"GPL-2.0"}, {"LGPL-2.1"}, {"AGPL-3.0"}, set()]
+
+
+def test_license_texts_whole_and_in_part():
+    texts = {name: text[-1] for name, text in license_scan.common_licenses().items() if len(text[-1]) > 700}
+    assert {"AGPL-3.0", "LGPL-2.1", "CC0-1.0", "EPL-2.0", "MIT", "BSD-2-Clause", "BSD-3-Clause"} <= set(texts)
+    assert found_licenses(*texts.values()) == [{name} for name in texts]
+    long = {name: text for name, text in texts.items() if len(text) > 10_000}
+    assert all(name in found for name, found in zip(long, found_licenses(*(text[len(text) // 4:len(text) // 2] for text in long.values()))))
+
+
 def test_notices_of_two_versions_in_one_document():
     first, second = "This work is licensed under the GNU General Public License, version 3", "That work is licensed under the GNU General Public License, version 2"
     filler = " ".join(f"w{i}" for i in range(50))
