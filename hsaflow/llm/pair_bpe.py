@@ -1,9 +1,10 @@
 """Byte-level BPE encoding and decoding of a documents table with an existing vocabulary.
 
-Words that are new to a batch are encoded together. An index maps each pair of
-neighbouring symbols to all places where it occurs in those words. Pairs that the
-vocabulary can merge are taken in ascending rank, in all words at once, and only
-the lists of the neighbouring pairs change.
+Words that are new to a batch are encoded together. An index maps blocks of
+neighbouring merge ranks to all places in those words where a pair of such a rank
+stands. Blocks are taken in ascending order; in each, every word merges its own
+lowest rank, and only the entries of the neighbouring pairs change. Words don't
+affect each other, so the ids are those of merging one pair at a time.
 
 The vocabulary file is read once, by the caller's process, and sent to the
 tasks; its size is that of the vocabulary and does not depend on the corpus.
