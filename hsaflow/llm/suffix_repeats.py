@@ -1,15 +1,16 @@
-"""Remove byte strings that occur earlier in the corpus, with longest-previous-factor arrays.
+"""Remove byte strings that occur earlier in the corpus, by suffix order and previous occurrences.
 
 Texts are UTF-8 bytes. A byte is removed when a string of `length` bytes that
 covers it also starts earlier (in a document with a smaller id, or earlier in
 the same document). Strings are judged on the input, and the first occurrence of
 each stays.
 
-Stretches of text that may repeat are brought together by content. There the
-suffixes starting in them are sorted, and for each one the nearest suffixes on
-either side that start earlier in the corpus (previous and next smaller
-position) give its longest earlier match; it is removed when that match is long
-enough. Matches are byte comparisons, not hashes.
+Whole copies of a text are marked first. Stretches of the other texts that may
+repeat are brought together by content, and equal stretches are marked as a
+whole. The suffixes starting in the rest are sorted by their first `length`
+bytes; one is removed when a suffix with the same bytes starts earlier in the
+corpus (previous or next smaller position). How far a match goes on beyond that
+is not computed, as it doesn't change what is removed.
 
 Results for odd input: a null or empty text has no bytes and loses none; a text
 shorter than `length` keeps all; exact repeats of a row (same id and text) get
