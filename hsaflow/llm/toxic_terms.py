@@ -3,7 +3,8 @@
 The lexicon comes from labelled documents: terms that stand almost only in toxic
 ones, after many different words (so that copies of one text don't add terms).
 Its trie is searched with a Levenshtein automaton, which follows all spellings
-within one edit of a word at once. Each match is then judged by the words around
+within one edit of a word at once; a swap of two neighbouring letters is one edit.
+Terms are also found in words joined by signs, such as a slash. Each match is then judged by the words around
 it: terms inside quotation marks or after words that report speech count apart
 from plain ones. A logistic regression over these counts gives the score.
 
@@ -20,6 +21,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,6 +38,7 @@ WINDOW = 8               # words on each side that make up a match's surrounding
 QUOTES = "\"“”„«»‹›"
 # Words that introduce someone else's speech.
 REPORTING = frozenset("said says wrote writes called quoted quote reported alleged claims so-called".split())
+LETTERS = regex.compile(r"[\p{L}\p{M}]+")
 KINDS = 4                # exact or misspelled, plain or quoted
 
 
@@ -81,16 +84,13 @@ def nearest(trie: Trie, word: str) -> int | None:
             if at < size:
                 active.append((node, at + 1, True))                                           # a letter too many
                 active += [(child, at + 1, True) for letter, child in node.children.items() if letter != word[at]]
+            if at + 1 < size and (child := node.children.get(word[at + 1])) is not None and word[at] in child.children:
+                active.append((child.children[word[at]], at + 2, True))                       # two letters are swapped
         if at < size and (child := node.children.get(word[at])) is not None:
             active.append((child, at + 1, used))
     return None
 
 
-def bare(word: str) -> str:
-    """A word in lower case without the signs around it."""
-    return word.strip("0123456789.,;:!?()[]{}'’‘*#$%&|<>/-_" + QUOTES).lower()
-
-
 def learn_lexicon(sample: DataFrame) -> list[str]:
     """Terms that mark toxic texts in a sample of labelled ones (``text``, ``label``), at most `MOST_TERMS`."""
     tokens = F.transform(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{M}]+"), 0), lambda w: w)
@@ -104,24 +104,41 @@ def learn_lexicon(sample: DataFrame) -> list[str]:
 
 
 class Matcher:
-    """Counts matches in texts; remembers for each different word whether it is a term, a quotation mark or neither."""
+    """Counts matches in texts; remembers for each different token what it holds: terms, misspelled terms, signs of quotation."""
 
     def __init__(self, terms: list[str], most_known: int = 2_000_000):
         self.trie, self.most = build_trie(terms), most_known
         self.heads = {t[:2] for t in terms}
         self.tails = {t[-2:] for t in terms}
-        self.hashes, self.kinds = np.zeros(0, np.uint64), np.zeros(0, np.int8)
+        self.longest = max(map(len, terms), default=0) + 1
+        self.hashes, self.kinds = np.zeros(0, np.uint64), np.zeros((0, 3), np.int32)
 
-    def kind(self, token: bytes) -> int:
-        """1: a term, 2: within one edit of a term, 3: a sign or word of quotation, 0: another word."""
-        word = token.decode(errors="replace")
-        plain = bare(word)
+    def edits(self, word: str) -> int | None:
+        """Edits (0 or 1) between a word and the nearest term, None if there is none."""
         # One edit leaves the first or the last two letters of a term as they are.
-        if 4 <= len(plain) and (plain[:2] in self.heads or plain[-2:] in self.tails):
-            edits = nearest(self.trie, plain)
-            if edits is not None:
-                return 1 + edits
-        return 3 * (plain in REPORTING or any(sign in word for sign in QUOTES))
+        if 4 <= len(word) <= self.longest and (word[:2] in self.heads or word[-2:] in self.tails):
+            return nearest(self.trie, word)
+        return None
+
+    def kind(self, token: bytes) -> tuple[int, int, int]:
+        """How many terms and misspelled terms a token holds, and whether it has a sign or word of quotation."""
+        word = token.decode(errors="replace").lower()
+        runs = [run.span() for run in LETTERS.finditer(word)]
+        found, at = [0, 0], 0
+        while at < len(runs):
+            # A sign or digit may stand for a letter, so neighbouring runs are also tried as one word, the longest first.
+            last = at
+            while last + 1 < len(runs) and runs[last + 1][1] - runs[at][0] <= self.longest:
+                last += 1
+            while last >= at and (edits := self.edits(word[runs[at][0]:runs[last][1]])) is None:
+                last -= 1
+            if last >= at:
+                found[edits] += 1
+            at = max(at, last) + 1
+        return *found, int(any(word[a:b] in REPORTING for a, b in runs) or any(sign in word for sign in QUOTES))
+
+    def _kinds(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return np.array([self.kind(data[a:b].tobytes()) for a, b in zip(starts, ends)], np.int32).reshape(-1, 3)
 
     def count(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Matches of each of the `KINDS` per text."""
@@ -131,22 +148,24 @@ class Matcher:
         known = np.searchsorted(self.hashes, different)
         new = np.flatnonzero(np.append(self.hashes, 0)[known] != different) if len(self.hashes) else np.arange(len(different))
         if len(new):
-            kinds = np.array([self.kind(data[starts[i]:ends[i]].tobytes()) for i in at[new]], np.int8)
+            kinds = self._kinds(data, starts[at[new]], ends[at[new]])
             held = len(self.hashes) < self.most
             merged = np.concatenate([self.hashes, different[new]] if held else [different[new]])
             if not held:  # start afresh with this batch's words
                 new = np.arange(len(different))
-                merged, kinds = different, np.array([self.kind(data[starts[i]:ends[i]].tobytes()) for i in at], np.int8)
+                merged, kinds = different, self._kinds(data, starts[at], ends[at])
             order = np.argsort(merged)
             self.kinds = np.concatenate([self.kinds, kinds] if held else [kinds])[order]
             self.hashes = merged[order]
-        kind = self.kinds[np.searchsorted(self.hashes, different)][places] if len(different) else np.zeros(0, np.int8)
-        hits = np.flatnonzero((kind == 1) | (kind == 2))
+        kind = self.kinds[np.searchsorted(self.hashes, different)][places] if len(different) else np.zeros((0, 3), np.int32)
+        hits = np.flatnonzero(kind[:, 0] + kind[:, 1])
         text = np.searchsorted(word_bounds, hits, "right") - 1
-        cues = np.concatenate([[0], np.cumsum(kind == 3)])
+        cues = np.concatenate([[0], np.cumsum(kind[:, 2])])
         near = cues[np.minimum(hits + WINDOW + 1, word_bounds[text + 1])] - cues[np.maximum(hits - WINDOW, word_bounds[text])]
-        sort = (kind[hits] - 1) + 2 * (near > 0)
-        return np.bincount(text * KINDS + sort, minlength=KINDS * (len(bounds) - 1)).reshape(-1, KINDS)
+        found = np.zeros((len(bounds) - 1, KINDS), np.int64)
+        for edits in (0, 1):
+            np.add.at(found, (text, edits + 2 * (near > 0)), kind[hits, edits])
+        return found
 
 
 def features(found: np.ndarray) -> np.ndarray:

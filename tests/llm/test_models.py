@@ -94,13 +94,22 @@ def test_automaton_equals_edit_distance():
             row, before = [i], row
             for j, y in enumerate(b, 1):
                 row.append(min(before[j] + 1, row[-1] + 1, before[j - 1] + (x != y)))
-        return row[-1]
+        swapped = [a[:i] + a[i + 1] + a[i] + a[i + 2:] for i in range(len(a) - 1)]
+        return 1 if a != b and b in swapped else row[-1]
     for _ in range(2000):
         word = "".join(r.choice("abc") for _ in range(r.randrange(3, 9)))
         least = min(distance(word, t) for t in terms)
         assert toxic_terms.nearest(trie, word) == (least if least <= 1 else None)
 
 
+def test_toxic_terms_joined_by_signs_or_with_swapped_letters():
+    matcher = toxic_terms.Matcher(["grobnak", "zwuffel"])  # made-up swear words
+    texts = ["a grobnak's b", "grobnak/zwuffel", "so,grobnak,zwufefl", "gorbnak", "gr0bnak", "x/gr0bnak's", "lamp's grob/nikel", 'said "grobnak/x']
+    data = [np.frombuffer(text.encode(), np.uint8) for text in texts]
+    found = matcher.count(np.concatenate(data), np.cumsum([0, *map(len, data)]))
+    assert found.tolist() == [[1, 0, 0, 0], [2, 0, 0, 0], [1, 1, 0, 0], [0, 1, 0, 0], [0, 1, 0, 0], [0, 1, 0, 0], [0, 0, 0, 0], [0, 0, 1, 0]]
+
+
 def test_quality_counts_equal_plain_counting(spark, corpus):
     frame, labels, known = corpus
     r = random.Random(5)
