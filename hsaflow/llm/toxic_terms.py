@@ -30,7 +30,6 @@ from hsaflow.llm.labelled import fit_logistic, sigmoid, training_documents
 from hsaflow.llm.text_arrays import chunks, column, hash_spans, words
 
 TRAINING_ROWS = 20_000
-MOST_TERMS = 5_000
 LEAST_CONTEXTS = 8       # different words before a term in toxic texts
 LEAST_TOXIC = 0.9        # share of a term's documents that are toxic
 LEAST_FUZZY = 5          # letters a term needs before misspellings count
@@ -92,7 +91,7 @@ def nearest(trie: Trie, word: str) -> int | None:
 
 
 def learn_lexicon(sample: DataFrame) -> list[str]:
-    """Terms that mark toxic texts in a sample of labelled ones (``text``, ``label``), at most `MOST_TERMS`."""
+    """Terms that mark toxic texts in a sample of labelled ones (``text``, ``label``)."""
     tokens = F.transform(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{M}]+"), 0), lambda w: w)
     pairs = (sample.select(F.xxhash64("text").alias("row"), "label", tokens.alias("tokens"))
              .select("row", "label", F.explode(F.expr("transform(tokens, (w, i) -> struct(w AS term, if(i > 0, tokens[i - 1], '') AS before))")))
@@ -100,7 +99,7 @@ def learn_lexicon(sample: DataFrame) -> list[str]:
     found = (pairs.groupBy("term", "before").agg(F.max("label").alias("toxic"), F.min("label").alias("always"))
              .groupBy("term").agg(F.sum("toxic").alias("contexts"), F.avg("always").alias("share")))
     chosen = found.where((F.col("contexts") >= LEAST_CONTEXTS) & (F.col("share") >= LEAST_TOXIC))
-    return sorted(r.term for r in chosen.orderBy(F.desc("contexts"), "term").limit(MOST_TERMS).collect())
+    return sorted(r.term for r in chosen.select("term").collect())
 
 
 class Matcher:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import random
 import zlib
 
@@ -110,6 +111,12 @@ def test_toxic_terms_joined_by_signs_or_with_swapped_letters():
     assert found.tolist() == [[1, 0, 0, 0], [2, 0, 0, 0], [1, 1, 0, 0], [0, 1, 0, 0], [0, 1, 0, 0], [0, 1, 0, 0], [0, 0, 0, 0], [0, 0, 1, 0]]
 
 
+def test_lexicon_keeps_every_term_that_marks_toxic_texts(spark):
+    terms = ["".join(x) for x in itertools.islice(itertools.product("abcdefghij", repeat=4), 6000)]  # made-up words
+    rows = [(" ".join(f"{before} {term}" for term in terms), 1) for before in "klmnopqr"]
+    assert toxic_terms.learn_lexicon(spark.createDataFrame(rows, "text string, label int")) == terms
+
+
 def test_quality_counts_equal_plain_counting(spark, corpus):
     frame, labels, known = corpus
     r = random.Random(5)
