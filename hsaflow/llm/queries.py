@@ -6,14 +6,16 @@ Texts are reported as digests, so that results stay small and comparable.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hsaflow.llm import (byte_digest, license_scan, pair_bpe, passage_attention, simhash_groups, source_mix, suffix_repeats,
-                         toxic_terms, word_repeats)
+from hsaflow.llm import (benchmark_overlap, byte_digest, license_scan, pair_bpe, passage_attention, simhash_groups, source_mix,
+                         suffix_repeats, tokenizer_alignment, toxic_terms, word_repeats)
 from hsaflow.llm import quality_rules as rules
 from hsaflow.llm.labelled import held_out
+from hsaflow.session import job_dir
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,3 +90,27 @@ def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """License notices found in the documents, one row per document and license."""
     return license_scan.find_notices(documents(spark, data_dir)).select("document.doc_id", "license", "first_word", "containment")
+
+
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of each document that stand in a 10-word passage of a benchmark item, and the items they come from."""
+    marked = benchmark_overlap.mark_passages(documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"), window=10)
+    hit = F.aggregate("hits", F.lit(0).cast("long"), lambda total, run: total + run["end"] - run["first"])
+    return marked.select("document.doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+                         F.sha2(F.concat_ws(",", "items").cast("binary"), 256).alias("items_sha256"),
+                         (F.size("hits") > 0).alias("contaminated"))
+
+
+def token_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in each document, and how usual their pairs are in the corpus.
+
+    The vocabularies ``byte_bpe_50k.json`` and ``piece_bpe_32k.model`` are read from the folder that TOKENIZER_DIR names.
+    """
+    a_path, b_path = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    path = f"{job_dir(spark, 'token_links')}/{uuid.uuid4().hex}"
+    aligned = tokenizer_alignment.align(documents(spark, data_dir).select("doc_id", "text"), a_path, b_path)
+    digest = F.when(F.size("links") > 0, F.sha2(F.col("groups").cast("binary"), 256)).otherwise("")
+    aligned.select("document.doc_id", "n_a", "n_b", digest.alias("groups_sha256"), "links").write.parquet(path)
+    counted = tokenizer_alignment.link_statistics(spark.read.parquet(path), tokenizer_alignment.pieces(b_path))
+    links = F.size("links").cast("long")  # every group ends with one link
+    return counted.select("doc_id", "n_a", "n_b", links.alias("n_groups"), links.alias("n_links"), "n_best", "count_sum", "groups_sha256")
