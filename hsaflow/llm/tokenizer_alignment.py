@@ -20,6 +20,7 @@ table gives an empty result. All input columns stay in ``document``.
 from __future__ import annotations
 
 import os
+import struct
 from collections.abc import Iterator
 from functools import cached_property
 
@@ -38,7 +39,7 @@ from hsaflow.llm.text_arrays import chunks, column
 # How the byte-level vocabulary splits text before merging, as the tokenizers library does.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Window alignments that a task remembers before it starts afresh.
-REMEMBERED = 300_000
+REMEMBERED = 200_000
 
 
 class Tokenizers:
@@ -94,8 +95,11 @@ class Aligner:
     def __init__(self, both: Tokenizers):
         self.both = both
         self.lengths = [np.array([len(t) for t in tokens], np.int64) for tokens in (both.a_bytes, both.b_bytes)]
+        self.sizes = [lengths.tolist() for lengths in self.lengths]
+        self.names = [list(map(str, range(len(sizes)))) for sizes in self.sizes]
         self.spaced = [np.array([t[:1] == b" " for t in tokens]) for tokens in (both.a_bytes, both.b_bytes)]
-        self.windows: dict[tuple, tuple[str, bytes]] = {}
+        self.windows: dict[bytes, str] = {}  # groups of each window, and its links
+        self.links: dict[bytes, bytes] = {}
 
     def align(self, text: str) -> tuple[int, int, str, np.ndarray]:
         """Numbers of A and B tokens, their groups as text, and a number for the pair of ids of each link."""
@@ -116,32 +120,41 @@ class Aligner:
         (at_a, from_a), (at_b, from_b) = starts
         _, i, j = np.intersect1d(from_a, from_b, assume_unique=True, return_indices=True)
         cuts_a, cuts_b = at_a[i].tolist() + [len(a)], at_b[j].tolist() + [len(b)]
+        # The ids of a window as packed numbers; B ids are moved behind those of A, so that each pair of tuples is different.
+        packed_a, packed_b = np.array(a, np.int32).tobytes(), (np.array(b, np.int32) + len(both.a_bytes)).tobytes()
         known, groups, links = self.windows, [], []
         i = j = 0
         for to_a, to_b in zip(cuts_a, cuts_b):
             if to_a == i:
                 continue
-            window = (tuple(a[i:to_a]), tuple(b[j:to_b]))
-            found = known.get(window)
-            if found is None:
+            ids = packed_a[4 * i:4 * to_a] + packed_b[4 * j:4 * to_b]
+            if ids not in known:
                 if len(known) >= REMEMBERED:
                     known.clear()
-                found = known[window] = self.window(*window)
-            groups.append(found[0])
-            links.append(found[1])
+                    self.links.clear()
+                known[ids], self.links[ids] = self.window(a[i:to_a], b[j:to_b])
+            groups.append(known[ids])
+            links.append(self.links[ids])
             i, j = to_a, to_b
         return len(a), len(b), ";".join(groups), np.frombuffer(b"".join(links), np.int32)
 
-    def window(self, a: tuple[int, ...], b: tuple[int, ...]) -> tuple[str, bytes]:
+    def window(self, a: list[int], b: list[int]) -> tuple[str, bytes]:
         """Groups of a window, cut where tokens of both sides end, and its links."""
-        ends_a, ends_b = (np.cumsum(lengths[list(ids)]) for lengths, ids in zip(self.lengths, (a, b)))
-        _, i, j = np.intersect1d(ends_a, ends_b, assume_unique=True, return_indices=True)
-        groups, from_a, from_b = [], 0, 0
-        for to_a, to_b in zip((i + 1).tolist(), (j + 1).tolist()):
-            groups.append(",".join(map(str, a[from_a:to_a])) + "|" + ",".join(map(str, b[from_b:to_b])))
-            from_a, from_b = to_a, to_b
-        links = np.array(a)[i] * len(self.both.b_bytes) + np.array(b)[j]
-        return ";".join(groups), links.astype(np.int32).tobytes()
+        (size_a, size_b), (name_a, name_b), count = self.sizes, self.names, len(self.both.b_bytes)
+        groups, links = [], []
+        others, at, own_b, own_a, end_b = iter(b), 0, [], [], 0
+        for i in a:
+            own_a.append(name_a[i])
+            at += size_a[i]
+            while end_b < at:
+                j = next(others)
+                own_b.append(name_b[j])
+                end_b += size_b[j]
+            if end_b == at:
+                groups.append(",".join(own_a) + "|" + ",".join(own_b))
+                links.append(i * count + j)
+                own_a, own_b = [], []
+        return ";".join(groups), struct.pack(f"{len(links)}i", *links)
 
 
 def align(documents: DataFrame, a_path: str, b_path: str) -> DataFrame:
