@@ -23,9 +23,10 @@ from hsaflow.functions.parsing import parse_timestamp
 from hsaflow.operators import aggregates, approx, cadence, dedup, joins, ranking
 from hsaflow.plans import keyed, reports, runs
 from hsaflow.session import job_dir
-from hsaflow.sinks.snapshots import filesystem, write_version
+from hsaflow.sinks.snapshots import current_version, write_version
 from hsaflow.sources import lines as raw_lines
-from hsaflow.sources.feeds import Feeds
+from hsaflow.sources.feeds import TYPERS, Feeds
+from hsaflow.sources.ledger import State, open_state
 from hsaflow.sources.quality import feed_quality_summary as quality_summary
 
 LOG = logging.getLogger("hsaflow")
@@ -38,19 +39,21 @@ INCREMENTAL_CUTOFF = dt.datetime(2014, 1, 1)
 # Version of the stored layout of job outputs (keyed tables, change logs,
 # streaming checkpoints). Raised whenever a stored format changes, so a job
 # never resumes or merges into state written in an older layout.
-OUTPUT_LAYOUT = 5
+OUTPUT_LAYOUT = 6
 
 
 def output_dir(spark: SparkSession, job: str, data_dir: str) -> str:
-    """Output folder of ``job`` for one state of an input folder and one output layout.
+    """Output folder of ``job`` for one input folder and one output layout."""
+    return f"{job_dir(spark, job)}/{hashlib.sha1(data_dir.encode()).hexdigest()[:12]}-layout{OUTPUT_LAYOUT}"
 
-    A feed that is replaced or grows gets a new folder, so stored state never mixes with other input.
+
+def kept_state(spark: SparkSession, job: str, data_dir: str, feeds: list[str]) -> State:
+    """State that ``job`` keeps between runs over the named feeds of an input folder.
+
+    New feed files continue it; a replaced or deleted file starts it afresh.
     """
-    fs, path, _ = filesystem(spark, data_dir)
-    feeds = sorted((s.getPath().getName(), s.getModificationTime(), fs.getContentSummary(s.getPath()).getLength())
-                   for s in fs.listStatus(path)) if fs.exists(path) else []
-    digest = hashlib.sha1(repr((data_dir, feeds)).encode()).hexdigest()[:12]
-    return f"{job_dir(spark, job)}/{digest}-layout{OUTPUT_LAYOUT}"
+    where = Feeds(spark, data_dir)
+    return open_state(spark, output_dir(spark, job, data_dir), {feed: where.path(feed) for feed in feeds})
 
 
 # Typed reads ------------------------------------------------------------------------------------
@@ -393,35 +396,44 @@ def _received_before(cutoff: dt.datetime) -> F.Column:
     return F.col("received_at").isNull() | (F.col("received_at") < dates.ntz_literal(cutoff))
 
 
-def _incremental(spark: SparkSession, data_dir: str, job: str, table: str, existing: DataFrame,
-                 batch: DataFrame) -> DataFrame:
-    """Create the table from the earlier rows if it is absent, then add the batch as a new version."""
-    from hsaflow.sinks.snapshots import current_version
-    base = f"{output_dir(spark, job, data_dir)}/{table}"
-    if current_version(spark, base) is None:
-        runs.incremental_load(spark, base, existing, table)
-    runs.incremental_load(spark, base, batch, table)
+def _add_arrivals(spark: SparkSession, state: State, table: str, rows: DataFrame, load, cutoff: dt.datetime) -> DataFrame:
+    """Add the rows of new feed files to the kept table: first those received before `cutoff`, then the later ones.
+
+    Each step is a new version of the table, and repeating a step changes nothing.
+    """
+    base, early = f"{state.folder}/{table}", _received_before(cutoff)
+    if any(state.new.values()):
+        for batch in (rows.where(early), rows.where(~early)):
+            if current_version(spark, base) is None or not batch.isEmpty():
+                runs.incremental_load(spark, base, load(batch), table)
+        state.finish()
     return runs.read_keyed_table(spark, base, table)
 
 
 def incremental_load_transactions(spark: SparkSession, data_dir: str,
                                   cutoff: dt.datetime = INCREMENTAL_CUTOFF) -> DataFrame:
-    """Movements received from 2014 on upserted into the keyed transactions table of earlier ones."""
-    tx = Feeds(spark, data_dir).transactions()
-    early = _received_before(cutoff)
-    existing = keyed.load_transactions_table(tx.where(early))
-    batch = keyed.load_transactions_table(tx.where(~early))
-    return _incremental(spark, data_dir, f"incremental_load_transactions/{cutoff:%Y%m%dT%H%M%S}", "transactions", existing, batch)
+    """Movements received from 2014 on upserted into the keyed transactions table of earlier ones.
+
+    The table is kept between runs; a later run adds only the feed files that have arrived since.
+    """
+    state = kept_state(spark, f"incremental_load_transactions/{cutoff:%Y%m%dT%H%M%S}", data_dir, ["transactions"])
+    rows = TYPERS["transactions"](Feeds(spark, data_dir).raw("transactions", state.new["transactions"]))
+    return _add_arrivals(spark, state, "transactions", rows, keyed.load_transactions_table, cutoff)
 
 
 def incremental_load_claims(spark: SparkSession, data_dir: str, cutoff: dt.datetime = INCREMENTAL_CUTOFF) -> DataFrame:
-    """Claims received from 2014 on upserted into the keyed claims table of earlier claims."""
-    feeds = Feeds(spark, data_dir)
+    """Claims received from 2014 on upserted into the keyed claims table of earlier claims.
+
+    The table is kept between runs; a later run adds the claims in new feed files, and those with lines in new ones.
+    """
+    state = kept_state(spark, f"incremental_load_claims/{cutoff:%Y%m%dT%H%M%S}", data_dir, ["claims", "claim_details"])
+    feeds, new = Feeds(spark, data_dir), state.new
     claims, details = feeds.claims(), feeds.claim_details()
-    early = _received_before(cutoff)
-    existing = keyed.load_claims_table(claims.where(early), details)
-    batch = keyed.load_claims_table(claims.where(~early), details)
-    return _incremental(spark, data_dir, f"incremental_load_claims/{cutoff:%Y%m%dT%H%M%S}", "claims", existing, batch)
+    if set(new["claims"]) | set(new["claim_details"]) != set(state.files):
+        lines = TYPERS["claim_details"](feeds.raw("claim_details", new["claim_details"])).where(F.lit(bool(new["claim_details"])))
+        arrived = TYPERS["claims"](feeds.raw("claims", new["claims"])).where(F.lit(bool(new["claims"])))
+        claims = arrived.union(claims.join(lines.select("claim_id"), "claim_id", "left_semi").select(*arrived.columns))
+    return _add_arrivals(spark, state, "claims", claims, lambda batch: keyed.load_claims_table(batch, details), cutoff)
 
 
 # Keyed-path reports -----------------------------------------------------------------------------

@@ -65,8 +65,8 @@ def _has_text(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def load_raw(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
-    """A feed table as stored, columns in feed order.
+def load_raw(spark: SparkSession, data_dir: str, feed: str, files: list[str] | None = None) -> DataFrame:
+    """A feed table as stored, columns in feed order; only the given `files` of it, if any are given.
 
     The stored schema is read once per file version and reused, so repeated
     reads start no schema job.
@@ -76,10 +76,10 @@ def load_raw(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     key = (path, mtime, size)
     if key not in _SCHEMAS:
         _SCHEMAS[key] = spark.read.parquet(path).schema
-    return spark.read.schema(_SCHEMAS[key]).parquet(path).select(*FEED_COLUMNS[feed])
+    return spark.read.schema(_SCHEMAS[key]).parquet(*(files or [path])).select(*FEED_COLUMNS[feed])
 
 
-def load_csv(spark: SparkSession, path: str, feed: str) -> DataFrame:
+def load_csv(spark: SparkSession, path: str | list[str], feed: str) -> DataFrame:
     """A header-less, unquoted comma-separated feed as all-text columns.
 
     Short lines are padded with nulls and long lines cut, as a positional
@@ -193,12 +193,17 @@ class Feeds:
         self.data_dir = data_dir
         self.fmt = fmt
 
-    def raw(self, feed: str) -> DataFrame:
-        """A feed as stored."""
+    def path(self, feed: str) -> str:
+        """Where a feed is stored."""
         text = f"{self.data_dir.rstrip('/')}/{feed}"
-        if self.fmt == "csv" or self.fmt is None and _has_text(self.spark, text):
-            return load_csv(self.spark, text, feed)
-        return load_raw(self.spark, self.data_dir, feed)
+        return text if self.fmt == "csv" or self.fmt is None and _has_text(self.spark, text) else feed_path(self.data_dir, feed)
+
+    def raw(self, feed: str, files: list[str] | None = None) -> DataFrame:
+        """A feed as stored, or only some of its files."""
+        path = self.path(feed)
+        if path != feed_path(self.data_dir, feed):
+            return load_csv(self.spark, files or path, feed)
+        return load_raw(self.spark, self.data_dir, feed, files)
 
     def typed(self, feed: str, observation: Observation | None = None) -> DataFrame:
         """A feed typed by its reader, optionally counting rows and header rows."""

@@ -48,9 +48,9 @@ def test_replaced_feed_gets_its_own_state(spark, tmp_path):
         spark.createDataFrame([row], TRANSACTIONS).write.mode("overwrite").parquet(str(tmp_path / "transactions.parquet"))
         return [str(r.amount) for r in jobs.incremental_load_transactions(spark, str(tmp_path)).collect()]
     first = load("10.000")
-    folder = jobs.output_dir(spark, "x", str(tmp_path))
-    assert folder == jobs.output_dir(spark, "x", str(tmp_path))
-    assert load("250.000") != first and folder != jobs.output_dir(spark, "x", str(tmp_path))
+    folder = jobs.kept_state(spark, "x", str(tmp_path), ["transactions"]).folder
+    assert folder == jobs.kept_state(spark, "x", str(tmp_path), ["transactions"]).folder
+    assert load("250.000") != first and folder != jobs.kept_state(spark, "x", str(tmp_path), ["transactions"]).folder
 
 
 def test_deposit_stream_without_deposits_is_empty(spark, tmp_path):
