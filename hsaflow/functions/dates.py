@@ -56,7 +56,7 @@ def tenure_months(start: Column | str, as_of=None, january_start: bool = False)
         s = s - F.make_ym_interval(F.lit(0), F.month(s) - 1)
     end = ntz_literal(as_of_value(as_of))
     months = 12 * (F.year(end) - F.year(s)) + F.month(end) - F.month(s)
-    within_month = [F.struct(F.day(t), F.hour(t), F.minute(t), F.second(t)) for t in (end, s)]
+    within_month = [F.struct(F.day(t), F.hour(t), F.minute(t), F.date_part(F.lit("second"), t)) for t in (end, s)]
     return (months - (within_month[0] < within_month[1]).cast("int")).cast("bigint")
 
 

@@ -25,13 +25,12 @@ def patients_per_procedure(claims: DataFrame, details: DataFrame, members: DataF
                            dependents: DataFrame, as_of=None) -> DataFrame:
     """Estimated distinct patients per (age, procedure code) among matched claim lines.
 
-    Distinctness only needs the (person, code) pairs, so repeated codes of a
-    claim are dropped before the claims join and the pairs are made distinct
-    before the join to the persons' ages.
+    Repeated codes of a claim are dropped before the claims join; the estimate
+    itself disregards persons that come more than once.
     """
     codes = details.select("claim_id", "cpt_code").distinct()
     pairs = (claims.select("claim_id", "member_id", "dependent_id").join(codes, "claim_id")
-             .select("member_id", "dependent_id", "cpt_code").distinct())
+             .select("member_id", "dependent_id", "cpt_code"))
     persons = person_ages(members, dependents, as_of).select("member_id", "dependent_id", "age").distinct()
     matched = pairs.join(persons, ["member_id", "dependent_id"])
     return (matched.groupBy("age", "cpt_code")

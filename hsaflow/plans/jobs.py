@@ -21,9 +21,9 @@ from hsaflow.functions import dates
 from hsaflow.functions.dates import age_at
 from hsaflow.functions.parsing import parse_timestamp
 from hsaflow.operators import aggregates, approx, cadence, dedup, joins, ranking
-from hsaflow.plans import keyed, reports, runs
+from hsaflow.plans import keyed, lines_load, reports, runs
 from hsaflow.session import job_dir
-from hsaflow.sinks.snapshots import current_version, write_version
+from hsaflow.sinks.snapshots import current_version
 from hsaflow.sources import lines as raw_lines
 from hsaflow.sources.feeds import TYPERS, Feeds
 from hsaflow.sources.ledger import State, open_state
@@ -117,10 +117,9 @@ def route_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rejected loader lines, written beside the load output and returned as written."""
-    rejects = raw_lines.rejected_records(Feeds(spark, data_dir).feed_lines())
-    path = write_version(rejects, f"{output_dir(spark, 'rejected_records', data_dir)}/rejects", "parquet")
-    return spark.read.parquet(path)
+    """Loader lines that cannot be loaded, written beside the tables loaded from the others and returned as written."""
+    load = output_dir(spark, "load_warehouse_from_lines", data_dir)
+    return spark.read.parquet(lines_load.keep_rejected_lines(Feeds(spark, data_dir).feed_lines(), load))
 
 
 # Column derivations -----------------------------------------------------------------------------
@@ -353,17 +352,17 @@ def load_transactions_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_member_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored keyed member table read back, key columns recovered from the row key."""
+    """The stored keyed member table read back, without its row key."""
     return _loaded(spark, data_dir, "scan_member_table", "member", runs.load_member)
 
 
 def scan_claims_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored keyed claims table read back, key columns recovered from the row key."""
+    """The stored keyed claims table read back, without its row key."""
     return _loaded(spark, data_dir, "scan_claims_table", "claims", runs.load_claims)
 
 
 def scan_transactions_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored keyed transactions table read back, key columns recovered from the row key."""
+    """The stored keyed transactions table read back, without its row key."""
     table = _loaded(spark, data_dir, "scan_transactions_table", "transactions", runs.load_transactions)
     return table.select("member_id", "category", "payment_date", "amount")
 
@@ -387,7 +386,6 @@ def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_warehouse_from_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the keyed tables from the raw loader lines instead of the feed tables."""
-    from hsaflow.plans import lines_load
     return lines_load.load_lines(spark, Feeds(spark, data_dir).feed_lines(),
                                  output_dir(spark, "load_warehouse_from_lines", data_dir))
 

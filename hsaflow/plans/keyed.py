@@ -13,7 +13,7 @@ is deterministic and a rerun writes the same table. Collapsing is an
 aggregation of ``max(struct(...))``, combined map-side.
 
 Tables are stored as Parquet with a text ``row_key`` (parts joined by ``_``)
-beside the stored columns; scanning recovers the key columns from it.
+beside the key and value columns.
 """
 
 from __future__ import annotations
@@ -34,8 +34,6 @@ TRANSACTIONS_KEY = ["member_id", "category", "payment_date"]
 TRANSACTIONS_VALUES = ["amount", "collapsed"]
 
 KEY_COLUMNS = {"member": MEMBER_KEY, "claims": CLAIMS_KEY, "transactions": TRANSACTIONS_KEY}
-KEY_COLUMNS = {"member": ["member_id", "dependent_id"], "claims": ["member_id", "claim_id", "date_processed"],
-               "transactions": ["member_id", "category", "payment_date"]}
 VALUE_COLUMNS = {"member": MEMBER_VALUES, "claims": CLAIMS_VALUES, "transactions": TRANSACTIONS_VALUES}
 
 TS_TEXT = "yyyy-MM-dd HH:mm:ss.SSS"

@@ -8,6 +8,7 @@ written, which stays exact when lost tasks or stages are recomputed.
 
 from __future__ import annotations
 
+import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from pyspark.sql.types import (DecimalType, DoubleType, IntegerType, LongType, S
                                StructType)
 
 from hsaflow.operators.aggregates import monthly_balance_vs_spend, monthly_member_visits, monthly_visits_by_age
+from hsaflow.operators.cadence import FEATURE_COLUMNS, cadence_features
 from hsaflow.plans import keyed, reports
 from hsaflow.sinks.snapshots import current_version, read_current, write_version
 from hsaflow.sinks.text import read_csv, write_csv
@@ -29,7 +31,7 @@ def write_keyed_table(table_df: DataFrame, table: str, base: str) -> str:
 
 
 def read_keyed_table(spark: SparkSession, base: str, table: str) -> DataFrame:
-    """The current version of a stored keyed table, key columns recovered from the row key."""
+    """The current version of a stored keyed table, without its row key."""
     return keyed.scan_table(read_current(spark, base), table)
 
 
@@ -138,16 +140,51 @@ def write_reports(spark: SparkSession, named: dict[str, DataFrame], out_base: st
     return out
 
 
-def file_report_run(feeds: Feeds, out_base: str, as_of=None) -> DataFrame:
-    """The three file-path reports, straight from the feeds, written as text folders."""
+def file_reports(feeds: Feeds, as_of=None) -> dict[str, DataFrame]:
+    """The three file-path reports, by name."""
     claims, details = feeds.claims(), feeds.claim_details()
-    members, dependents, transactions = feeds.members(), feeds.dependents(), feeds.transactions()
-    named = {
+    return {
         "monthly_member_visits": monthly_member_visits(claims),
-        "monthly_visits_by_age": monthly_visits_by_age(claims, details, members, dependents, as_of),
-        "monthly_balance_vs_spend": monthly_balance_vs_spend(transactions, claims),
+        "monthly_visits_by_age": monthly_visits_by_age(claims, details, feeds.members(), feeds.dependents(), as_of),
+        "monthly_balance_vs_spend": monthly_balance_vs_spend(feeds.transactions(), claims),
     }
-    return write_reports(feeds.spark, named, out_base)
+
+
+def file_report_run(feeds: Feeds, out_base: str, as_of=None) -> DataFrame:
+    """The three file-path reports, straight from the feeds, written as text folders."""
+    return write_reports(feeds.spark, file_reports(feeds, as_of), out_base)
+
+
+REPORT_COLUMNS = {"member_id": "bigint", "dependent_id": "int", "age": "int", "month": "string", "visits": "bigint",
+                  "account_balance": "double", "amount_spent": "double"}
+
+
+def csv_report_run(spark: SparkSession, folders: dict[str, str], out: str, as_of: dt.datetime) -> DataFrame:
+    """The three file-path reports from comma-separated feeds, written as text into ``<out>/<report>``.
+
+    ``folders`` names the folder of each of the five feeds. Each report's newest version replaces the one
+    before. Returns all reports as written, with their name in ``report``; columns that a report lacks are null.
+    """
+    named = file_reports(Feeds(spark, folders=folders), as_of)
+    write_reports(spark, named, out)
+    written = None
+    for name, report in named.items():
+        back = read_csv(spark, f"{out}/{name}", _schema_of(report))
+        back = back.select(F.lit(name).alias("report"), *((F.col(c) if c in back.columns else F.lit(None)).cast(kind).alias(c)
+                                                          for c, kind in REPORT_COLUMNS.items()))
+        written = back if written is None else written.union(back)
+    return written
+
+
+def csv_feature_run(spark: SparkSession, folders: dict[str, str], out: str, year: int, as_of: dt.datetime) -> DataFrame:
+    """Labelled deposit rows of one year from comma-separated feeds, written as one text folder per member.
+
+    ``folders`` names the folders of members, dependents and transactions. The newest version under ``out``
+    replaces the one before; its rows are returned as written.
+    """
+    feeds = Feeds(spark, folders=folders)
+    write_features_by_member(cadence_features(feeds.transactions(), feeds.members(), feeds.dependents(), year, as_of), out)
+    return read_csv(spark, out, FEATURE_SCHEMA).select(*FEATURE_COLUMNS)
 
 
 def keyed_report_run(spark: SparkSession, tables_base: str, out_base: str, as_of=None) -> DataFrame:

@@ -87,7 +87,7 @@ def load_csv(spark: SparkSession, path: str | list[str], feed: str) -> DataFrame
     """
     schema = StructType([StructField(c, StringType()) for c in FEED_COLUMNS[feed]])
     return (spark.read.schema(schema).option("header", "false").option("quote", "")
-            .option("mode", "PERMISSIVE").csv(path))
+            .option("escape", "").option("mode", "PERMISSIVE").csv(path))
 
 
 def observe_headers(raw: DataFrame, feed: str, observation: Observation) -> DataFrame:
@@ -185,16 +185,20 @@ class Feeds:
     builds a fresh lazy plan, so Catalyst prunes each use independently.
     A feed is ``<feed>.parquet``, or a folder (or file) ``<feed>`` holding
     header-less comma-separated text; ``fmt`` ("parquet" or "csv") settles which
-    is read, by default the text where it is there.
+    is read, by default the text where it is there. With `folders`, each feed is
+    read as text from a place of its own.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, fmt: str | None = None):
+    def __init__(self, spark: SparkSession, data_dir: str = "", fmt: str | None = None, folders: dict[str, str] | None = None):
         self.spark = spark
         self.data_dir = data_dir
         self.fmt = fmt
+        self.folders = folders
 
     def path(self, feed: str) -> str:
         """Where a feed is stored."""
+        if self.folders is not None:
+            return self.folders[feed]
         text = f"{self.data_dir.rstrip('/')}/{feed}"
         return text if self.fmt == "csv" or self.fmt is None and _has_text(self.spark, text) else feed_path(self.data_dir, feed)
 
