@@ -35,10 +35,10 @@ def options_of(job) -> list[str]:
 
 def available_jobs() -> dict:
     """Every job taking (spark, data_dir) and options, by name."""
-    from hsaflow.plans import jobs, model
+    from hsaflow.plans import jobs, lapse, model
     from hsaflow.streaming import jobs as streaming_jobs
     found = {}
-    for module, prefix in ((jobs, ""), (streaming_jobs, "stream_"), (model, "deposit_label")):
+    for module, prefix in ((jobs, ""), (streaming_jobs, "stream_"), (model, "deposit_label"), (lapse, "contribution_lapse_model")):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ == module.__name__ and name.startswith(prefix) and not name.startswith("_") \
                     and list(inspect.signature(fn).parameters)[:2] == ["spark", "data_dir"] and set(options_of(fn)) <= set(OPTIONS):

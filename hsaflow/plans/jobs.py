@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import logging
+import secrets
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from hsaflow.functions import dates
 from hsaflow.functions.dates import age_at
 from hsaflow.functions.parsing import parse_timestamp
-from hsaflow.operators import aggregates, approx, cadence, dedup, joins, ranking
+from hsaflow.operators import accounts, aggregates, approx, cadence, dedup, deidentify, joins, late_claims, ranking
 from hsaflow.plans import keyed, lines_load, reports, runs
 from hsaflow.session import job_dir
 from hsaflow.sinks.snapshots import current_version
@@ -313,6 +314,42 @@ def top_claim_types_by_age(spark: SparkSession, data_dir: str, as_of: dt.datetim
     return reports.top_claim_types_by_age(feeds.claims(), feeds.members(), feeds.dependents(), as_of)
 
 
+# Account follow-up and extracts -----------------------------------------------------------------
+
+def contribution_limit_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly contributions per member against the limit for the year and coverage."""
+    feeds = Feeds(spark, data_dir)
+    return accounts.contribution_limit_check(dedup.distinct_transactions(feeds.transactions()), feeds.dependents(),
+                                             spark.read.parquet(f"{data_dir}/contribution_limits.parquet"))
+
+
+def uncovered_withdrawals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Withdrawals per member up to each year's end beyond the household's medical expenses so far."""
+    feeds = Feeds(spark, data_dir)
+    return accounts.uncovered_withdrawals(dedup.distinct_transactions(feeds.transactions()), dedup.latest_claim_versions(feeds.claims()))
+
+
+def dormant_accounts(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """Members, per state, without a movement in the twelve months before 2015-01-01."""
+    feeds = Feeds(spark, data_dir)
+    return accounts.dormant_accounts(feeds.transactions(), feeds.members(), as_of)
+
+
+def late_claims_estimate(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """Claims reported per service month by 2015-01-01 and the number expected once late ones arrive."""
+    return late_claims.late_claims_estimate(Feeds(spark, data_dir).claims(), as_of)
+
+
+def deidentified_claims(spark: SparkSession, data_dir: str, secret: bytes | None = None, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """Claims without identifying facts; persons get pseudonyms made with ``secret``.
+
+    Without a secret a new one is made up, so that the extract can't be linked to any other.
+    """
+    feeds = Feeds(spark, data_dir)
+    return deidentify.deidentified_claims(dedup.latest_claim_versions(feeds.claims()), _member_table(feeds),
+                                          secret or secrets.token_bytes(32), as_of)
+
+
 # Keyed tables -----------------------------------------------------------------------------------
 
 def _member_table(feeds: Feeds) -> DataFrame:
