@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from hsaflow.llm.labelled import calibrated, fit_logistic, sigmoid, training_documents
 from hsaflow.llm.text_arrays import BYTE_CODES, chunks, column, hash_runs, hash_spans, mix, stretches, words
 
-SYMBOLS = b"[#*$%&|<>]"
+SYMBOLS = b"#*$%&|<>"
 LEAST_WORDS = 50
 MOST_REPEATED = 0.5
 LEAST_PROBABILITY = 0.5
