@@ -29,6 +29,8 @@ from hsaflow.llm.text_arrays import chunks, column, stretches
 BUCKETS = 128
 # Expected difference of two digests with independent quartiles: 1.25 steps a bucket.
 UNRELATED = 1.25 * BUCKETS
+# Bytes of text in one range of documents, about.
+PART_BYTES = 32 << 20
 _MULTIPLIERS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], np.uint32)
 _LAST = -(1 << 63)
 
@@ -88,8 +90,8 @@ def in_descending_order(documents: DataFrame, parts: int) -> DataFrame:
     limits = sorted(set(ids.agg(F.percentile_approx("_id", shares, 10_000)).first()[0] or [])) if shares else []
     limit_array = F.array(*map(F.lit, limits)).cast("array<bigint>")
     ids = ids.withColumn("_part", F.size(F.filter(limit_array, lambda limit: limit > F.col("_id"))))
-    firsts = ids.groupBy("_part").agg(F.min(F.struct((-F.col("_id") - 1).alias("order"), "_version")).alias("first")).orderBy("_part").collect()
-    rows = [(-f.first.order - 1, f.first._version, before._part) for f, before in zip(firsts, [*firsts[-1:], *firsts[:-1]])]
+    firsts = ids.groupBy("_part").agg(F.min(F.struct(F.bitwise_not("_id").alias("order"), "_version")).alias("first")).orderBy("_part").collect()
+    rows = [(~f.first.order, f.first._version, before._part) for f, before in zip(firsts, [*firsts[-1:], *firsts[:-1]])]
     guests = documents.sparkSession.createDataFrame(rows, "_id long, _version long, _to int")  # one row per range
     both = F.filter(F.array(F.struct("_part", F.lit(0).alias("_guest")), F.struct(F.col("_to").alias("_part"), F.lit(1).alias("_guest"))),
                     lambda to: to._part.isNotNull())
@@ -107,7 +109,8 @@ def edited_likeness(documents: DataFrame) -> DataFrame:
     ``edited_fingerprint``, ``near_edited`` and ``near_next``. Documents that share an
     id are ordered by a hash of their text; one without an id comes last.
     """
-    parts = 2 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = max(2 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // PART_BYTES)
     ordered = in_descending_order(documents, parts)
     schema = T.StructType([T.StructField("doc_id", ordered.schema["doc_id"].dataType), T.StructField("n_chars", T.LongType()),
                            *(T.StructField(c, T.StringType()) for c in ("edited_sha256", "fingerprint", "edited_fingerprint")),
