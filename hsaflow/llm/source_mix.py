@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5, 2, 1)
-KEY_RANGES = 4096
+# Key ranges for each doubling of the key. Whatever its weights are, a source has less than a thousandth of its documents in one range.
+KEY_RANGES = 512
 
 
 def counted(text: Column) -> Column:
@@ -58,6 +59,20 @@ def source_targets(sources: DataFrame, share: float = 1.5, most: float = 2.0, we
                        F.when(F.col("_full"), F.col("_limit")).otherwise(F.least("_limit", level * F.col("_weight"))).alias("target"))
 
 
+def drawn_keys(documents: DataFrame, quality: Column | None = None, seed: int = 7) -> DataFrame:
+    """Each document (``document``) with its ``size``, its source, its drawn key and the range that the key is in."""
+    draw = (F.shiftrightunsigned(F.xxhash64("document.doc_id", "_version", F.lit(seed)), 11) + 0.5) / F.lit(float(1 << 53))
+    drawn = (documents.select(F.struct("*").alias("document"), *([quality.alias("_quality")] if quality is not None else []))
+             .withColumn("_counted", counted(F.coalesce("document.text", F.lit(""))))
+             .withColumn("size", F.col("_counted.size")).withColumn("_version", F.xxhash64("document.text")))
+    share_of_different = F.greatest(F.lit(0.05), F.col("_counted.different") / F.greatest(F.lit(1), F.col("size")))
+    weight = F.coalesce(F.col("_quality") if quality is not None else share_of_different, F.lit(0.05))
+    return (drawn.withColumn("_key", -F.log(draw) / weight)
+            .withColumn("_range", F.floor(KEY_RANGES * F.log2(F.greatest("_key", F.lit(1e-300)))).cast("int"))
+            .withColumn("_source", F.struct(F.col("document.source").isNull().alias("none"),
+                                             F.coalesce("document.source", F.lit("")).alias("name"))))
+
+
 def mix(documents: DataFrame, share: float = 1.5, most: float = 2.0, weights: tuple[int, ...] = WEIGHTS,
         quality: Column | None = None, seed: int = 7) -> DataFrame:
     """Per document: the input row (``document``), ``size``, ``source_size``, ``target`` and ``times`` it is taken.
@@ -66,16 +81,7 @@ def mix(documents: DataFrame, share: float = 1.5, most: float = 2.0, weights: tu
     By default it is the share of different words, so that repetitive texts come late. The last document taken is the one that
     brings the sum nearest to the target.
     """
-    draw = (F.shiftrightunsigned(F.xxhash64("document.doc_id", "_version", F.lit(seed)), 11) + 0.5) / F.lit(float(1 << 53))
-    drawn = (documents.select(F.struct("*").alias("document"), *([quality.alias("_quality")] if quality is not None else []))
-             .withColumn("_counted", counted(F.coalesce("document.text", F.lit(""))))
-             .withColumn("size", F.col("_counted.size")).withColumn("_version", F.xxhash64("document.text")))
-    share_of_different = F.greatest(F.lit(0.05), F.col("_counted.different") / F.greatest(F.lit(1), F.col("size")))
-    weight = F.coalesce(F.col("_quality") if quality is not None else share_of_different, F.lit(0.05))
-    drawn = (drawn.withColumn("_key", -F.log(draw) / weight)
-             .withColumn("_range", F.floor(KEY_RANGES * (1 - F.exp(-F.col("_key")))).cast("int"))
-             .withColumn("_source", F.struct(F.col("document.source").isNull().alias("none"),
-                                             F.coalesce("document.source", F.lit("")).alias("name"))))
+    drawn = drawn_keys(documents, quality, seed)
     ranges = drawn.groupBy("_source", "_range").agg(F.sum("size").alias("_words"))
     totals = ranges.groupBy("_source").agg(F.sum("_words").alias("source_size"))
     targets = source_targets(totals.select(F.when(~F.col("_source.none"), F.col("_source.name")).alias("source"), "source_size"),
