@@ -40,7 +40,8 @@ LAST_ID = (1 << 63) - 1
 WHOLE = -1  # end of a mark that covers a whole text
 # Windows compared at once when rows of one place are worked through.
 WINDOWS_AT_ONCE = 1 << 19
-
+# Windows of frequent runs that a task remembers before it starts afresh.
+REMEMBERED = 100_000
 
 
 class Windows(NamedTuple):
@@ -186,7 +187,11 @@ def marked_windows(frame: DataFrame, find: Finder, content: Callable, window: in
 
 
 def _send(batches: Iterator[pa.RecordBatch], find: Finder, content: Callable, window: int) -> Iterator[pa.RecordBatch]:
-    """Windows around repeated runs with their content; those met before in the batch only as marks."""
+    """Windows around repeated runs with their content; those met before only as marks.
+
+    What was met is forgotten after each batch, but for windows of frequent runs, which the whole task sends once.
+    """
+    frequent: dict = {}
     for batch in batches:
         ids, versions = (column(batch, c).to_numpy(zero_copy_only=False) for c in ("_id", "_version"))
         runs, seen = known_runs(batch), {}
@@ -205,8 +210,13 @@ def _send(batches: Iterator[pa.RecordBatch], find: Finder, content: Callable, wi
             place = place.view(np.int64).copy()
             mark = np.zeros(len(pieces), bool)
             for i, (at, piece) in enumerate(zip(place.tolist(), pieces)):
-                if seen.setdefault((at, piece), here[i]) < here[i]:
+                met = frequent if hot[i] else seen
+                if met.get((at, piece), here[i]) < here[i]:
                     pieces[i], mark[i] = b"", True
+                else:
+                    met[at, piece] = here[i]
+            if len(frequent) > REMEMBERED:
+                frequent.clear()
             place[mark] = ids[row[mark]]
             # Marks that follow each other in a document become one row.
             new = np.ones(len(mark), bool)

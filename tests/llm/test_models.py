@@ -120,7 +120,7 @@ def test_lexicon_keeps_every_term_that_marks_toxic_texts(spark):
 def test_quality_counts_equal_plain_counting(spark, corpus):
     frame, labels, known = corpus
     r = random.Random(5)
-    lines = [" ".join(r.choice(["ä", "b*", "<c>", "dd"]) for _ in range(r.randrange(4))) for _ in range(12)]
+    lines = [" ".join(r.choice(["ä", "b*", "<c>", "[dd]"]) for _ in range(r.randrange(4))) for _ in range(12)]
     texts = ["\n".join(r.choice(lines) for _ in range(r.randrange(15))) for _ in range(150)]
     extra = spark.createDataFrame([(10_000 + i, t, 1, "a") for i, t in enumerate(texts)], SCHEMA)
     got = quality_rules.judged(frame.union(extra), quality_rules.fit(frame, labels)).collect()
@@ -135,7 +135,7 @@ def test_quality_counts_equal_plain_counting(spark, corpus):
                 repeated.update(p + s for p in places for s in range(3))
         with_word = [line for line in text.split("\n") if line.split()]
         assert (x.n_words, x.word_chars, x.n_symbols, x.n_dup_lines, x.n_repeat_words) == (
-            len(words), sum(map(len, words)), sum(c in "[#*$%&|<>]" for c in text), len(with_word) - len(set(with_word)), len(repeated))
+            len(words), sum(map(len, words)), sum(c in "#*$%&|<>" for c in text), len(with_word) - len(set(with_word)), len(repeated))
         assert x.base_failed == (len(words) < 50 or 100 * len(repeated) > 50 * len(words)) and not (x.kept and x.base_failed)
         if held_out(x.document.doc_id) and x.document.doc_id in known:
             right.append(x.kept == known[x.document.doc_id][1])
@@ -160,6 +160,17 @@ def test_digests_of_edited_and_next_documents(spark, corpus):
     assert np.mean([x.near_edited > x.near_next for x in got.values() if x.n_chars > 100]) > 0.9
 
 
+def test_digests_of_documents_without_id(spark):
+    rows = [(None, "last one " * 30), (4, None), (9, "first one " * 40), (-(1 << 62), "before the last " * 20)]
+    got = {x.doc_id: x for x in byte_digest.edited_likeness(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    text = dict(rows)
+    assert set(got) == set(text)
+    for doc, after in ((9, 4), (4, -(1 << 62)), (-(1 << 62), None), (None, 9)):  # descending ids, no id last, then the first again
+        own, following = text[doc] or "", text[after] or ""
+        cut = len(own) // 3
+        assert got[doc].edited_sha256 == hashlib.sha256((own[:len(own) - cut] + following[:cut]).encode()).hexdigest()
+
+
 def test_license_notices(spark):
     filler = " ".join(f"w{i}" for i in range(70))
     texts = [filler + " Licensed under the Apache License, Version 2.0. " + filler,

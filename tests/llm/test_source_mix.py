@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from hsaflow.llm.source_mix import mix, mixed_documents, source_targets
+from hsaflow.llm.source_mix import drawn_keys, mix, mixed_documents, source_targets
 
 
 def reshared(sizes, share=1.5, most=2.0):
@@ -67,3 +67,12 @@ def test_mix_meets_targets_and_prefers_quality(spark):
 def test_empty_table(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, source string")
     assert mix(empty).count() == 0 and mixed_documents(empty).count() == 0
+
+
+def test_key_ranges_are_even_for_any_weight(spark):
+    """Documents of equal words get small weights; none of their key ranges holds much of a source."""
+    from pyspark.sql import functions as F
+
+    frame = spark.range(40_000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("same "), 20).alias("text"), F.lit("a").alias("source"))
+    largest = drawn_keys(frame).groupBy("_source", "_range").count().agg(F.max("count")).first()[0]
+    assert largest < 0.005 * 40_000
