@@ -34,6 +34,9 @@ from hsaflow.operators.aggregates import DEPOSIT_CATEGORIES
 from hsaflow.operators.ranking import expand_counts, positions_by_day, with_day
 
 
+DEPOSIT_KEY = ["member_id", "payment_date", "category", "amount"]
+
+
 def deposit_order() -> list[F.Column]:
     """Deposit order within a member: payment date, then category, then amount, nulls first."""
     return [F.col("payment_date").asc(), F.col("category").asc_nulls_first(),
@@ -107,10 +110,20 @@ def _expand(placed: DataFrame) -> DataFrame:
             .withColumn("gap_days", F.when(F.col("_i") == 1, F.col("_lead_gap")).otherwise(F.lit(0)).cast("int")))
 
 
+def counted_deposits(deps: DataFrame) -> DataFrame:
+    """Equal deposits of a member as one row with their number (``_n``)."""
+    return deps.groupBy(*DEPOSIT_KEY).agg(F.count(F.lit(1)).alias("_n"))
+
+
+def gaps_of_counted(groups: DataFrame) -> DataFrame:
+    """Every deposit of :func:`counted_deposits` with its position and the days since the previous one."""
+    rows = _expand(_placed(with_day(groups, "payment_date"), ["member_id"]))
+    return rows.select("member_id", "seq", "payment_date", "category", "amount", "gap_days")
+
+
 def deposit_gaps(transactions: DataFrame, year: int = 2013) -> DataFrame:
     """Every contribution of ``year`` with its position and the days since the previous one."""
-    rows = _expand(_placed(_groups(deposits(transactions, year), ["member_id"]), ["member_id"]))
-    return rows.select("member_id", "seq", "payment_date", "category", "amount", "gap_days")
+    return gaps_of_counted(counted_deposits(deposits(transactions, year)))
 
 
 def mean_gap(transactions: DataFrame, year: int = 2013) -> DataFrame:

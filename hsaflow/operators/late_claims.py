@@ -39,8 +39,8 @@ def late_claims_estimate(claims: DataFrame, as_of: dt.datetime) -> DataFrame:
     before = triangle.where("goes_on").groupBy("delay").agg(F.sum("arrived").alias("before"))
     after = triangle.where("delay > 0").groupBy((F.col("delay") - 1).alias("delay")).agg(F.sum("arrived").alias("after"))
     growth = before.join(after, "delay").select("delay", F.when(F.col("before") > 0, F.col("after") / F.col("before")).otherwise(1.0).alias("growth"))
-    later = Window.orderBy(F.desc("delay")).rowsBetween(Window.unboundedPreceding, 0)
-    factors = growth.select(F.col("delay").alias("age_months"), F.product("growth").over(later).alias("factor"))
+    # A month still grows by every step from its age on.
+    factors = growth.select(F.explode(F.sequence(F.lit(0), "delay")).alias("age_months"), "growth").groupBy("age_months").agg(F.product("growth").alias("factor"))
     factor = F.coalesce("factor", F.lit(1.0))
     name = F.format_string("%04d-%02d", F.floor(F.col("month") / 12), F.col("month") % 12 + 1)
     return months.join(factors, "age_months", "left").select(

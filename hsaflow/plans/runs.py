@@ -26,8 +26,12 @@ from hsaflow.sources.feeds import Feeds
 
 
 def write_keyed_table(table_df: DataFrame, table: str, base: str) -> str:
-    """Store a keyed table as Parquet with its row key, rows sorted by key within each file."""
-    return write_version(keyed.with_row_key(table_df, table).sortWithinPartitions("row_key"), base, "parquet")
+    """Store a keyed table as Parquet with its row key, each file holding a range of members in key order.
+
+    A filter on ``member_id`` then reads the one or two files of that range; a member with very many rows is spread over several.
+    """
+    keys = keyed.KEY_COLUMNS[table]
+    return write_version(keyed.with_row_key(table_df, table).repartitionByRange(*keys).sortWithinPartitions(*keys), base, "parquet")
 
 
 def read_keyed_table(spark: SparkSession, base: str, table: str) -> DataFrame:
@@ -36,7 +40,7 @@ def read_keyed_table(spark: SparkSession, base: str, table: str) -> DataFrame:
 
 
 def load_table(spark: SparkSession, target: str, inp: DataFrame, weight: F.Column, collapse,
-               out_base: str) -> DataFrame:
+               out_base: str, rejected: DataFrame | None = None) -> DataFrame:
     """Write one keyed table and its rejects under ``out_base``; returns its one-row load summary.
 
     ``inp`` holds the table's input rows with a ``_rejected`` flag for a null
@@ -44,11 +48,12 @@ def load_table(spark: SparkSession, target: str, inp: DataFrame, weight: F.Colum
     ``collapse`` reduces the kept rows to one per key. The table goes to
     ``<out_base>/<target>`` and the rejects to ``<out_base>/rejects/<target>``,
     both with ``source_rows``; the summary is counted from the stored outputs,
-    so it stays exact when tasks or stages are re-run.
+    so it stays exact when tasks or stages are re-run. ``rejected`` may give the
+    rows with a null key part by themselves, where they are cheaper to find alone.
     """
     table_base, rejects_base = f"{out_base}/{target}", f"{out_base}/rejects/{target}"
     table = write_keyed_table(collapse(inp.where(~F.col("_rejected")), weight), target, table_base)
-    rejects = inp.where(F.col("_rejected")).withColumn("source_rows", weight.cast("bigint"))
+    rejects = (inp if rejected is None else rejected).where(F.col("_rejected")).withColumn("source_rows", weight.cast("bigint"))
     rejects = write_version(rejects.drop(*[c for c in rejects.columns if c.startswith("_")]), rejects_base, "parquet")
     stored = spark.read.parquet(table).select("source_rows", F.lit(1).alias("_stored"))
     rejected = spark.read.parquet(rejects).select("source_rows", F.lit(0).alias("_stored"))
@@ -69,8 +74,11 @@ def load_member(feeds: Feeds, out_base: str) -> DataFrame:
 
 def load_claims(feeds: Feeds, out_base: str) -> DataFrame:
     """Write the keyed claims table and its rejects; one summary row."""
-    inp = keyed.claims_table_input(feeds.claims(), feeds.claim_details())
-    return load_table(feeds.spark, "claims", inp, F.col("_lines"), keyed.collapse_claims, out_base)
+    claims, details = feeds.claims(), feeds.claim_details()
+    unkeyed = claims.where(keyed.null_key(keyed.CLAIMS_KEY))
+    their_lines = details.join(unkeyed.select("claim_id"), "claim_id", "left_semi")
+    return load_table(feeds.spark, "claims", keyed.claims_table_input(claims, details), F.col("_lines"), keyed.collapse_claims, out_base,
+                      keyed.claims_table_input(unkeyed, their_lines))
 
 
 def load_transactions(feeds: Feeds, out_base: str) -> DataFrame:

@@ -9,7 +9,9 @@ import pytest
 
 from hsaflow.plans import jobs
 
-SKIP = {"output_dir"}
+SKIP = {"output_dir", "kept_state",
+        # Pseudonyms are made by a Python function on purpose: a built-in one would show the secret in the plan.
+        "deidentified_claims"}
 # Jobs that write run actions when called; their plans are checked through the pure jobs they reuse.
 WRITING = {"rejected_records", "load_member_table", "load_claims_table", "load_transactions_table",
            "scan_member_table", "scan_claims_table", "scan_transactions_table", "load_warehouse",

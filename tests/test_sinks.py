@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hsaflow.plans import jobs, keyed, runs
-from hsaflow.sinks.snapshots import committed_versions
+from hsaflow.sinks.snapshots import committed_versions, read_current
 from hsaflow.sinks.text import write_csv
 
 
@@ -102,3 +102,18 @@ def test_report_run_fails_when_one_report_cannot_be_written(spark, tmp_path):
     with pytest.raises(Exception):
         runs.write_reports(spark, {"good": good, "bad": bad}, str(tmp_path / "reports")).collect()
     assert committed_versions(spark, str(tmp_path / "reports" / "bad")) == []
+
+
+def test_a_member_stands_in_one_or_two_files(spark, tmp_path):
+    """Each file of a keyed table holds a range of members, so that statistics rule out the others."""
+    rows = spark.range(40_000).selectExpr("id % 4000 member_id", "'Fee' category", "timestamp_ntz'2013-01-01' + make_dt_interval(cast(id / 4000 as int)) payment_date",
+                                          "cast(id as decimal(18,3)) amount", "0L collapsed")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # this small table would fit one file
+    try:
+        base = str(tmp_path / "table")
+        runs.write_keyed_table(rows, "transactions", base)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    files = read_current(spark, base).groupBy(F.input_file_name().alias("file")).agg(F.min("member_id").alias("low"), F.max("member_id").alias("high")).collect()
+    assert len(files) > 5
+    assert all(sum(f.low <= member <= f.high for f in files) <= 2 for member in range(0, 4000, 7))
