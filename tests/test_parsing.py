@@ -18,10 +18,10 @@ def _one(spark, values, fn):
 
 
 def test_timestamps(spark):
-    got = _one(spark, ["2013-12-20 16:38:50.753", "2013-12-20 16:38:50", "2013-12-20", " 2013-12-20 ",
+    got = _one(spark, ["2012-08-07 09:04:31.286", "2012-08-07 09:04:31", "2013-12-20", " 2013-12-20 ",
                        "2013-02-30", "2013-13-01 00:00:00.000", "2013-1-5 00:00:00.000", "13/02/2013",
                        "0000-00-00 00:00:00.000", "2013-01-05 24:00:00", "", None, "TBD"], parse_timestamp)
-    assert got[:4] == [dt.datetime(2013, 12, 20, 16, 38, 50, 753000), dt.datetime(2013, 12, 20, 16, 38, 50),
+    assert got[:4] == [dt.datetime(2012, 8, 7, 9, 4, 31, 286000), dt.datetime(2012, 8, 7, 9, 4, 31),
                        dt.datetime(2013, 12, 20), dt.datetime(2013, 12, 20)]
     assert got[4:] == [None] * 9
 
