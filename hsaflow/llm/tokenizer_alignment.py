@@ -98,7 +98,7 @@ class Aligner:
         self.sizes = [lengths.tolist() for lengths in self.lengths]
         self.names = [list(map(str, range(len(sizes)))) for sizes in self.sizes]
         self.spaced = [np.array([t[:1] == b" " for t in tokens]) for tokens in (both.a_bytes, both.b_bytes)]
-        self.windows: dict[bytes, str] = {}  # groups of each window, and its links
+        self.groups: dict[bytes, str] = {}  # of each window met, and its links
         self.links: dict[bytes, bytes] = {}
 
     def align(self, text: str) -> tuple[int, int, str, np.ndarray]:
@@ -119,24 +119,23 @@ class Aligner:
             starts.append((at, (np.cumsum(size) - size)[at]))
         (at_a, from_a), (at_b, from_b) = starts
         _, i, j = np.intersect1d(from_a, from_b, assume_unique=True, return_indices=True)
-        cuts_a, cuts_b = at_a[i].tolist() + [len(a)], at_b[j].tolist() + [len(b)]
+        # Both sides start with a space, so the first anchor is at the start.
+        cuts_a, cuts_b = [*at_a[i].tolist(), len(a)], [*at_b[j].tolist(), len(b)]
         # The ids of a window as packed numbers; B ids are moved behind those of A, so that each pair of tuples is different.
         packed_a, packed_b = np.array(a, np.int32).tobytes(), (np.array(b, np.int32) + len(both.a_bytes)).tobytes()
-        known, groups, links = self.windows, [], []
-        i = j = 0
-        for to_a, to_b in zip(cuts_a, cuts_b):
-            if to_a == i:
-                continue
-            ids = packed_a[4 * i:4 * to_a] + packed_b[4 * j:4 * to_b]
-            if ids not in known:
-                if len(known) >= REMEMBERED:
-                    known.clear()
-                    self.links.clear()
-                known[ids], self.links[ids] = self.window(a[i:to_a], b[j:to_b])
-            groups.append(known[ids])
-            links.append(self.links[ids])
-            i, j = to_a, to_b
-        return len(a), len(b), ";".join(groups), np.frombuffer(b"".join(links), np.int32)
+        ends_a, ends_b = ((4 * np.array(cuts)).tolist() for cuts in (cuts_a, cuts_b))
+        windows = [packed_a[i:j] + packed_b[k:n] for i, j, k, n in zip(ends_a, ends_a[1:], ends_b, ends_b[1:])]
+        if len(self.groups) >= REMEMBERED:
+            self.groups.clear()
+            self.links.clear()
+        groups = list(map(self.groups.get, windows))
+        if None in groups:
+            for n, window in enumerate(windows):
+                if groups[n] is None:
+                    if window not in self.groups:
+                        self.groups[window], self.links[window] = self.window(a[cuts_a[n]:cuts_a[n + 1]], b[cuts_b[n]:cuts_b[n + 1]])
+                    groups[n] = self.groups[window]
+        return len(a), len(b), ";".join(groups), np.frombuffer(b"".join(map(self.links.__getitem__, windows)), np.int32)
 
     def window(self, a: list[int], b: list[int]) -> tuple[str, bytes]:
         """Groups of a window, cut where tokens of both sides end, and its links."""
