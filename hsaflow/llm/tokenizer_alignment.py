@@ -39,7 +39,9 @@ from hsaflow.llm.text_arrays import chunks, column
 # How the byte-level vocabulary splits text before merging, as the tokenizers library does.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Window alignments that a task remembers before it starts afresh.
-REMEMBERED = 200_000
+REMEMBERED = 150_000
+# Documents whose links are counted at once.
+ROWS = 200
 
 
 class Tokenizers:
@@ -209,10 +211,10 @@ def link_statistics(aligned: DataFrame, b_size: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, number, best = sent.value
-        for batch in batches:
-            links = column(batch, "links")
+        for part in (batch.slice(first, ROWS) for batch in batches for first in range(0, batch.num_rows, ROWS)):
+            links = column(part, "links")
             ends = np.cumsum([0, *links.value_lengths().to_numpy(zero_copy_only=False)])
             at = np.searchsorted(pairs, links.flatten().to_numpy())
             sums = [np.append(0, np.cumsum(values[at], dtype=np.int64)) for values in (best, number)]
-            yield pa.record_batch([*batch.columns, *(pa.array(s[ends[1:]] - s[ends[:-1]]) for s in sums)], names=schema.names)
+            yield pa.record_batch([*part.columns, *(pa.array(s[ends[1:]] - s[ends[:-1]]) for s in sums)], names=schema.names)
     return aligned.mapInArrow(run, schema)
