@@ -1,4 +1,4 @@
-"""Follow-up on single accounts: contributions over the limit, withdrawals beyond expenses, dormant accounts.
+"""Follow-up on single accounts: yearly statements, contributions over the limit, withdrawals beyond expenses, dormant accounts.
 
 Every report first reduces the feeds to one row per member and year (or member), inside each
 map task where possible, so an account with very many movements is never handled row by row.
@@ -17,6 +17,37 @@ WITHDRAWAL = "DistNormal"
 SUM = "decimal(28,3)"
 
 
+# Movement categories with a column of their own in the yearly statement.
+STATEMENT_KINDS = {"employee": "ContEmployee", "employer": "ContEmployer", "withdrawals": WITHDRAWAL, "interest": "Interest", "fees": "Fee"}
+
+
+def yearly_account_statement(movements: DataFrame, claims: DataFrame, last_year: int) -> DataFrame:
+    """Each member's balance at the start and end of every year, the movements between by kind, and the household's expenses.
+
+    ``movements`` are distinct movements and ``claims`` the latest claim versions. A member has a row for every year
+    from the first movement to ``last_year``, so the closing balance of a year opens the next one.
+    """
+    def money(column):
+        return F.coalesce(column, F.lit(0)).cast(SUM)
+    kinds = [*STATEMENT_KINDS, "other"]
+    kind = F.lit("other")
+    for name, category in STATEMENT_KINDS.items():
+        kind = F.when(F.col("category") == category, name).otherwise(kind)
+    yearly = (movements.where(F.col("member_id").isNotNull() & F.col("amount").isNotNull() & (F.year("payment_date") <= last_year))
+              .groupBy("member_id", F.year("payment_date").alias("year"))
+              .agg(*[F.sum(F.when(kind == name, F.col("amount"))).alias(name) for name in kinds]))
+    spent = (claims.where(F.col("member_id").isNotNull()).groupBy("member_id", F.year("service_start").alias("year"))
+             .agg(F.sum("patient_amount").alias("expenses")))
+    years = yearly.groupBy("member_id").agg(F.min("year").alias("_first")).select(
+        "member_id", F.explode(F.sequence("_first", F.lit(last_year))).alias("year"))
+    rows = (years.join(yearly, ["member_id", "year"], "left").join(spent, ["member_id", "year"], "left")
+            .select("member_id", "year", *[money(F.col(c)).alias(c) for c in [*kinds, "expenses"]]))
+    net = sum((F.col(c) for c in kinds[1:]), F.col(kinds[0]))
+    so_far = Window.partitionBy("member_id").orderBy("year").rowsBetween(Window.unboundedPreceding, 0)
+    return rows.withColumn("closing_balance", F.sum(net).over(so_far).cast(SUM)).select(
+        "member_id", "year", (F.col("closing_balance") - net).cast(SUM).alias("opening_balance"), *kinds, "closing_balance", "expenses")
+
+
 def contribution_limit_check(movements: DataFrame, dependents: DataFrame, limits: DataFrame) -> DataFrame:
     """Yearly employee and employer contributions of each member against the limit for the year and coverage.
 

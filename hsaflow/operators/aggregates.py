@@ -13,6 +13,8 @@ one shuffle instead of three.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -47,14 +49,14 @@ def monthly_patient_spend(claims: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("claims")))
 
 
-def _flow_and_spend(transactions: DataFrame, claims: DataFrame) -> DataFrame:
-    """Movements and claims as one tagged relation on (member_id, month)."""
+def _flow_and_spend(transactions: DataFrame, claims: DataFrame, *carried: str) -> DataFrame:
+    """Movements and claims as one tagged relation on (member_id, month), with the ``carried`` columns that both have."""
     flow = transactions.select("member_id", month_key("payment_date").alias("month"),
                                F.col("amount").alias("_flow"), F.lit(None).cast("decimal(18,3)").alias("_spend"),
-                               F.lit(1).alias("_is_flow"), F.lit(0).alias("_is_claim"))
+                               F.lit(1).alias("_is_flow"), F.lit(0).alias("_is_claim"), *carried)
     spend = claims.select("member_id", month_key("service_start").alias("month"),
                           F.lit(None).cast("decimal(18,3)").alias("_flow"), F.col("patient_amount").alias("_spend"),
-                          F.lit(0).alias("_is_flow"), F.lit(1).alias("_is_claim"))
+                          F.lit(0).alias("_is_flow"), F.lit(1).alias("_is_claim"), *carried)
     return (flow.unionByName(spend)
             .where(F.col("member_id").isNotNull() & F.col("month").isNotNull()))
 
@@ -74,6 +76,28 @@ def monthly_balance_vs_spend(transactions: DataFrame, claims: DataFrame) -> Data
             .select("member_id", "month", "account_balance", "amount_spent"))
 
 
+def report_corrections(transactions: DataFrame, claims: DataFrame, last_published: dt.datetime, as_of: dt.datetime) -> DataFrame:
+    """Rows of :func:`monthly_balance_vs_spend` that records received since ``last_published`` added or changed.
+
+    The published report covers what had arrived before ``last_published``, the new one what had arrived before
+    ``as_of``; records without an arrival time belong to both. Both reports come from one aggregation. Their sums
+    are compared as exact decimals.
+    """
+    def before(time: dt.datetime):
+        return F.col("received_at").isNull() | (F.col("received_at") < ntz_literal(time))
+    names = ["_flow", "_spend", "_is_flow", "_is_claim"]
+    sums = (_flow_and_spend(transactions, claims, "received_at").where(before(as_of))
+            .withColumn("_published", before(last_published)).groupBy("member_id", "month")
+            .agg(*[F.sum(c).alias(c) for c in names], *[F.sum(F.when(F.col("_published"), F.col(c))).alias(f"_old{c}") for c in names]))
+    published = (F.coalesce("_old_is_flow", F.lit(0)) > 0) & (F.coalesce("_old_is_claim", F.lit(0)) > 0)
+    same = F.col("_flow").eqNullSafe(F.col("_old_flow")) & F.col("_spend").eqNullSafe(F.col("_old_spend"))
+    return (sums.where((F.col("_is_flow") > 0) & (F.col("_is_claim") > 0) & ~(published & same))
+            .select("member_id", "month", F.when(published, "corrected").otherwise("added").alias("change"),
+                    _double("_flow").alias("account_balance"), _double("_spend").alias("amount_spent"),
+                    F.when(published, _double("_old_flow")).alias("old_account_balance"),
+                    F.when(published, _double("_old_spend")).alias("old_amount_spent")))
+
+
 def member_monthly_summary(claims: DataFrame, transactions: DataFrame) -> DataFrame:
     """Visits, net flow and spend per member and month, months present on either side."""
     return (_flow_and_spend(transactions, claims)
@@ -114,7 +138,6 @@ def yearly_increase_flag(totals: DataFrame) -> DataFrame:
 
 def contributions_in_year(transactions: DataFrame, year: int = 2013) -> DataFrame:
     """Employee and employer contributions of one year, exact category match."""
-    import datetime as dt
     start, end = dt.datetime(year, 1, 1), dt.datetime(year + 1, 1, 1)
     return (transactions
             .where(F.col("category").isin(*DEPOSIT_CATEGORIES)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from hsaflow.functions import dates
 from hsaflow.functions.dates import age_at
 from hsaflow.functions.parsing import parse_timestamp
-from hsaflow.operators import accounts, aggregates, approx, cadence, dedup, deidentify, joins, late_claims, ranking
+from hsaflow.operators import accounts, aggregates, approx, cadence, dedup, deidentify, episodes, joins, late_claims, ranking
 from hsaflow.plans import keyed, lines_load, reports, runs
 from hsaflow.session import job_dir
 from hsaflow.sinks.snapshots import current_version
@@ -329,6 +329,24 @@ def uncovered_withdrawals(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounts.uncovered_withdrawals(dedup.distinct_transactions(feeds.transactions()), dedup.latest_claim_versions(feeds.claims()))
 
 
+def yearly_account_statement(spark: SparkSession, data_dir: str, last_year: int = 2014) -> DataFrame:
+    """Opening balance, movements by kind, closing balance and medical expenses of every account and year."""
+    feeds = Feeds(spark, data_dir)
+    return accounts.yearly_account_statement(dedup.distinct_transactions(feeds.transactions()), dedup.latest_claim_versions(feeds.claims()), last_year)
+
+
+def care_episodes(spark: SparkSession, data_dir: str, max_gap: int = 30) -> DataFrame:
+    """Each person's claims joined into episodes of care, so that an illness with many claims counts once."""
+    return episodes.care_episodes(Feeds(spark, data_dir).claims(), max_gap)
+
+
+def report_corrections(spark: SparkSession, data_dir: str, last_published: dt.datetime = dt.datetime(2014, 7, 1), as_of: dt.datetime = AS_OF) -> DataFrame:
+    """Rows of the monthly balance report that late or corrected records changed, written as text and returned as written."""
+    feeds = Feeds(spark, data_dir)
+    changed = aggregates.report_corrections(feeds.transactions(), feeds.claims(), last_published, as_of)
+    return runs.write_report_csv(changed, f"{output_dir(spark, 'report_corrections', data_dir)}/report")
+
+
 def dormant_accounts(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
     """Members, per state, without a movement in the twelve months before 2015-01-01."""
     feeds = Feeds(spark, data_dir)

@@ -551,3 +551,54 @@ SELECT 'transactions', count(*), count(*) FILTER (WHERE member_id IS NULL OR cat
     count(*) FILTER (WHERE member_id IS NOT NULL AND category IS NOT NULL AND payment_date IS NOT NULL)
         - (SELECT count(*) FROM (SELECT DISTINCT member_id, category, payment_date FROM tx
             WHERE member_id IS NOT NULL AND category IS NOT NULL AND payment_date IS NOT NULL)) FROM tx"""
+
+# Statements, episodes and corrections -------------------------------------------------------------
+
+LATEST = """latest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY claim_id ORDER BY date_processed DESC NULLS LAST,
+        received_at DESC NULLS LAST, member_id DESC NULLS LAST, dependent_id DESC NULLS LAST, claim_type DESC NULLS LAST,
+        service_start DESC NULLS LAST, repriced_amount DESC NULLS LAST, patient_amount DESC NULLS LAST) AS rn FROM t_claims) WHERE rn = 1)"""
+
+YEARLY_ACCOUNT_STATEMENT_SQL = with_typed(f""", {LATEST},
+    moves AS (SELECT DISTINCT member_id, amount, category, payment_date FROM t_tx
+        WHERE member_id IS NOT NULL AND amount IS NOT NULL AND year(payment_date) <= 2014),
+    years AS (SELECT member_id, unnest(range(min(year(payment_date)), 2015)) AS year FROM moves GROUP BY member_id),
+    booked AS (SELECT y.member_id, y.year,
+        coalesce(sum(amount) FILTER (WHERE category = 'ContEmployee'), 0) AS employee,
+        coalesce(sum(amount) FILTER (WHERE category = 'ContEmployer'), 0) AS employer,
+        coalesce(sum(amount) FILTER (WHERE category = 'DistNormal'), 0) AS withdrawals,
+        coalesce(sum(amount) FILTER (WHERE category = 'Interest'), 0) AS interest,
+        coalesce(sum(amount) FILTER (WHERE category = 'Fee'), 0) AS fees,
+        coalesce(sum(amount) FILTER (WHERE category IS NULL OR category NOT IN ('ContEmployee', 'ContEmployer', 'DistNormal', 'Interest', 'Fee')), 0) AS other
+        FROM years y LEFT JOIN moves m ON m.member_id = y.member_id AND year(m.payment_date) = y.year GROUP BY ALL)
+SELECT CAST(member_id AS BIGINT) AS member_id, CAST(year AS INTEGER) AS year,
+    coalesce((SELECT sum(amount) FROM moves m WHERE m.member_id = b.member_id AND year(m.payment_date) < b.year), 0) AS opening_balance,
+    employee, employer, withdrawals, interest, fees, other,
+    (SELECT sum(amount) FROM moves m WHERE m.member_id = b.member_id AND year(m.payment_date) <= b.year) AS closing_balance,
+    coalesce((SELECT sum(patient_amount) FROM latest l WHERE l.member_id = b.member_id AND year(l.service_start) = b.year), 0) AS expenses
+FROM booked b""", "t_tx", "t_claims")
+
+CARE_EPISODES_SQL = with_typed(f""", {LATEST},
+    ends AS (SELECT claim_id, max(service_end) AS service_end FROM t_claims GROUP BY claim_id),
+    spans AS (SELECT l.*, CAST(l.service_start AS DATE) AS a, greatest(CAST(l.service_start AS DATE), CAST(e.service_end AS DATE)) AS b
+        FROM latest l JOIN ends e ON l.claim_id = e.claim_id
+        WHERE member_id IS NOT NULL AND dependent_id IS NOT NULL AND service_start IS NOT NULL),
+    marked AS (SELECT *, a > max(b) OVER (PARTITION BY member_id, dependent_id ORDER BY a, claim_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) + 30 AS opens FROM spans),
+    numbered AS (SELECT *, 1 + count(*) FILTER (WHERE opens) OVER (PARTITION BY member_id, dependent_id ORDER BY a, claim_id ROWS UNBOUNDED PRECEDING) AS episode FROM marked)
+SELECT member_id, dependent_id, CAST(episode AS INTEGER) AS episode, min(a) AS first_day, max(b) AS last_day, count(*) AS claims, sum(patient_amount) AS patient_amount
+FROM numbered GROUP BY member_id, dependent_id, episode""", "t_claims")
+
+
+def _received(table: str, before: str) -> str:
+    return f"(SELECT * FROM {table} WHERE received_at IS NULL OR received_at < TIMESTAMP '{before}')"
+
+
+REPORT_CORRECTIONS_SQL = with_typed(f""",
+    old AS (WITH {_flow_spend(_received('t_tx', '2014-07-01'), _received('t_claims', '2014-07-01'))}
+        SELECT a.member_id, a.month, bal, sp FROM a JOIN s ON a.member_id = s.member_id AND a.month = s.month),
+    new AS (WITH {_flow_spend(_received('t_tx', '2015-01-01'), _received('t_claims', '2015-01-01'))}
+        SELECT a.member_id, a.month, bal, sp FROM a JOIN s ON a.member_id = s.member_id AND a.month = s.month)
+SELECT n.member_id, n.month, CASE WHEN o.member_id IS NULL THEN 'added' ELSE 'corrected' END AS change,
+    CAST(n.bal AS DOUBLE) AS account_balance, CAST(n.sp AS DOUBLE) AS amount_spent,
+    CAST(o.bal AS DOUBLE) AS old_account_balance, CAST(o.sp AS DOUBLE) AS old_amount_spent
+FROM new n LEFT JOIN old o ON n.member_id = o.member_id AND n.month = o.month
+WHERE o.member_id IS NULL OR n.bal IS DISTINCT FROM o.bal OR n.sp IS DISTINCT FROM o.sp""", "t_tx", "t_claims")
