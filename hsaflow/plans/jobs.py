@@ -22,7 +22,7 @@ from hsaflow.functions import dates
 from hsaflow.functions.dates import age_at
 from hsaflow.functions.parsing import parse_timestamp
 from hsaflow.operators import accounts, aggregates, approx, cadence, dedup, deidentify, episodes, joins, late_claims, ranking
-from hsaflow.plans import keyed, lines_load, reports, runs
+from hsaflow.plans import deliveries, keyed, lines_load, reports, runs
 from hsaflow.session import job_dir
 from hsaflow.sinks.snapshots import current_version
 from hsaflow.sources import lines as raw_lines
@@ -489,6 +489,14 @@ def incremental_load_claims(spark: SparkSession, data_dir: str, cutoff: dt.datet
     return _add_arrivals(spark, state, "claims", claims, lambda batch: keyed.load_claims_table(batch, details), cutoff)
 
 
+def load_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keyed claims and transactions tables brought up to date year of arrival by year; one row per table and year."""
+    state = kept_state(spark, "load_deliveries", data_dir, ["claims", "claim_details", "transactions"])
+    summary = deliveries.load_deliveries(Feeds(spark, data_dir), state.folder)
+    state.finish()
+    return summary
+
+
 # Keyed-path reports -----------------------------------------------------------------------------
 
 def monthly_member_visits_keyed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -602,3 +602,30 @@ SELECT n.member_id, n.month, CASE WHEN o.member_id IS NULL THEN 'added' ELSE 'co
     CAST(o.bal AS DOUBLE) AS old_account_balance, CAST(o.sp AS DOUBLE) AS old_amount_spent
 FROM new n LEFT JOIN old o ON n.member_id = o.member_id AND n.month = o.month
 WHERE o.member_id IS NULL OR n.bal IS DISTINCT FROM o.bal OR n.sp IS DISTINCT FROM o.sp""", "t_tx", "t_claims")
+
+
+def _deliveries(target: str, rows: str, keys: str, order: str, amount: str, valid: str) -> str:
+    """Per delivery of ``rows`` (with weight n): counts and the table's state, from each key's change of amount."""
+    return f"""SELECT '{target}' AS target, CAST(d.delivery AS INTEGER) AS delivery, d.rows_read, d.rows_rejected,
+        coalesce(k.added, 0) AS rows_added, coalesce(k.replaced, 0) AS rows_replaced,
+        CAST(sum(coalesce(k.added, 0)) OVER (ORDER BY d.delivery) AS BIGINT) AS rows_stored,
+        sum(coalesce(k.change, 0)) OVER (ORDER BY d.delivery) AS amount_stored
+    FROM (SELECT delivery, CAST(coalesce(sum(n), 0) AS BIGINT) AS rows_read,
+            CAST(coalesce(sum(n) FILTER (WHERE NOT ({valid})), 0) AS BIGINT) AS rows_rejected FROM {rows} GROUP BY delivery) d
+    LEFT JOIN (SELECT delivery, count(*) FILTER (WHERE earlier = 0) AS added, count(*) FILTER (WHERE earlier > 0) AS replaced, sum(amount - before) AS change
+        FROM (SELECT delivery, coalesce({amount}, 0) AS amount, row_number() OVER (PARTITION BY {keys} ORDER BY delivery) - 1 AS earlier,
+                coalesce(lag({amount}) OVER (PARTITION BY {keys} ORDER BY delivery), 0) AS before
+            FROM (SELECT *, row_number() OVER (PARTITION BY delivery, {keys} ORDER BY {order}) AS rn FROM {rows} WHERE n > 0 AND {valid}) WHERE rn = 1)
+        GROUP BY delivery) k ON d.delivery = k.delivery"""
+
+
+LOAD_DELIVERIES_SQL = with_typed(f""",
+    code_of AS (SELECT claim_id, max(cpt_code) AS cpt_code, count(*) AS n FROM t_details GROUP BY claim_id),
+    c AS (SELECT t_claims.*, coalesce(year(received_at), 0) AS delivery, cpt_code, coalesce(n, 0) AS n
+        FROM t_claims LEFT JOIN code_of ON t_claims.claim_id = code_of.claim_id WHERE t_claims.claim_id IS NOT NULL),
+    t AS (SELECT *, coalesce(year(received_at), 0) AS delivery, 1 AS n FROM t_tx WHERE member_id IS NOT NULL)
+{_deliveries('claims', 'c', 'member_id, claim_id, date_processed', """cpt_code DESC NULLS LAST, dependent_id DESC NULLS LAST,
+    claim_type DESC NULLS LAST, date_received DESC NULLS LAST, service_start DESC NULLS LAST, service_end DESC NULLS LAST,
+    repriced_amount DESC NULLS LAST, patient_amount DESC NULLS LAST""", 'patient_amount', 'member_id IS NOT NULL AND date_processed IS NOT NULL')}
+UNION ALL {_deliveries('transactions', 't', 'member_id, category, payment_date', 'amount DESC NULLS LAST', 'amount',
+                       'category IS NOT NULL AND payment_date IS NOT NULL')}""", "t_claims", "t_details", "t_tx")

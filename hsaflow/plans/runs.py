@@ -74,17 +74,26 @@ def load_member(feeds: Feeds, out_base: str) -> DataFrame:
 
 def load_claims(feeds: Feeds, out_base: str) -> DataFrame:
     """Write the keyed claims table and its rejects; one summary row."""
-    claims, details = feeds.claims(), feeds.claim_details()
+    return load_claim_rows(feeds.spark, feeds.claims(), feeds.claim_details(), out_base)
+
+
+def load_claim_rows(spark: SparkSession, claims: DataFrame, details: DataFrame, out_base: str) -> DataFrame:
+    """Write the keyed table of some typed claims and its rejects; one summary row."""
     unkeyed = claims.where(keyed.null_key(keyed.CLAIMS_KEY))
     their_lines = details.join(unkeyed.select("claim_id"), "claim_id", "left_semi")
-    return load_table(feeds.spark, "claims", keyed.claims_table_input(claims, details), F.col("_lines"), keyed.collapse_claims, out_base,
+    return load_table(spark, "claims", keyed.claims_table_input(claims, details), F.col("_lines"), keyed.collapse_claims, out_base,
                       keyed.claims_table_input(unkeyed, their_lines))
 
 
 def load_transactions(feeds: Feeds, out_base: str) -> DataFrame:
     """Write the keyed transactions table and its rejects; one summary row."""
-    inp = keyed.transactions_table_input(feeds.transactions())
-    return load_table(feeds.spark, "transactions", inp, F.lit(1), keyed.collapse_transactions, out_base)
+    return load_movement_rows(feeds.spark, feeds.transactions(), out_base)
+
+
+def load_movement_rows(spark: SparkSession, movements: DataFrame, out_base: str) -> DataFrame:
+    """Write the keyed table of some typed movements and its rejects; one summary row."""
+    inp = keyed.transactions_table_input(movements)
+    return load_table(spark, "transactions", inp, F.lit(1), keyed.collapse_transactions, out_base)
 
 
 def load_warehouse(feeds: Feeds, out_base: str) -> DataFrame:
