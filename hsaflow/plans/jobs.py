@@ -22,7 +22,7 @@ from hsaflow.functions import dates
 from hsaflow.functions.dates import age_at
 from hsaflow.functions.parsing import parse_timestamp
 from hsaflow.operators import accounts, aggregates, approx, cadence, dedup, deidentify, episodes, joins, late_claims, ranking
-from hsaflow.plans import deliveries, keyed, lines_load, reports, runs
+from hsaflow.plans import deliveries, expenses, keyed, lines_load, reports, runs, segments
 from hsaflow.session import job_dir
 from hsaflow.sinks.snapshots import current_version
 from hsaflow.sources import lines as raw_lines
@@ -347,6 +347,17 @@ def report_corrections(spark: SparkSession, data_dir: str, last_published: dt.da
     return runs.write_report_csv(changed, f"{output_dir(spark, 'report_corrections', data_dir)}/report")
 
 
+def saver_segments(spark: SparkSession, data_dir: str, year: int = CADENCE_YEAR, k: int = 5) -> DataFrame:
+    """Members with 2013 deposits in five segments by how often, regularly and evenly they pay in."""
+    return segments.saver_segments(Feeds(spark, data_dir).transactions(), year, k)
+
+
+def next_year_expenses(spark: SparkSession, data_dir: str, year: int = CADENCE_YEAR) -> DataFrame:
+    """Medical expenses of each household in 2014 beside those expected from what was known at the end of 2013."""
+    feeds = Feeds(spark, data_dir)
+    return expenses.next_year_expenses(feeds.claims(), feeds.members(), feeds.dependents(), year, output_dir(spark, f"next_year_expenses/{year}", data_dir))
+
+
 def dormant_accounts(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
     """Members, per state, without a movement in the twelve months before 2015-01-01."""
     feeds = Feeds(spark, data_dir)
