@@ -7,16 +7,17 @@ text is found too. Passages and texts are compared by shingles of five words
 passage; a passage is retrieved where its lowest shingle in one of 32 MinHash
 bands is also the lowest of a block. It is confirmed if a stretch of the text
 around that shingle, at most twice as long as the passage, holds at least 80 % of
-its shingles, so chance matches don't stay.
+its shingles, so chance matches don't stay. Templates of fewer than five words, such as
+"under the MIT License", are looked for as they stand; inside a longer notice of
+another license they don't count.
 
 Licenses share wording, and versions of one license often differ in a word or
 two. Where matches of several licenses overlap, the one that explains most of
 that place counts. If they explain it equally well, it goes to a license that the
 text shows elsewhere without doubt, or else to all of them.
 
-Results for odd input: null and empty texts have no notices; templates shorter
-than five words are one shingle; exact repeats of a row give the same notices;
-an empty table gives an empty result.
+Results for odd input: null and empty texts have no notices; exact repeats of a
+row give the same notices; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -48,15 +49,19 @@ def _gnu(name: str, *versions: str) -> list[str]:
     return [text.format(work, name, version) for version in versions for work in ("program", "library") for text in (_GNU, _GNU_ONLY, _GNU_SHORT)]
 
 
+def _mentions(name: str, version: str) -> list[str]:
+    return [f"under the {gnu}{name}{space}v{version}" for gnu in ("", "GNU ") for space in ("", " ")]
+
+
 # Common license notices, by the licenses' usual short names.
 NOTICES = {
-    "AGPL-3.0": _gnu("Affero General Public License", "3"),
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0",
+    "AGPL-3.0": _gnu("Affero General Public License", "3") + _mentions("AGPL", "3"),
+    "Apache-2.0": ["Licensed under the Apache License, Version 2.0", "under the Apache License 2.0", "under the Apache 2.0 License",
                    "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License",
                    "Licensed to the Apache Software Foundation (ASF) under one or more contributor license agreements"],
     "BSD": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
             "conditions are met",
-            "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file"],
+            "under the BSD License", "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file"],
     "BSL-1.0": ["Distributed under the Boost Software License, Version 1.0"],
     "CC0-1.0": ["To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring rights to this "
                 "software to the public domain worldwide",
@@ -65,16 +70,18 @@ NOTICES = {
                 "accompanies this distribution"],
     "EPL-2.0": ["This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 which is "
                 "available at https://www.eclipse.org/legal/epl-2.0"],
-    "GPL-2.0": _gnu("General Public License", "2"),
-    "GPL-3.0": _gnu("General Public License", "3"),
+    "GPL-2.0": _gnu("General Public License", "2") + _mentions("GPL", "2"),
+    "GPL-3.0": _gnu("General Public License", "3") + _mentions("GPL", "3"),
     "LGPL-2.0": _gnu("Library General Public License", "2"),
-    "LGPL-2.1": _gnu("Lesser General Public License", "2.1"),
-    "LGPL-3.0": _gnu("Lesser General Public License", "3"),
-    "MIT": ["Released under the MIT License", "Licensed under the MIT License", "Distributed under the MIT License",
+    "LGPL-2.1": _gnu("Lesser General Public License", "2.1") + _mentions("LGPL", "2.1"),
+    "LGPL-3.0": _gnu("Lesser General Public License", "3") + _mentions("LGPL", "3"),
+    "MIT": ["under the MIT License",
             "Use of this source code is governed by an MIT-style license that can be found in the LICENSE file",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"],
-    "ISC": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
+    "ISC": ["under the ISC License",
+            "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"],
+    "MPL-2.0": ["under the MPL 2.0",
+                "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
 } | {
     f"CC-{code}-{version}": [f"Licensed under CC {code} {version}",
                              f"This work is licensed under a Creative Commons {name} {version} {scope} License",
@@ -87,10 +94,13 @@ NOTICES = {
 
 
 def common_licenses() -> dict[str, list[str]]:
-    """The notices of common licenses, and full texts from the package's folder ``license_texts``."""
-    templates = {name: list(texts) for name, texts in NOTICES.items()}
+    """The notices and SPDX lines of common licenses, and full texts from the package's folder ``license_texts``."""
+    def line(name: str) -> list[str]:
+        return [] if name == "BSD" else [f"SPDX-License-Identifier: {name}"]  # BSD stands for several licenses
+    templates = {name: [*texts, *line(name)] for name, texts in NOTICES.items()}
     for file in sorted(files("hsaflow.llm").joinpath("license_texts").iterdir(), key=lambda f: f.name):
-        templates.setdefault(file.name.removesuffix(".txt"), []).append(file.read_text(encoding="utf-8"))
+        name = file.name.removesuffix(".txt")
+        templates.setdefault(name, line(name)).append(file.read_text(encoding="utf-8"))
     return templates
 
 
@@ -106,19 +116,23 @@ def _plain() -> np.ndarray:
 PLAIN = _plain()
 
 
-def shingles(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all shingles and their boundaries by text; a text of one to four words has one shingle."""
+class Hashed(NamedTuple):
+    """Hashes of all shingles and words of some texts, each with their boundaries by text."""
+
+    shingles: np.ndarray
+    bounds: np.ndarray
+    words: np.ndarray
+    word_bounds: np.ndarray
+
+
+def shingles(data: np.ndarray, bounds: np.ndarray) -> Hashed:
+    """The shingles and words of some texts; a text of fewer than five words has no shingle."""
     data = PLAIN[data]
     starts, ends, word_bounds = words(data, bounds)
     codes, sizes = hash_spans(data, starts, ends), np.diff(word_bounds)
-    number = np.where(sizes > 0, np.maximum(1, sizes - SHINGLE + 1), 0)
-    hashes = hash_runs(np.concatenate([codes, np.zeros(SHINGLE, np.uint64)]), SHINGLE)
+    number = np.maximum(0, sizes - SHINGLE + 1)
     owner, within = stretches(number)
-    found = hashes[word_bounds[owner] + within]
-    for row in np.flatnonzero((sizes > 0) & (sizes < SHINGLE)):
-        own = codes[word_bounds[row]:word_bounds[row + 1]]
-        found[number[:row].sum()] = hash_runs(own, len(own))[0]
-    return found, np.concatenate([[0], np.cumsum(number)])
+    return Hashed(hash_runs(codes, SHINGLE)[word_bounds[owner] + within], np.concatenate([[0], np.cumsum(number)]), codes, word_bounds)
 
 
 def band_values(hashes: np.ndarray, band: int) -> np.ndarray:
@@ -143,10 +157,13 @@ class Templates:
     def __init__(self, texts: dict[str, str | Iterable[str]], share: float):
         self.names, self.share = list(texts), share
         self.parts, self.license = [], []
+        self.phrases = []  # short templates: number of words, their hash and the license
         for number, own in enumerate(texts.values()):
             for text in [own] if isinstance(own, str) else own:
                 data = np.frombuffer(text.encode(), np.uint8)
-                found = shingles(data, np.array([0, len(data)]))[0]
+                found, _, codes, _ = shingles(data, np.array([0, len(data)]))
+                if 0 < len(codes) < SHINGLE:
+                    self.phrases.append((len(codes), hash_runs(codes, len(codes))[0], number))
                 passages = np.array_split(found, max(1, round(len(found) / PASSAGE))) if len(found) else []
                 self.parts += map(np.unique, passages)
                 self.license += [number] * len(passages)
@@ -210,8 +227,17 @@ class Templates:
         start, end = divmod(int(np.argmax(np.where(allowed, number * 2 * reach - extent, -1))), len(which))
         return places[start:end + 1] if number[start, end] >= self.share * len(part) else None
 
-    def search(self, hashes: np.ndarray, bounds: np.ndarray) -> dict[tuple[int, int], tuple[float, int]]:
-        """For each text and license, the highest containment of a passage and the first shingle of that place."""
+    def _mentioned(self, words: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """Short templates in the texts: text, license and first word."""
+        runs = {length: hash_runs(words, length) for length in {length for length, _, _ in self.phrases}}
+        for length, phrase, number in self.phrases:
+            for at in np.flatnonzero(runs[length] == phrase).tolist():
+                row = int(np.searchsorted(bounds, at, "right")) - 1
+                if at + length <= bounds[row + 1]:
+                    yield row, number, at - int(bounds[row])
+
+    def search(self, hashes: np.ndarray, bounds: np.ndarray, words: np.ndarray, word_bounds: np.ndarray) -> dict[tuple[int, int], tuple[float, int]]:
+        """For each text and license, the highest containment of a passage and the first word of that place."""
         found, ends = {}, {}
         for i, anchor in sorted(self._retrieve(hashes, bounds)):
             if anchor < ends.get(i, 0):
@@ -223,11 +249,16 @@ class Templates:
                 share = len(np.unique(hashes[bounds[row] + places])) / len(self.parts[i])
                 found.setdefault(row, []).append(Match(self.license[i], places, share))
         best = {}
-        for row, matches in sorted(found.items()):
-            for match in self._settled(matches, hashes[bounds[row]:bounds[row + 1]]):
+        for row, matches in found.items():
+            found[row] = self._settled(matches, hashes[bounds[row]:bounds[row + 1]])
+            for match in found[row]:
                 if match.share > best.get((row, match.license), (0, 0))[0]:
                     best[row, match.license] = match.share, int(match.places[0])
-        return best
+        for row, number, word in self._mentioned(words, word_bounds):
+            within = any(m.license != number and m.places[0] <= word < m.places[-1] + SHINGLE for m in found.get(row, []))
+            if not within and best.get((row, number), (0, 0))[0] < 1:
+                best[row, number] = 1.0, word
+        return dict(sorted(best.items()))
 
     def _settled(self, matches: list[Match], hashes: np.ndarray) -> list[Match]:
         """A text's matches without those that another license explains better, in order of place."""

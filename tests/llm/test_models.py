@@ -199,6 +199,38 @@ def test_reworded_and_cut_license_headers():
             {"GPL-3.0"}, {"GPL-2.0"}, {"LGPL-2.1"}, {"AGPL-3.0"}, set()]
 
 
+def test_short_mentions_and_spdx_lines():
+    filler = " ".join(f"word{i}" for i in range(30))
+    texts = {"SPDX-License-Identifier: Apache-2.0": {"Apache-2.0"}, "SPDX-License-Identifier: MIT": {"MIT"}, "SPDX-License-Identifier: CC-BY-SA-4.0": {"CC-BY-SA-4.0"},
+             "SPDX-License-Identifier: GPL-3.0-or-later": {"GPL-3.0"}, "This project is under the MIT license": {"MIT"}, "Licensed under the GPL v3": {"GPL-3.0"},
+             "It is under the GNU LGPLv2.1, dual licensed": {"LGPL-2.1"}, "under the MIT": set(), "Under the license MIT": set()}
+    assert found_licenses(*texts) == list(texts.values())
+    assert found_licenses(*(f"{filler} {text}. {filler}" for text in texts)) == list(texts.values())
+    assert found_licenses("it is under the", "MIT License") == [set(), set()]  # no phrase goes over the end of a text
+
+
+def test_retrieval_finds_what_exact_containment_finds():
+    """Notices with words changed at random, against every passage and every stretch of the text."""
+    random = np.random.default_rng(3)
+    notices = {name: texts[:3] for name, texts in license_scan.NOTICES.items()}
+    known = license_scan.Templates(notices, 0.8)
+    expected = found = 0
+    for _ in range(300):
+        name = list(notices)[random.integers(len(notices))]
+        words = notices[name][random.integers(len(notices[name]))].split()
+        if random.random() < 0.5:
+            words[random.integers(len(words))] = "changed"
+        text = " ".join([*(f"a{i}" for i in range(random.integers(40))), *words, *(f"b{i}" for i in range(random.integers(40)))]).encode()
+        hashed = license_scan.shingles(np.frombuffer(text, np.uint8), np.array([0, len(text)]))
+        own = hashed.shingles
+        exact = {known.license[i] for i, part in enumerate(known.parts) for start in range(len(own))
+                 if len(np.intersect1d(part, own[start:start + 2 * len(part)])) >= 0.8 * len(part)}
+        retrieved = {known.license[i] for i, place in known._retrieve(*hashed[:2]) if known._confirm(known.parts[i], own, place) is not None}
+        assert retrieved <= exact
+        expected, found = expected + len(exact), found + len(retrieved)
+    assert expected > 100 and found >= 0.99 * expected
+
+
 def test_license_texts_whole_and_in_part():
     texts = {name: text[-1] for name, text in license_scan.common_licenses().items() if len(text[-1]) > 700}
     assert {"AGPL-3.0", "LGPL-2.1", "CC0-1.0", "EPL-2.0", "MIT", "BSD-2-Clause", "BSD-3-Clause"} <= set(texts)
