@@ -5,7 +5,8 @@ label. Every passage is encoded by the shape of its words and by hashed byte
 triplets. A gated attention layer learns which passages tell most about the
 label; the document's score is that of the attention-weighted mean of its
 passages. The network is small and is fitted on a bounded sample of labelled
-documents; every document is scored whole.
+documents, of long ones on passages spread evenly over the text; every document
+is scored whole.
 
 Results for odd input: null, empty and blank texts count as one passage of
 zeros and get a score as well; exact repeats of a row are scored alike; without
@@ -30,6 +31,7 @@ PASSAGE_WORDS = 64
 TRIPLETS = 64
 SHAPES = 9
 TRAINING_ROWS = 4_000
+TRAINING_PASSAGES = 64  # of one training document
 HIDDEN, GATES = 24, 12
 
 
@@ -141,13 +143,18 @@ def fit_network(x: np.ndarray, first: np.ndarray, label: np.ndarray, passes: int
     return net | {"w": net["w"] / spread[:, None], "b": net["b"] - (centre / spread) @ net["w"]}
 
 
-def fit(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> dict[str, np.ndarray]:
-    """Fit on the passages of at most `rows` labelled documents (``quality`` 1: good), never held-out ones."""
+def spread_passages(bag: np.ndarray, passages: int) -> np.ndarray:
+    """At most so many passages of a document, evenly spread from the first to the last."""
+    return bag if len(bag) <= passages else bag[np.linspace(0, len(bag) - 1, passages).astype(np.int64)]
+
+
+def fit(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS, passages: int = TRAINING_PASSAGES) -> dict[str, np.ndarray]:
+    """Fit on at most `rows` labelled documents (``quality`` 1: good), never held-out ones, and `passages` passages of each."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, last, data, bounds in chunks(column(batch, "text")):
                 features, begin = encode_passages(data, bounds)
-                bags = [bag.tobytes() for bag in np.split(features, begin[1:])]
+                bags = [spread_passages(bag, passages).tobytes() for bag in np.split(features, begin[1:])]
                 yield pa.record_batch([column(batch, "label").slice(first, last - first), pa.array(bags, pa.binary())], names=["label", "bag"])
     sample = (training_documents(documents, labels, "quality", rows).orderBy("doc_id", F.xxhash64("text"))
               .select("text", "label").mapInArrow(run, "label int, bag binary").toArrow())
