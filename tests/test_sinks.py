@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from hsaflow.plans import jobs, keyed, runs
 from hsaflow.sinks.snapshots import committed_versions, read_current
-from hsaflow.sinks.text import write_csv
+from hsaflow.sinks.text import read_csv, read_csv_folders, write_csv, write_csv_folders
 
 
 def test_csv_round_trip_and_refusal(spark, small_dir, tmp_path):
@@ -82,6 +82,33 @@ def test_features_by_member_round_trip(spark, small_dir, tmp_path):
     assert sum(r.rows for r in counts.collect()) == features.count()
 
 
+def test_thousands_of_folders_are_written_and_read_in_few_tasks(spark, tmp_path):
+    """The tasks that read the text back don't grow with the number of folders."""
+    base = str(tmp_path / "by_member")
+    features = spark.range(3000).selectExpr(
+        "id member_id", "40 age", "if(id % 7 = 0, null, 'Å \"x\" ') gender", "'' state", "3L tenure_months", "1L num_dependents",
+        "cast(id as decimal(18,3)) / 8 amount", "0 gap_days", "2 avg_gap_days", "sqrt(id) std_dev", "'Y' deposit")
+    features = features.union(features.where("member_id % 3 = 0")).to(runs.FEATURE_SCHEMA)
+    counts = runs.write_features_by_member(features, base)
+    assert counts.rdd.getNumPartitions() <= 8
+    assert {tuple(r) for r in counts.collect()} == {(m, 2 if m % 3 == 0 else 1) for m in range(3000)}
+    back = read_csv_folders(spark, base, runs.FEATURE_SCHEMA)
+    assert Counter(back.collect()) == Counter(features.withColumn("state", F.lit(None)).collect())
+    assert Counter(read_csv(spark, base, runs.FEATURE_SCHEMA).drop("member").collect()) == Counter(back.collect())
+
+
+def test_folders_are_replaced_whole(spark, tmp_path):
+    base, rows = str(tmp_path / "by_kind"), spark.createDataFrame([(1, "a"), (2, "b")], "kind int, s string")
+    schema = rows.select("s").schema
+    write_csv_folders(rows, base, "kind")
+    assert sorted(r.s for r in read_csv_folders(spark, base, schema).collect()) == ["a", "b"]
+    with pytest.raises(Exception):
+        write_csv_folders(rows.withColumn("s", F.lit("a,b")), base, "kind")
+    assert len(committed_versions(spark, base)) == 1 and read_csv_folders(spark, base, schema).count() == 2
+    write_csv_folders(rows.where("kind > 2"), base, "kind")
+    assert len(committed_versions(spark, base)) == 2 and read_csv_folders(spark, base, schema).count() == 0
+
+
 def test_reload_writes_identical_tables(spark, odd_dir, tmp_path):
     from hsaflow.sinks.snapshots import committed_versions
     from hsaflow.sources.feeds import Feeds
