@@ -56,7 +56,7 @@ def add_deliveries(spark: SparkSession, target: str, offered: list[tuple[int, in
         if entries:
             *_, stored_before, _, _, version = entries[-1]
             merged = keyed.merge_batch(keyed.scan_table(spark.read.parquet(version), target), merged, keys)
-        version = runs.write_keyed_table(merged, target, table)
+        version = runs.write_keyed_table(merged, target, table, in_ranges=bool(entries))
         stored, amount = spark.read.parquet(version).agg(F.count(F.lit(1)), F.coalesce(F.sum(AMOUNTS[target]), F.lit(0)).cast("decimal(28,3)")).first()
         added = stored - stored_before
         entries.append((target, delivery, brought["rows_read"], brought["rows_rejected"], added, brought["rows_written"] - added, stored, amount, rows, version))

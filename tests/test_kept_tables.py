@@ -9,7 +9,7 @@ from decimal import Decimal as D
 
 import pytest
 
-from hsaflow.plans import expenses, runs
+from hsaflow.plans import expenses, keyed, runs
 from hsaflow.plans.deliveries import load_deliveries
 from hsaflow.plans.segments import VALUES, saver_segments
 from hsaflow.sinks.snapshots import read_current
@@ -125,3 +125,17 @@ def test_expected_expenses_lie_between_household_and_group(spark, tmp_path):
     assert again == [(1, None, got[0][2]), (2, None, got[1][2])]
     none = expenses.next_year_expenses(spark.createDataFrame([], CLAIMS), members, persons, 2013, str(tmp_path))
     assert rows(none) == [(1, None, 0.0), (2, None, 0.0)]
+
+
+def test_a_merge_shuffles_the_stored_table_once(spark, tmp_path):
+    """The stored rows and the batch are dealt out once, in the ranges in which the table is then written."""
+    def made(amount):
+        return "'Fee' category", "timestamp_ntz'2013-01-01' payment_date", f"cast({amount} as decimal(18,3)) amount", "0L collapsed"
+
+    base = str(tmp_path / "table")
+    runs.write_keyed_table(spark.range(100).selectExpr("id member_id", *made(1)), "transactions", base)
+    batch = spark.range(90, 120).selectExpr("id member_id", *made(2))
+    merged = keyed.merge_batch(runs.read_keyed_table(spark, base, "transactions"), batch, keyed.TRANSACTIONS_KEY)
+    assert merged._jdf.queryExecution().sparkPlan().toString().count("Join") == 0
+    assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert sorted((r.member_id, int(r.amount)) for r in merged.collect()) == [(m, 1 if m < 90 else 2) for m in range(120)]
