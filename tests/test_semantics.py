@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from hsaflow.operators import aggregates, cadence, ranking
 from hsaflow.plans import keyed, reports
+from hsaflow.sources.feeds import Feeds
 
 TX_SCHEMA = ("member_id bigint, amount decimal(18,3), category string, payment_date timestamp_ntz, "
              "received_at timestamp_ntz")
@@ -129,3 +130,10 @@ def test_padded_person_ids_drop_ten_and_above(spark):
     assert reports.top_procedures_by_age(claims_table, member_table).count() == 2
     kept = reports.top_procedures_by_age(claims_table, member_table, padded_ids=True).collect()
     assert [(r.age, r.cases) for r in kept] == [(25, 1)]
+
+
+def test_contribution_dates_are_parsed_in_one_test(spark, small_dir, capsys):
+    """Each test of a date parses its text again for every row of the feed."""
+    cadence.deposits(Feeds(spark, small_dir).transactions(), 2013).explain()
+    (kept,) = [line for line in capsys.readouterr().out.splitlines() if "Filter (" in line]
+    assert kept.count("RLIKE(trim(payment_date") == 1
