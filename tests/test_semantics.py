@@ -137,3 +137,11 @@ def test_contribution_dates_are_parsed_in_one_test(spark, small_dir, capsys):
     cadence.deposits(Feeds(spark, small_dir).transactions(), 2013).explain()
     (kept,) = [line for line in capsys.readouterr().out.splitlines() if "Filter (" in line]
     assert kept.count("RLIKE(trim(payment_date") == 1
+
+
+def test_deposits_of_several_years(spark):
+    days = [(2011, 12, 31), (2012, 1, 1), (2012, 12, 31), (2013, 6, 1), (2014, 1, 1)]
+    paid = _tx(spark, [(1, Decimal("5.000"), "ContEmployer", day and dt.datetime(*day), None) for day in [*days, None]])
+    assert sorted(r.year for r in cadence.deposits(paid, {2012, 2014}).collect()) == [2012, 2012, 2014]
+    assert sorted(r.year for r in cadence.deposits(paid, 2012).collect()) == [2012, 2012]
+    assert cadence.deposits(paid, None).count() == 5
