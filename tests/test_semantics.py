@@ -9,7 +9,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from hsaflow.operators import aggregates, cadence, ranking
-from hsaflow.plans import keyed, reports
+from hsaflow.plans import jobs, keyed, reports
 from hsaflow.sources.feeds import Feeds
 
 TX_SCHEMA = ("member_id bigint, amount decimal(18,3), category string, payment_date timestamp_ntz, "
@@ -145,3 +145,10 @@ def test_deposits_of_several_years(spark):
     assert sorted(r.year for r in cadence.deposits(paid, {2012, 2014}).collect()) == [2012, 2012, 2014]
     assert sorted(r.year for r in cadence.deposits(paid, 2012).collect()) == [2012, 2012]
     assert cadence.deposits(paid, None).count() == 5
+
+
+def test_keyed_rows_are_brought_together_before_their_monthly_sums(spark, small_dir, capsys):
+    """Partial sums of rows dealt out by their own key are as many as the rows, and would double a task's memory."""
+    jobs.monthly_balance_vs_spend_keyed(spark, small_dir).explain()
+    plan = capsys.readouterr().out
+    assert "REPARTITION_BY_COL" in plan and "partial_sum" not in plan.split("REPARTITION_BY_COL")[1]
